@@ -20,7 +20,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 POINTER_DIR = "_pointer"
 POINTER_SCHEMA = "seq long, generation string, note string"
@@ -85,3 +85,127 @@ def committed_before(batch_id: int) -> F.Column:
     """Rows of batches that finished before ``batch_id`` (a replayed batch
     must not see its own earlier, possibly partial, attempt)."""
     return F.col("batch_id") < F.lit(int(batch_id))
+
+
+MANIFEST_SCHEMA = "seq long, partition string, volume string, version long, dropped boolean"
+
+
+class PartitionedTable:
+    """A table partitioned by one column, whose live partitions are listed in
+    an append-only manifest.
+
+    Data lives at ``<root>/<volume>/<column>=<value>/v=<version>/``.  The
+    manifest maps each partition value to the volume and version that hold
+    it; rewriting a partition writes a new version first and then appends a
+    manifest record, so readers never see a half-written partition and a
+    failed job leaves the table as it was.  One writer at a time.  Superseded
+    versions are not read; removing their files is left to the operator.
+    The manifest holds one record per partition change, so it stays small
+    (days, not rows) and is read with a filter on the latest records.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str, schema: StructType,
+                 default_volume: str = "default"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.column = column
+        self.schema = schema
+        self.default_volume = default_volume
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def volume_path(self, volume: str) -> str:
+        return f"{self.root}/{volume}"
+
+    def live(self) -> DataFrame:
+        """One row per live partition: partition, volume, version."""
+        try:
+            records = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+            records.schema  # resolve the path now
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], MANIFEST_SCHEMA).drop("seq", "dropped")
+            raise
+        latest = records.groupBy("partition").agg(
+            F.max_by(F.struct("volume", "version", "dropped"), "seq").alias("r"))
+        return (latest.where(~F.col("r.dropped"))
+                .select("partition", "r.volume", "r.version"))
+
+    def _record(self, rows: list[tuple[str, str, int, bool]]) -> None:
+        if not rows:
+            return
+        seq = time.time_ns()
+        df = self.spark.createDataFrame([(seq, p, v, n, d) for p, v, n, d in rows],
+                                        MANIFEST_SCHEMA)
+        df.coalesce(1).write.mode("append").json(self.manifest_path)
+
+    def write_partitions(self, df: DataFrame, volume: str | None = None,
+                         sort_cols: Sequence[str] = (), compression: str = "zstd",
+                         range_partitions: int | None = None,
+                         max_records_per_file: int | None = None) -> None:
+        """Writes the partitions present in ``df`` as new versions and makes
+        them live; partitions not in ``df`` are untouched.
+
+        Rows are range-partitioned on (partition column, sort columns), so a
+        partition holding a third of the rows is written by many tasks, each
+        producing a sorted file.
+        """
+        volume = volume or self.default_volume
+        version = time.time_ns()
+        c = self.column
+        out = df.withColumn("v", F.lit(version))
+        if range_partitions:
+            out = out.repartitionByRange(range_partitions, c, *sort_cols)
+        else:
+            out = out.repartitionByRange(c, *sort_cols)
+        out = out.sortWithinPartitions(c, *sort_cols)
+        writer = out.write.mode("append").option("compression", compression)
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.partitionBy(c, "v").parquet(self.volume_path(volume))
+        # Partition values only: bounded by the number of partitions written.
+        values = [r[0] for r in df.select(F.col(c).cast("string")).distinct().collect()]
+        self._record([(p, volume, version, False) for p in values])
+
+    def drop_partitions(self, values: Sequence[str]) -> None:
+        self._record([(str(p), "", 0, True) for p in values])
+
+    def repoint(self, moves: Sequence[tuple[str, str, int]]) -> None:
+        """Make (partition, volume, version) triples live, e.g. after a move."""
+        self._record([(p, v, n, False) for p, v, n in moves])
+
+    def volumes(self) -> list[str]:
+        return [r["volume"] for r in self.live().select("volume").distinct().collect()]
+
+    def read(self, with_location: bool = False) -> DataFrame:
+        """Rows of the live partitions, across volumes.  Filters on the
+        partition column prune folders."""
+        live = self.live().collect()
+        frames = []
+        by_volume: dict[str, list[str]] = {}
+        for r in live:
+            by_volume.setdefault(r["volume"], []).append(f"{r['partition']}/{r['version']}")
+        data_schema = StructType([f for f in self.schema.fields if f.name != self.column]
+                                 + [StructField(self.column, self._column_type()),
+                                    StructField("v", LongType())])
+        for volume, keys in sorted(by_volume.items()):
+            df = (self.spark.read.schema(data_schema).parquet(self.volume_path(volume))
+                  .where(F.concat_ws("/", F.col(self.column).cast("string"),
+                                     F.col("v").cast("string")).isin(keys)))
+            if with_location:
+                df = df.withColumn("_volume", F.lit(volume))
+            frames.append(df)
+        if not frames:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn("_volume", F.lit(None).cast("string")) \
+                if with_location else empty
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        cols = [f.name for f in self.schema.fields] + (["_volume"] if with_location else [])
+        return out.select(*cols)
+
+    def _column_type(self):
+        return next(f.dataType for f in self.schema.fields if f.name == self.column)
