@@ -109,3 +109,22 @@ def run_access_status_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_access_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return access_top_urls(parsed_access_logs(spark, data_dir))
+
+
+def live_row_count(spark: SparkSession, lines_stream: DataFrame, root: str,
+                   refresh_seconds: int = 3) -> DataFrame:
+    """Counts parsed access-log rows while lines stream in, refreshing every
+    ``refresh_seconds``; returns the newest count once the stream is drained."""
+    from olapkit.streaming.live import LiveRowCount
+    counter = LiveRowCount(spark, root)
+    query = counter.start(parse_access_lines(lines_stream), refresh_seconds)
+    query.processAllAvailable()
+    query.stop()
+    return counter.current()
+
+
+def run_live_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    lines = (spark.readStream.schema(schemas.ACCESS_LINES)
+             .option("pathGlobFilter", "access_lines.parquet").parquet(data_dir))
+    return live_row_count(spark, lines, new_job_dir(spark, "live_row_count"))

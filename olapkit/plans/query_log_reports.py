@@ -271,7 +271,7 @@ def report_recent_scans(query_log: DataFrame,
         ["query", "tables", "initial_query_start_time", "query_duration_ms",
          "selected_marks", "_rows"])
     return (_latest(base, k)
-            .select("query_id", "query", F.element_at("tables", 1).alias("table_name"),
+            .select("query_id", "query", F.try_element_at("tables", F.lit(1)).alias("table_name"),
                     "selected_marks", readable_quantity("_rows").alias("selected_rows"),
                     _ms_text("query_duration_ms").alias("query_duration")))
 
@@ -533,7 +533,7 @@ def small_insert_offenders(query_log: DataFrame, small_rows: int = 10_000,
                            & F.col("query_kind").isin("Insert", "AsyncInsertFlush")
                            & (F.size("tables") > 0))
     base = events(kept.select("query_id", "type", "written_rows",
-                              F.element_at("tables", 1).alias("table_name"),
+                              F.try_element_at("tables", F.lit(1)).alias("table_name"),
                               F.date_trunc("minute", "event_time").alias("minute")),
                   ["table_name", "written_rows", "minute"])
     per_minute = (base.groupBy("table_name", "minute").agg(

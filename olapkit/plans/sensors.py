@@ -66,3 +66,26 @@ def run_ingest_sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SensorIngest(spark, new_job_dir(spark, "ingest_sensor_topic"))
     job.start(sensor_stream(spark, data_dir)).awaitTermination()
     return job.readings()
+
+
+def replay_sensor_topic(spark: SparkSession, job: SensorIngest, source) -> DataFrame:
+    """Stops ingestion, empties its targets, re-reads every message from the
+    first offset and returns the rebuilt readings table."""
+    job.replay(source).awaitTermination()
+    return job.readings()
+
+
+def route_topics(spark: SparkSession, data_dir: str, root: str,
+                 pattern: str = "readings.*") -> DataFrame:
+    """Copies every topic matching ``pattern`` into a raw table named after
+    it; returns all routed rows tagged with their table."""
+    from olapkit.streaming.topics import TopicRouter
+    router = TopicRouter(spark, root, pattern)
+    stream = topic_file_stream(spark, data_dir, "reading_messages.parquet", 1)
+    router.start(stream).awaitTermination()
+    return router.read_all()
+
+
+def run_route_topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return route_topics(spark, data_dir, new_job_dir(spark, "route_topics_to_tables"))

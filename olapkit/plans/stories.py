@@ -55,3 +55,28 @@ def story_thread_roots(latest: DataFrame) -> DataFrame:
 
 def run_story_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return story_thread_roots(latest_story_versions(read_table(spark, data_dir, "story_items")))
+
+
+def mirror_story_files(spark: SparkSession, landing: str, root: str,
+                       glob: str = "*.parquet") -> DataFrame:
+    """Ingests each story-item file landed below ``landing`` once, in any
+    order, into a destination sorted by update_time; logs rows per file.
+    Returns the destination table."""
+    from olapkit.streaming.file_mirror import FileMirror
+    mirror = FileMirror(spark, root, schemas.STORY_ITEM_COLUMNS, sort_cols=["update_time"])
+    mirror.start(mirror.source(landing, glob)).awaitTermination()
+    return mirror.table()
+
+
+COMPACTED_COLUMNS = ["update_time", "id", "type", "by", "score", "kids", "deleted",
+                     "descendants"]
+
+
+def compact_story_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """Compacts the story table at ``table_root`` (a versioned table) with
+    the keep-latest policy on id by update_time, then reads it back."""
+    from olapkit.plans.layout import compact_replacing
+    from olapkit.storage import VersionedTable
+    table = VersionedTable(spark, table_root)
+    compacted = compact_replacing(table, schemas.STORY_ITEM_COLUMNS, "id", "update_time")
+    return compacted.select(*COMPACTED_COLUMNS)

@@ -246,6 +246,7 @@ class TopicRouter:
     spark: SparkSession
     root: str
     pattern: str = "readings.*"
+    max_per_task: int = 1000
 
     def batch_writer(self) -> Callable[[DataFrame, int], None]:
         root = self.root.rstrip("/")
@@ -254,8 +255,11 @@ class TopicRouter:
             matching = batch.where(F.col("topic").rlike(f"^(?:{self.pattern})$"))
             msgs = new_messages(matching, f"{root}/_seen", batch_id).persist()
             try:
+                # Bounded work per task: ranges of at most max_per_task messages.
+                tasks = max(1, -(-msgs.count() // self.max_per_task))
+                ranged = msgs.repartitionByRange(tasks, *MESSAGE_KEY)
                 # One folder per topic: table_name=<topic>, created when first seen.
-                write_batch(msgs.select("partition", "offset", "timestamp", "key", "value",
+                write_batch(ranged.select("partition", "offset", "timestamp", "key", "value",
                                         "block", F.col("topic").alias("table_name")),
                             f"{root}/tables", batch_id, ["table_name"],
                             ["partition", "offset"])
