@@ -37,10 +37,12 @@ def collapse_whitespace(text: Column | str) -> Column:
 
 
 # Query normalization: literals become ``?`` so texts that differ only in
-# constants fall together.  The steps run in this order.
-SINGLE_QUOTED_STRING = r"'(?:[^'\\]|\\.|'')*'"
+# constants fall together.  The steps run in this order.  Possessive
+# quantifiers keep Java's regex engine from recursing once per character on
+# long texts.
+SINGLE_QUOTED_STRING = r"'(?:[^'\\]++|\\.|'')*+'"
 NUMBER_NOT_AFTER_WORD = r"(?<![A-Za-z0-9_])[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-PLACEHOLDER_LIST = r"\(\s*\?(?:\s*,\s*\?)*\s*\)"
+PLACEHOLDER_LIST = r"\(\s*+\?(?:\s*+,\s*+\?)*+\s*+\)"
 
 
 def normalize_query_text(query: Column | str) -> Column:

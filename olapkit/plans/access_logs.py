@@ -22,7 +22,7 @@ from olapkit.streaming.file_queue import OrderedFileQueue, file_ingest_report
 # The combined log format, one capture group per field used.
 ACCESS_LINE = (r'^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} '
                r'[+-][0-9]{4})\] "([^ "]+) ([^ ]+) ([^ "]+)" ([0-9]+) ([^ ]+) '
-               r'"((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$')
+               r'"((?:[^"\\]++|\\.)*+)" "((?:[^"\\]++|\\.)*+)"$')
 ACCESS_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 
 

@@ -5,11 +5,13 @@ as any report:
 
 * the load forecast is a seasonal profile: for each hour of the day, a
   weighted mean of that hour's counts over the training days, recent days
-  weighing more;
+  weighing more, smoothed with its neighbouring hours (weights 1-2-1);
 * failure risk is a smoothed failure rate with back-off: the normalized query
-  text's own rate where it has history, else its (kind, user, first table)
-  group's rate, else the overall rate.  Rates are shrunk toward the next
-  level with a prior weight, so rare texts do not get extreme scores.
+  text's own rate where it has history, shrunk toward its statement kind's
+  rate, itself shrunk toward the overall rate.  Failures are rare and mostly
+  unrelated to the features, so the prior weights are large: a text moves
+  away from its kind's rate only with a long, consistent history (such as a
+  dashboard query that never fails).
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def hourly_series(query_log: DataFrame, start: datetime, end: datetime) -> DataF
 
 def forecast_query_load(query_log: DataFrame, train_end: datetime = TRAIN_END,
                         horizon_hours: int = 72, history_days: int = 11,
-                        decay: float = 0.85) -> DataFrame:
+                        decay: float = 0.75) -> DataFrame:
     """Predicted finished selects per hour for ``horizon_hours`` after
     ``train_end``, from hours before it only."""
     start = train_end - timedelta(days=history_days)
@@ -49,8 +51,15 @@ def forecast_query_load(query_log: DataFrame, train_end: datetime = TRAIN_END,
     age_days = F.floor((F.lit(int(train_end.timestamp())) - F.unix_seconds("hour")) / 86400)
     weighted = series.select(F.hour("hour").alias("hod"), "n",
                              F.pow(F.lit(decay), age_days).alias("w"))
-    profile = weighted.groupBy("hod").agg(
+    raw = weighted.groupBy("hod").agg(
         (F.sum(F.col("n") * F.col("w")) / F.sum("w")).alias("level"))
+    # 24 rows: each hour of the day with its neighbours, wrapping at midnight.
+    shifted = raw.select(F.explode(F.array(
+        F.struct(F.col("hod").alias("hod"), (F.col("level") * 2).alias("part")),
+        F.struct(F.pmod(F.col("hod") + 1, F.lit(24)).alias("hod"), F.col("level").alias("part")),
+        F.struct(F.pmod(F.col("hod") + 23, F.lit(24)).alias("hod"), F.col("level").alias("part"))
+    )).alias("s")).select("s.*")
+    profile = shifted.groupBy("hod").agg((F.sum("part") / 4).alias("level"))
     spark = query_log.sparkSession
     targets = spark.range(horizon_hours).select(
         F.timestamp_seconds(F.lit(int(train_end.timestamp())) + F.col("id") * 3600)
@@ -69,17 +78,16 @@ def run_forecast_query_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_examples(query_log: DataFrame) -> DataFrame:
     """End rows with the features known at query start and the label."""
     rows = events(query_log.where(F.col("type").isin(END_TYPES)),
-                  ["event_date", "query", "query_kind", "user", "host", "tables"])
+                  ["event_date", "query", "query_kind"])
     return rows.select(
         "query_id", "type", "event_date",
         normalize_query_text("query").alias("text"),
-        F.concat_ws("|", "query_kind", "user",
-                    F.coalesce(F.try_element_at("tables", F.lit(1)), F.lit(""))).alias("group"),
+        F.col("query_kind").alias("group"),
         (F.col("type") != "QueryFinish").cast("double").alias("failed"))
 
 
 def predict_query_failure(query_log: DataFrame, train_end: datetime = TRAIN_END,
-                          prior: float = 5.0) -> DataFrame:
+                          text_prior: float = 100.0, kind_prior: float = 1000.0) -> DataFrame:
     """Probability of failure for each end row on or after ``train_end``,
     from rates learnt on the rows before it."""
     examples = failure_examples(query_log).persist()
@@ -95,10 +103,10 @@ def predict_query_failure(query_log: DataFrame, train_end: datetime = TRAIN_END,
     scored = (score.withColumn("base", F.lit(float(base_rate or 0.5)))
               .join(group_rates, "group", "left")
               .join(text_rates, ["group", "text"], "left"))
-    p_group = ((F.coalesce("gf", F.lit(0)) + prior * F.col("base"))
-               / (F.coalesce("gn", F.lit(0)) + prior))
-    p_text = ((F.coalesce("tf", F.lit(0)) + prior * p_group)
-              / (F.coalesce("tn", F.lit(0)) + prior))
+    p_group = ((F.coalesce("gf", F.lit(0)) + kind_prior * F.col("base"))
+               / (F.coalesce("gn", F.lit(0)) + kind_prior))
+    p_text = ((F.coalesce("tf", F.lit(0)) + text_prior * p_group)
+              / (F.coalesce("tn", F.lit(0)) + text_prior))
     return scored.select("query_id", "type",
                          F.least(F.greatest(p_text, F.lit(1e-4)), F.lit(1 - 1e-4))
                          .alias("p_fail"))
