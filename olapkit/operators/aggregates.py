@@ -67,7 +67,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     aggs, finals = [], []
     for p, name in zip(probs, names):
         if method == "linear":
-            # Position in double precision, as Spark's percentile computes it.
+            # Position and weights in double precision, the way SQL engines
+            # interpolate, so half-way results round the same way.
             pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
             lo, hi = F.floor(pos), F.ceil(pos)
             aggs += [F.max(F.when(covers(lo), v)).alias(f"_{name}_lo"),
@@ -75,7 +76,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                      F.max(pos - lo).cast("double").alias(f"_{name}_frac")]
             lo_v = F.col(f"_{name}_lo").cast("double")
             hi_v = F.col(f"_{name}_hi").cast("double")
-            finals.append((lo_v + F.col(f"_{name}_frac") * (hi_v - lo_v)).alias(name))
+            frac = F.col(f"_{name}_frac")
+            finals.append((lo_v * (1 - frac) + hi_v * frac).alias(name))
         else:
             # Nearest rank in exact decimal arithmetic: ceil(p * n), 1-based.
             pd = F.lit(Decimal(str(p))).cast("decimal(20,10)")

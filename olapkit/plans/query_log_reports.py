@@ -22,6 +22,8 @@ from olapkit.functions.time import time_bucket
 from olapkit.operators.aggregates import (exact_quantiles, sparkbar,
                                           with_total_level)
 from olapkit.plans.common import (END_TYPES, as_utc, day, events, read_log, ts)
+from olapkit.plans.sqltext import (AS_OF, event_once, profile_event, readable_quantity_sql,
+                                   readable_size_sql)
 
 # ProfileEvents counters read by the reports.
 CPU_TIME = "OSCPUVirtualTimeMicroseconds"
@@ -699,3 +701,187 @@ def approx_top_fingerprints(query_log: DataFrame, k: int = 20) -> DataFrame:
 
 def run_approx_top_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_fingerprints(read_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views of the same names) of what the
+# reports above compute with their default parameters.
+
+_HOUR = "date_trunc('hour', event_time AT TIME ZONE 'UTC')"
+_USER = '"user"'
+
+HOURLY_LOAD_SQL = f"""
+WITH k AS (
+  SELECT {_HOUR} AS hr, normalized_query_hash AS h, query_duration_ms AS d, memory_usage AS m,
+         {profile_event(CPU_TIME)} AS c, {profile_event(CPU_WAIT)} AS w
+  FROM {event_once(f"type = 'QueryFinish' AND query_kind = 'Select' AND event_time BETWEEN "
+                   f"{AS_OF} - INTERVAL 7 DAY AND {AS_OF} AND NOT ({_USER} ILIKE '%internal%')")})
+SELECT CASE WHEN GROUPING(hr) = 1 THEN NULL ELSE hr END AS ts, GROUPING(hr) = 1 AS is_total,
+  COUNT(DISTINCT h) AS unique_query, COUNT(*) AS query_count,
+  CAST(round_even(COUNT(*) / 3600.0, 0) AS BIGINT) AS qps,
+  MIN(d) AS duration_min, CAST(round_even(quantile_cont(d, 0.5), 0) AS BIGINT) AS duration_p50,
+  CAST(round_even(quantile_cont(d, 0.9), 0) AS BIGINT) AS duration_p90, MAX(d) AS duration_max,
+  {readable_size_sql('MIN(m)')} AS mem_min, {readable_size_sql('quantile_cont(m, 0.5)')} AS mem_p50,
+  {readable_size_sql('quantile_cont(m, 0.9)')} AS mem_p90, {readable_size_sql('MAX(m)')} AS mem_max,
+  MIN(c) AS cpu_min, CAST(round_even(quantile_cont(c, 0.5), 0) AS BIGINT) AS cpu_p50,
+  CAST(round_even(quantile_cont(c, 0.9), 0) AS BIGINT) AS cpu_p90, MAX(c) AS cpu_max,
+  MIN(w) AS cpu_wait_min, CAST(round_even(quantile_cont(w, 0.5), 0) AS BIGINT) AS cpu_wait_p50,
+  CAST(round_even(quantile_cont(w, 0.9), 0) AS BIGINT) AS cpu_wait_p90, MAX(w) AS cpu_wait_max
+FROM k GROUP BY ROLLUP (hr)
+"""
+
+QUERY_KINDS_SQL = f"""
+SELECT {_HOUR} AS ts,
+  {", ".join(f"COUNT(*) FILTER (WHERE query_kind = '{k}') AS n_{_snake(k)}" for k in QUERY_KINDS)}
+FROM {event_once(f"event_time BETWEEN {AS_OF} - INTERVAL 1 DAY AND {AS_OF}")}
+GROUP BY 1
+"""
+
+MEMORY_BY_FINGERPRINT_SQL = f"""
+SELECT normalized_query_hash, query, "user", COUNT(*) AS nb_query,
+       CAST(SUM(memory_usage) AS BIGINT) AS memory
+FROM {event_once(f"event_time >= {AS_OF} - INTERVAL 1 DAY AND query_kind = 'Select' AND "
+                 f"type = 'QueryFinish' AND {_USER} <> 'monitoring-internal'")}
+GROUP BY ALL
+"""
+
+TOP_RESOURCE_QUERIES_SQL = f"""
+SELECT query_id, type, event_time AT TIME ZONE 'UTC' AS event_time, initial_query_id,
+       memory_usage, {readable_size_sql('memory_usage')} AS memory,
+       {profile_event(USER_TIME)} AS user_cpu, {profile_event(SYSTEM_TIME)} AS system_cpu,
+       normalized_query_hash
+FROM {event_once()} ORDER BY memory_usage DESC, query_id, type LIMIT 10
+"""
+
+RECENT_SCANS_SQL = f"""
+SELECT query_id, query, tables[1] AS table_name, {profile_event(SELECTED_MARKS)} AS selected_marks,
+       {readable_quantity_sql(profile_event(SELECTED_ROWS))} AS selected_rows,
+       CAST(query_duration_ms AS VARCHAR) || ' ms' AS query_duration
+FROM {event_once("type = 'QueryFinish' AND query_kind = 'Select' AND "
+                 "(tables = ['web.page_hits'] OR tables = ['web.trips'])")}
+ORDER BY initial_query_start_time DESC NULLS LAST, query_id LIMIT 2
+"""
+
+RECENT_MEMORY_SQL = f"""
+SELECT query_id, query, CAST(query_duration_ms AS VARCHAR) || ' ms' AS query_duration,
+       {readable_size_sql('memory_usage')} AS memory_usage
+FROM {event_once("type = 'QueryFinish' AND list_has_any(tables, ['web.page_hits'])")}
+ORDER BY initial_query_start_time DESC NULLS LAST, query_id LIMIT 3
+"""
+
+SLOW_QUERY_RUNS_SQL = f"""
+WITH f AS {event_once("type = 'QueryFinish'")},
+top AS (SELECT normalized_query_hash FROM f GROUP BY 1
+        ORDER BY COUNT(*) DESC, normalized_query_hash LIMIT 1)
+SELECT query_id, normalized_query_hash, type, read_rows, {profile_event(CPU_WAIT)} AS os_cpu_wait,
+       {readable_size_sql(profile_event(CACHE_BYTES))} AS read_from_cache,
+       {readable_size_sql(profile_event(SOURCE_BYTES))} AS read_from_storage,
+       read_bytes, query_duration_ms, result_rows,
+       event_time_microseconds AT TIME ZONE 'UTC' AS event_time_microseconds
+FROM f JOIN top USING (normalized_query_hash)
+"""
+
+ERRORS_SQL = f"""
+SELECT {_HOUR} AS hour, exception_code, COUNT(*) AS error_count
+FROM {event_once(f"event_time > {AS_OF} - INTERVAL 48 HOUR AND exception <> ''")}
+GROUP BY ALL
+"""
+
+QUERY_AUDIT_SQL = f"""
+SELECT query_id, host, event_time AT TIME ZONE 'UTC' AS event_time, query, projections,
+       Settings AS settings
+FROM {event_once("type = 'QueryFinish' AND starts_with(lower(query), "
+                 "'select count() from web.page_hits')")}
+"""
+
+TABLE_USAGE_SQL = f"""
+SELECT t AS table_name, event_date AS day, COUNT(*) AS queries,
+       COUNT(DISTINCT "user") AS distinct_users, CAST(SUM(read_rows) AS BIGINT) AS read_rows,
+       CAST(SUM(read_bytes) AS BIGINT) AS read_bytes
+FROM (SELECT unnest(list_distinct(tables)) AS t, * FROM {event_once("type = 'QueryFinish'")})
+GROUP BY ALL
+"""
+
+USER_RESOURCE_SQL = f"""
+SELECT "user", event_date AS day, COUNT(*) FILTER (WHERE type = 'QueryFinish') AS finished,
+       COUNT(*) FILTER (WHERE type <> 'QueryFinish') AS failed,
+       CAST(SUM(query_duration_ms) AS BIGINT) AS duration_ms,
+       CAST(SUM(memory_usage) AS BIGINT) AS memory,
+       CAST(SUM({profile_event(CPU_TIME)}) AS BIGINT) AS cpu_us,
+       CAST(SUM(read_bytes) AS BIGINT) AS read_bytes
+FROM {event_once("type IN ('QueryFinish', 'ExceptionBeforeStart', 'ExceptionWhileProcessing')")}
+GROUP BY ALL
+"""
+
+CACHE_HIT_RATIO_SQL = f"""
+SELECT normalized_query_hash, COUNT(*) AS runs,
+       CAST(SUM({profile_event(CACHE_BYTES)}) AS BIGINT) AS cache_bytes,
+       CAST(SUM({profile_event(SOURCE_BYTES)}) AS BIGINT) AS source_bytes,
+       CASE WHEN SUM({profile_event(CACHE_BYTES)}) + SUM({profile_event(SOURCE_BYTES)}) = 0
+            THEN NULL ELSE SUM({profile_event(CACHE_BYTES)}) /
+                 (SUM({profile_event(CACHE_BYTES)}) + SUM({profile_event(SOURCE_BYTES)})) END
+         AS hit_ratio
+FROM {event_once("type = 'QueryFinish'")} GROUP BY 1
+"""
+
+SMALL_INSERT_OFFENDERS_SQL = f"""
+WITH k AS (SELECT tables[1] AS table_name, written_rows,
+                  date_trunc('minute', event_time AT TIME ZONE 'UTC') AS minute
+           FROM {event_once("type = 'QueryFinish' AND query_kind IN ('Insert', 'AsyncInsertFlush') "
+                            "AND len(tables) > 0")}),
+m AS (SELECT table_name, MAX(n) AS peak FROM
+        (SELECT table_name, minute, COUNT(*) AS n FROM k GROUP BY ALL) GROUP BY 1)
+SELECT table_name, COUNT(*) AS inserts, AVG(written_rows) AS avg_rows,
+       AVG(CASE WHEN written_rows < 10000 THEN 1.0 ELSE 0.0 END) AS small_share,
+       ANY_VALUE(peak) / 60.0 AS peak_per_second,
+       AVG(CASE WHEN written_rows < 10000 THEN 1.0 ELSE 0.0 END) >= 0.5
+         OR ANY_VALUE(peak) / 60.0 > 1 AS flagged
+FROM k JOIN m USING (table_name) GROUP BY table_name
+"""
+
+SLOW_QUERY_REGRESSIONS_SQL = f"""
+WITH f AS {event_once("type = 'QueryFinish' AND event_date IN (DATE '2026-10-14', DATE '2026-10-13')")},
+s AS (SELECT normalized_query_hash,
+        COUNT(*) FILTER (WHERE event_date = DATE '2026-10-14') AS runs_day,
+        COUNT(*) FILTER (WHERE event_date = DATE '2026-10-13') AS runs_prev,
+        quantile_cont(query_duration_ms, 0.5) FILTER (WHERE event_date = DATE '2026-10-14') AS median_day,
+        quantile_cont(query_duration_ms, 0.5) FILTER (WHERE event_date = DATE '2026-10-13') AS median_prev
+      FROM f GROUP BY 1)
+SELECT *, median_day / median_prev AS ratio FROM s
+WHERE runs_day >= 10 AND runs_prev >= 10 AND median_prev > 0 AND median_day / median_prev >= 2
+"""
+
+_NEAREST_RANK_P90 = """
+  (SELECT key_h, bucket, COUNT(*) AS runs,
+          MIN(d) FILTER (WHERE rk * 10 >= 9 * n) AS p90
+   FROM (SELECT normalized_query_hash AS key_h, bucket, query_duration_ms AS d,
+                ROW_NUMBER() OVER (PARTITION BY normalized_query_hash, bucket
+                                   ORDER BY query_duration_ms) AS rk,
+                COUNT(*) OVER (PARTITION BY normalized_query_hash, bucket) AS n
+         FROM b)
+   GROUP BY ALL)"""
+
+LATENCY_ANOMALIES_SQL = f"""
+WITH b AS (SELECT *, to_timestamp(floor(epoch(event_time) / 600) * 600) AT TIME ZONE 'UTC' AS bucket
+           FROM {event_once("type = 'QueryFinish'")}),
+p AS {_NEAREST_RANK_P90},
+base AS (SELECT key_h, quantile_cont(p90, 0.5) AS baseline FROM p GROUP BY 1)
+SELECT key_h AS normalized_query_hash, bucket, runs, p90, baseline
+FROM p JOIN base USING (key_h) WHERE runs >= 5 AND p90 > 3 * baseline
+"""
+
+DISTRIBUTED_FANOUT_SQL = f"""
+WITH f AS {event_once("type = 'QueryFinish'")},
+i AS (SELECT query_id, host, read_rows FROM f WHERE is_initial_query = 1),
+s AS (SELECT initial_query_id, query_id, host, read_rows FROM f WHERE is_initial_query = 0)
+SELECT i.query_id AS initial_query_id, COUNT(DISTINCT s.query_id) AS secondaries,
+       (SELECT COUNT(DISTINCT h) FROM (SELECT unnest(list(s.host) || [ANY_VALUE(i.host)]) AS h)) AS hosts,
+       ANY_VALUE(i.read_rows) + SUM(s.read_rows) AS total_read_rows
+FROM i JOIN s ON s.initial_query_id = i.query_id GROUP BY i.query_id
+"""
+
+APPROX_TOP_FINGERPRINTS_SQL = f"""
+SELECT normalized_query_hash, COUNT(*) AS approx_count
+FROM {event_once("type = 'QueryFinish'")} GROUP BY 1
+ORDER BY approx_count DESC, normalized_query_hash LIMIT 20
+"""
