@@ -77,7 +77,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
             lo_v = F.col(f"_{name}_lo").cast("double")
             hi_v = F.col(f"_{name}_hi").cast("double")
             frac = F.col(f"_{name}_frac")
-            finals.append((lo_v * (1 - frac) + hi_v * frac).alias(name))
+            finals.append((lo_v + (hi_v - lo_v) * frac).alias(name))
         else:
             # Nearest rank in exact decimal arithmetic: ceil(p * n), 1-based.
             pd = F.lit(Decimal(str(p))).cast("decimal(20,10)")

@@ -128,3 +128,45 @@ def run_live_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (spark.readStream.schema(schemas.ACCESS_LINES)
              .option("pathGlobFilter", "access_lines.parquet").parquet(data_dir))
     return live_row_count(spark, lines, new_job_dir(spark, "live_row_count"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the parsed logs and their reports.
+
+_ACCESS_PATTERN = (r'^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} '
+                   r'[+-][0-9]{4})\] "([^ "]+) ([^ ]+) ([^ "]+)" ([0-9]+) ([^ ]+) '
+                   r'"((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$')
+
+PARSED_ACCESS_SQL = f"""
+(SELECT regexp_extract(line, '{_ACCESS_PATTERN}', 1) AS ip,
+        try_strptime(regexp_extract(line, '{_ACCESS_PATTERN}', 2), '%d/%b/%Y:%H:%M:%S %z')
+          AT TIME ZONE 'UTC' AS date,
+        regexp_extract(line, '{_ACCESS_PATTERN}', 3) AS method,
+        regexp_extract(line, '{_ACCESS_PATTERN}', 4) AS url,
+        TRY_CAST(regexp_extract(line, '{_ACCESS_PATTERN}', 6) AS INTEGER) AS statusCode,
+        regexp_extract(line, '{_ACCESS_PATTERN}', 9) AS browser
+ FROM access_lines WHERE regexp_full_match(line, '{_ACCESS_PATTERN}'))"""
+
+INGEST_ACCESS_LOGS_SQL = f"""
+SELECT * FROM {PARSED_ACCESS_SQL} WHERE date IS NOT NULL AND statusCode IS NOT NULL
+"""
+
+ACCESS_STATUS_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', date) AS hour, substr(CAST(statusCode AS VARCHAR), 1, 1) || 'xx'
+         AS status_class, COUNT(*) AS hits, COUNT(DISTINCT ip) AS distinct_ips
+FROM {PARSED_ACCESS_SQL} WHERE date IS NOT NULL AND statusCode IS NOT NULL GROUP BY ALL
+"""
+
+ACCESS_TOP_URLS_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, url, hits FROM (
+  SELECT day, url, hits, ROW_NUMBER() OVER (PARTITION BY day ORDER BY hits DESC, url) AS rank
+  FROM (SELECT CAST(date AS DATE) AS day, url, COUNT(*) AS hits
+        FROM {PARSED_ACCESS_SQL} WHERE date IS NOT NULL AND statusCode IS NOT NULL
+        GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+LIVE_ROW_COUNT_SQL = f"""
+SELECT COUNT(*) AS row_count FROM {PARSED_ACCESS_SQL}
+WHERE date IS NOT NULL AND statusCode IS NOT NULL
+"""

@@ -449,3 +449,44 @@ def compact_replacing(table: VersionedTable, schema, key: str, version: str,
         raise RuntimeError("compacted generation does not hold one row per key; not switched")
     table.switch_to(gen, "compacted")
     return table.read(schema)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of what the jobs above leave readable.
+
+WRITE_SORTED_PARTITIONS_SQL = """
+SELECT event_date, COUNT(*) AS row_count FROM query_log GROUP BY 1
+"""
+
+BUILD_SORTED_COPY_SQL = """
+SELECT "user", COUNT(*) AS row_count FROM query_log GROUP BY 1
+"""
+
+SKIP_INDEX_SET_SQL = """
+WITH top AS (SELECT normalized_query_hash FROM query_log GROUP BY 1
+             ORDER BY COUNT(*) DESC, normalized_query_hash LIMIT 2)
+SELECT query_id, type, normalized_query_hash FROM query_log JOIN top USING (normalized_query_hash)
+"""
+
+TOKEN_SEARCH_TEXT_LOG_SQL = """
+SELECT host, event_time_microseconds AT TIME ZONE 'UTC' AS event_time_microseconds, message
+FROM text_log WHERE regexp_matches(message, '(^|[^A-Za-z0-9])MEMORY([^A-Za-z0-9]|$)')
+"""
+
+EXPIRE_ROWS_TTL_SQL = """
+SELECT event_date, COUNT(*) AS row_count FROM query_log
+WHERE event_date + INTERVAL 30 DAY > DATE '2026-11-05' GROUP BY 1
+"""
+
+TIER_BY_AGE_SQL = """
+SELECT event_date,
+       CASE WHEN DATE '2026-10-15' - event_date >= 10 THEN 'cold'
+            WHEN DATE '2026-10-15' - event_date >= 3 THEN 'warm' ELSE 'default' END AS volume,
+       COUNT(*) AS row_count
+FROM query_log GROUP BY 1
+"""
+
+BACKUP_PARTITION_SQL = """
+SELECT DATE '2026-10-07' AS partition, COUNT(*) AS row_count, TRUE AS verified
+FROM query_log WHERE event_date = DATE '2026-10-07'
+"""

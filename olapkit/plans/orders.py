@@ -86,3 +86,25 @@ def insert_with_defaults(spark: SparkSession, order_changes: DataFrame, path: st
     deletes = order_changes.where(F.col("op") == "d").select("order_id")
     insert_rows(deletes, ORDERS_MIRROR, path)
     return spark.read.schema(ORDERS_MIRROR.schema).parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+ORDERS_MIRROR_SQL = """
+SELECT order_id, order_total_usd, item, cancelled_ind, update_ts AT TIME ZONE 'UTC' AS update_ts
+FROM (SELECT * FROM order_changes
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY lsn DESC) = 1)
+WHERE op <> 'd'
+"""
+
+ORDER_MIRROR_TOTALS_SQL = f"""
+SELECT cancelled_ind, COUNT(*) AS orders, CAST(SUM(order_total_usd) AS DECIMAL(15,2)) AS total_usd
+FROM ({ORDERS_MIRROR_SQL}) GROUP BY 1
+"""
+
+INSERT_WITH_DEFAULTS_SQL = """
+SELECT order_id, CAST(0 AS DECIMAL(5,2)) AS order_total_usd, '' AS item, FALSE AS cancelled_ind,
+       TIMESTAMP '1970-01-01 00:00:00' AS update_ts
+FROM order_changes WHERE op = 'd'
+"""

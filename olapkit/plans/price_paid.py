@@ -109,3 +109,36 @@ def price_stats_by_town_year(sales: DataFrame) -> DataFrame:
 def run_price_stats_by_town_year(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return price_stats_by_town_year(accepted_sales(read_table(spark, data_dir, "price_paid_raw")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_PRICE = "TRY_CAST(CASE WHEN regexp_full_match(trim(price_string), '[0-9]+') THEN trim(price_string) END AS HUGEINT)"
+_DATE = ("CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') "
+         "THEN CAST(try_strptime(time, '%Y-%m-%d %H:%M') AS DATE) "
+         "WHEN regexp_full_match(time, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+         "THEN CAST(try_strptime(time, '%m/%d/%Y') AS DATE) END")
+
+LOAD_PRICE_PAID_SQL = f"""
+SELECT CAST(_p AS BIGINT) AS price, _d AS date,
+       CASE WHEN postcode IS NULL THEN '' WHEN strpos(postcode, ' ') = 0 THEN postcode
+            ELSE substr(postcode, 1, strpos(postcode, ' ') - 1) END AS postcode1,
+       CASE WHEN postcode IS NULL OR strpos(postcode, ' ') = 0 THEN ''
+            ELSE substr(postcode, strpos(postcode, ' ') + 1) END AS postcode2,
+       CASE a WHEN 'T' THEN 'terraced' WHEN 'S' THEN 'semi-detached' WHEN 'D' THEN 'detached'
+              WHEN 'F' THEN 'flat' WHEN 'O' THEN 'other' END AS type,
+       CAST(CASE WHEN b = 'Y' THEN 1 ELSE 0 END AS SMALLINT) AS is_new,
+       CASE c WHEN 'F' THEN 'freehold' WHEN 'L' THEN 'leasehold' WHEN 'U' THEN 'unknown' END
+         AS duration,
+       {", ".join(f"COALESCE({c}, '') AS {c}" for c in ADDRESS)}
+FROM (SELECT *, {_PRICE} AS _p, {_DATE} AS _d FROM price_paid_raw)
+WHERE _p BETWEEN 0 AND {MAX_PRICE} AND _d IS NOT NULL AND a IN ('T', 'S', 'D', 'F', 'O')
+  AND c IN ('F', 'L', 'U')
+"""
+
+PRICE_STATS_BY_TOWN_YEAR_SQL = f"""
+SELECT town, CAST(year(date) AS INTEGER) AS year, COUNT(*) AS sales, AVG(price) AS avg_price,
+       quantile_cont(price, 0.5) AS median_price, MAX(price) AS max_price
+FROM ({LOAD_PRICE_PAID_SQL}) GROUP BY ALL
+"""

@@ -89,3 +89,51 @@ def route_topics(spark: SparkSession, data_dir: str, root: str,
 def run_route_topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return route_topics(spark, data_dir, new_job_dir(spark, "route_topics_to_tables"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the decoded readings and their reports.
+
+_SENSOR_MESSAGES = """
+(SELECT topic, "partition", "offset", TRY(decode(value)) AS txt, value
+ FROM reading_messages WHERE topic IN ('readings', 'readings_lab')
+ QUALIFY ROW_NUMBER() OVER (PARTITION BY topic, "partition", "offset") = 1)"""
+
+_SENSOR_PATTERN = (r'^ *(-?[0-9]+), *"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})", '
+                   r'*(-?[0-9]{1,3}(\.[0-9]{1,2})?)$')
+
+SENSOR_DECODED_SQL = f"""
+(SELECT topic, "partition", "offset",
+        TRY_CAST(regexp_extract(txt, '{_SENSOR_PATTERN}', 1) AS INTEGER) AS readings_id,
+        try_strptime(regexp_extract(txt, '{_SENSOR_PATTERN}', 2), '%Y-%m-%d %H:%M:%S') AS time,
+        TRY_CAST(regexp_extract(txt, '{_SENSOR_PATTERN}', 3) AS DECIMAL(5,2)) AS temperature,
+        regexp_full_match(txt, '{_SENSOR_PATTERN}') AS shaped
+ FROM {_SENSOR_MESSAGES})"""
+
+_GOOD = "shaped AND readings_id IS NOT NULL AND time IS NOT NULL AND temperature IS NOT NULL"
+
+INGEST_SENSOR_TOPIC_SQL = f"""
+SELECT readings_id, time, temperature, CAST(time AS DATE) AS date
+FROM {SENSOR_DECODED_SQL} WHERE {_GOOD}
+"""
+
+SENSOR_MONTHLY_STATS_SQL = f"""
+SELECT readings_id, CAST(date_trunc('month', time) AS DATE) AS month, COUNT(*) AS readings,
+       MIN(temperature) AS min_temp, MAX(temperature) AS max_temp,
+       AVG(CAST(temperature AS DOUBLE)) AS avg_temp
+FROM {SENSOR_DECODED_SQL} WHERE {_GOOD} GROUP BY ALL
+"""
+
+DEAD_LETTER_SUMMARY_SQL = f"""
+SELECT topic, "partition", COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE NOT COALESCE({_GOOD}, FALSE)) AS dead_letters,
+       COUNT(*) FILTER (WHERE NOT COALESCE({_GOOD}, FALSE)) / COUNT(*) AS bad_share
+FROM {SENSOR_DECODED_SQL} GROUP BY ALL
+"""
+
+ROUTE_TOPICS_SQL = """
+SELECT topic AS table_name, "partition", "offset", timestamp AT TIME ZONE 'UTC' AS timestamp,
+       key, value
+FROM reading_messages WHERE regexp_full_match(topic, 'readings.*')
+QUALIFY ROW_NUMBER() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from olapkit.functions.formatting import readable_size, readable_timedelta
 from olapkit.plans.common import EVENT_KEY, END_TYPES, as_utc, read_log, ts
+from olapkit.plans.sqltext import AS_OF, readable_size_sql
 from olapkit.operators.aggregates import distinct_rows
 from olapkit.operators.graph import walk_to_root
 
@@ -353,3 +354,98 @@ def restart_downtime(text_log: DataFrame, thread: str = "srv-main",
 
 def run_restart_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return restart_downtime(read_log(spark, data_dir, "text_log"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the reports above with their default parameters.
+
+PARTS_PER_PARTITION_SQL = """
+SELECT host, database, "table", partition, CAST(SUM(rows) AS BIGINT) AS rows,
+       COUNT(*) AS part_count
+FROM parts WHERE active = 1 AND "table" LIKE 'trips' AND database LIKE 'web' GROUP BY ALL
+"""
+
+TABLE_SUMMARY_SQL = f"""
+SELECT host, database, "table", COUNT(*) AS parts, COUNT(DISTINCT partition) AS partitions,
+       CAST(SUM(marks) AS BIGINT) AS marks, CAST(SUM(rows) AS BIGINT) AS rows,
+       {readable_size_sql('SUM(data_compressed_bytes)')} AS compressed,
+       {readable_size_sql('SUM(data_uncompressed_bytes)')} AS uncompressed,
+       CASE WHEN SUM(data_uncompressed_bytes) = 0 THEN NULL ELSE
+         round_even(100.0 * SUM(data_compressed_bytes) / SUM(data_uncompressed_bytes), 2) END
+         AS percentage
+FROM parts WHERE active = 1 GROUP BY ALL
+"""
+
+COMPRESSION_SQL = f"""
+SELECT database, "table", CAST(SUM(data_compressed_bytes) AS BIGINT) AS compressed_bytes,
+       CAST(SUM(data_uncompressed_bytes) AS BIGINT) AS uncompressed_bytes,
+       {readable_size_sql('SUM(data_compressed_bytes)')} AS compressed,
+       {readable_size_sql('SUM(data_uncompressed_bytes)')} AS uncompressed,
+       CASE WHEN SUM(data_uncompressed_bytes) = 0 THEN NULL ELSE
+         SUM(data_compressed_bytes) / SUM(data_uncompressed_bytes) END AS ratio
+FROM parts WHERE active = 1 GROUP BY ALL
+"""
+
+STORAGE_SIZE_SQL = f"""
+SELECT partition AS "group", CAST(SUM(bytes_on_disk) AS BIGINT) AS bytes,
+       {readable_size_sql('SUM(bytes_on_disk)')} AS size
+FROM parts WHERE active = 1 AND "table" = 'price_paid' GROUP BY 1
+"""
+
+PART_PLACEMENT_SQL = """
+SELECT host, name, partition, disk_name, modification_time AT TIME ZONE 'UTC' AS modification_time
+FROM parts WHERE active = 1 AND "table" = 'trips'
+"""
+
+NEW_PARTS_SQL = f"""
+SELECT date_trunc('minute', event_time AT TIME ZONE 'UTC') AS minute, "table",
+       COUNT(*) AS new_parts, CAST(SUM(rows) AS BIGINT) AS total_written_rows,
+       {readable_size_sql('SUM(size_in_bytes)')} AS total_bytes_on_disk
+FROM (SELECT DISTINCT * FROM part_log
+      WHERE event_type = 'NewPart' AND event_time > {AS_OF} - INTERVAL 2 HOUR)
+GROUP BY ALL
+"""
+
+TOO_MANY_PARTS_SQL = f"""
+WITH c AS (SELECT host, database, "table", partition, COUNT(*) AS active_parts,
+                  CAST(SUM(rows) AS BIGINT) AS active_rows
+           FROM parts WHERE active = 1 GROUP BY ALL HAVING COUNT(*) >= 10),
+r AS (SELECT host, database, "table", COUNT(*) AS n
+      FROM (SELECT DISTINCT * FROM part_log WHERE event_type = 'NewPart' AND error = 0
+            AND event_time > {AS_OF} - INTERVAL 1 HOUR) GROUP BY ALL)
+SELECT c.host, c.database, c."table", c.partition, active_parts, active_rows,
+       COALESCE(r.n, 0) AS new_parts_last_hour
+FROM c LEFT JOIN r ON c.host = r.host AND c.database = r.database AND c."table" = r."table"
+"""
+
+PENDING_MUTATIONS_SQL = """
+SELECT host, database, "table", mutation_id, command, create_time AT TIME ZONE 'UTC' AS create_time,
+       parts_to_do_names, parts_to_do, COALESCE(latest_fail_reason, '') AS latest_fail_reason
+FROM mutations WHERE is_done = 0
+"""
+
+RESTARTS_SQL = """
+SELECT host, event_time AT TIME ZONE 'UTC' AS event_time, message FROM text_log
+WHERE thread_name = 'srv-main' AND logger_name = 'Application'
+  AND event_time > TIMESTAMPTZ '2026-10-01 00:00:00+00'
+  AND (contains(message, 'Shutting') OR contains(message, 'Starting'))
+"""
+
+RESTART_DOWNTIME_SQL = """
+WITH t AS (SELECT DISTINCT host, event_time_microseconds AT TIME ZONE 'UTC' AS t, message
+           FROM text_log WHERE thread_name = 'srv-main' AND logger_name = 'Application'),
+m AS (SELECT *, contains(message, 'Starting') AS st,
+             LAG(contains(message, 'Starting')) OVER (PARTITION BY host ORDER BY t, message) AS prev_st
+      FROM t),
+s AS (SELECT host, t FROM m WHERE st AND (prev_st IS NULL OR NOT prev_st)),
+r AS (SELECT host, t AS restart_time,
+             LAG(t) OVER (PARTITION BY host ORDER BY t) AS prev_restart FROM s),
+d AS (SELECT r.host, r.restart_time,
+             (SELECT MAX(m.t) FROM m WHERE m.host = r.host AND contains(m.message, 'Shutting')
+                AND m.t < r.restart_time AND (r.prev_restart IS NULL OR m.t > r.prev_restart))
+               AS shutdown_time
+      FROM r)
+SELECT host, restart_time, shutdown_time,
+       epoch(restart_time) - epoch(shutdown_time) AS downtime_s, shutdown_time IS NULL AS crashed
+FROM d
+"""

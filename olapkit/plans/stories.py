@@ -80,3 +80,41 @@ def compact_story_table(spark: SparkSession, table_root: str) -> DataFrame:
     table = VersionedTable(spark, table_root)
     compacted = compact_replacing(table, schemas.STORY_ITEM_COLUMNS, "id", "update_time")
     return compacted.select(*COMPACTED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+LATEST_STORY_VERSIONS_SQL = f"""
+SELECT {", ".join(f'"{c}"' for c in ITEM_COLUMNS)} FROM story_items WHERE id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY update_time DESC) = 1
+"""
+
+STORY_TOP_BY_SCORE_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, id, score, title FROM (
+  SELECT CAST(to_timestamp(time) AT TIME ZONE 'UTC' AS DATE) AS day, id, score, title,
+         ROW_NUMBER() OVER (PARTITION BY CAST(to_timestamp(time) AT TIME ZONE 'UTC' AS DATE)
+                            ORDER BY score DESC, id) AS rank
+  FROM ({LATEST_STORY_VERSIONS_SQL})
+  WHERE type = 1 AND COALESCE(deleted, 0) = 0 AND COALESCE(dead, 0) = 0 AND score IS NOT NULL)
+WHERE rank <= 10
+"""
+
+STORY_THREAD_ROOTS_SQL = f"""
+WITH RECURSIVE items AS (SELECT id, parent FROM ({LATEST_STORY_VERSIONS_SQL})),
+walk(id, cur, parent, depth) AS (
+  SELECT id, id, parent, 0 FROM items
+  UNION ALL
+  SELECT w.id, i.id, i.parent, w.depth + 1
+  FROM walk w JOIN items i ON i.id = w.parent WHERE w.depth < 100000)
+SELECT i.id, r.cur AS root_id, CAST(r.depth AS INTEGER) AS depth
+FROM items i LEFT JOIN (SELECT * FROM walk WHERE parent IS NULL) r ON r.id = i.id
+"""
+
+MIRROR_STORY_FILES_SQL = f"""
+SELECT {", ".join(f'"{c}"' for c in ITEM_COLUMNS)} FROM story_items
+"""
+
+COMPACT_TABLE_SQL = f"""
+SELECT {", ".join(f'"{c}"' for c in COMPACTED_COLUMNS)} FROM ({LATEST_STORY_VERSIONS_SQL})
+"""

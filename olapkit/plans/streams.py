@@ -126,3 +126,23 @@ def run_replicate_orders_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
     job = orders_mirror(spark, new_job_dir(spark, "replicate_orders_cdc"))
     job.start(table_stream(spark, data_dir, "order_changes")).awaitTermination()
     return job.mirror()
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the drained results.
+
+STREAM_QUERY_LOAD_ROLLUP_SQL = """
+SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS hour, query_kind, COUNT(*) AS queries,
+       CAST(SUM(query_duration_ms) AS BIGINT) AS total_duration_ms, MAX(memory_usage) AS max_memory
+FROM (SELECT * FROM query_log WHERE type = 'QueryFinish'
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY query_id, type) = 1)
+GROUP BY ALL
+"""
+
+STREAM_ERROR_COUNTS_SQL = """
+SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS hour, exception_code,
+       COUNT(*) AS error_count
+FROM (SELECT * FROM query_log WHERE exception <> ''
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY query_id, type) = 1)
+GROUP BY ALL
+"""
