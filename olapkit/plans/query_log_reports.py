@@ -885,3 +885,26 @@ SELECT normalized_query_hash, COUNT(*) AS approx_count
 FROM {event_once("type = 'QueryFinish'")} GROUP BY 1
 ORDER BY approx_count DESC, normalized_query_hash LIMIT 20
 """
+
+PATTERN_BY_TABLES_SQL = f"""
+SELECT tables, COUNT(*) AS query_count
+FROM {event_once("event_date = DATE '2026-10-14' AND type = 'QueryFinish' AND "
+                 "query_kind = 'Select' AND query ILIKE '%final%'")}
+GROUP BY tables
+ORDER BY query_count DESC, '[' || array_to_string(list_transform(tables, lambda x: '''' || x || ''''), ',') || ']'
+LIMIT 1000
+"""
+
+INSERT_SIZES_SQL = f"""
+WITH stmt AS (
+  SELECT query FROM (
+    SELECT query, COUNT(DISTINCT query_id) AS runs, MIN(query_id) AS qid FROM query_log
+    WHERE event_time > {AS_OF} - INTERVAL 5 HOUR AND query_kind = 'Insert'
+      AND type = 'QueryFinish' GROUP BY query ORDER BY runs DESC, query, qid LIMIT 1) s),
+k AS (SELECT * FROM {event_once(f"event_time > {AS_OF} - INTERVAL 10 HOUR")}
+      WHERE query IN (SELECT query FROM stmt))
+SELECT {_HOUR} AS hour, COUNT(*) AS queries, COUNT(*) FILTER (WHERE exception <> '') AS failed_queries,
+       AVG(COALESCE(written_rows, 0)) FILTER (WHERE type = 'QueryFinish' AND exception = '')
+         AS avg_rows_per_insert
+FROM k GROUP BY 1
+"""

@@ -449,3 +449,56 @@ SELECT host, restart_time, shutdown_time,
        epoch(restart_time) - epoch(shutdown_time) AS downtime_s, shutdown_time IS NULL AS crashed
 FROM d
 """
+
+_ETA = "(elapsed / progress - elapsed)"
+_S = f"CAST(FLOOR({_ETA}) AS BIGINT)"
+
+
+def _part(n: str, unit: str) -> str:
+    return (f"CASE WHEN {n} <> 0 THEN CAST({n} AS VARCHAR) || ' {unit}' || "
+            f"CASE WHEN {n} = 1 THEN '' ELSE 's' END END")
+
+
+_PARTS = ("list_filter([" + ", ".join([
+    _part(f"({_S} // 86400)", "day"), _part(f"(({_S} % 86400) // 3600)", "hour"),
+    _part(f"(({_S} % 3600) // 60)", "minute"), _part(f"({_S} % 60)", "second")]) +
+    "], lambda x: x IS NOT NULL)")
+
+MERGE_ETA_SQL = f"""
+SELECT host, database, "table", round_even(elapsed, 0) AS time, round_even(progress, 4) AS percent,
+       CASE WHEN progress = 0 THEN NULL ELSE {_ETA} END AS eta_seconds,
+       CASE WHEN progress = 0 THEN NULL
+            WHEN len({_PARTS}) = 0 THEN '0 seconds'
+            WHEN len({_PARTS}) = 1 THEN {_PARTS}[1]
+            ELSE array_to_string({_PARTS}[1:len({_PARTS}) - 1], ', ') || ' and ' || {_PARTS}[-1]
+       END AS eta,
+       num_parts, result_part_name
+FROM merges
+"""
+
+PART_LINEAGE_SQL = """
+WITH RECURSIVE ev AS (SELECT DISTINCT * FROM part_log),
+m AS (SELECT DISTINCT host, database, "table", part_name, merged_from FROM ev
+      WHERE event_type = 'MergeParts'),
+src AS (SELECT DISTINCT host, database, "table", unnest(merged_from) AS name FROM m),
+finals AS (SELECT DISTINCT host, database, "table", part_name FROM m
+           WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.host = m.host AND src.database = m.database
+                             AND src."table" = m."table" AND src.name = m.part_name)),
+walk(host, database, "table", part_name, name) AS (
+  SELECT host, database, "table", part_name, part_name FROM finals
+  UNION
+  SELECT w.host, w.database, w."table", w.part_name, unnest(m.merged_from)
+  FROM walk w JOIN m ON m.host = w.host AND m.database = w.database AND m."table" = w."table"
+                     AND m.part_name = w.name),
+leaves AS (SELECT DISTINCT * FROM walk w WHERE NOT EXISTS (
+  SELECT 1 FROM m WHERE m.host = w.host AND m.database = w.database AND m."table" = w."table"
+                  AND m.part_name = w.name)),
+ins AS (SELECT host, database, "table", part_name AS name, MIN(event_time) AS t0, MAX(event_time) AS t1
+        FROM ev WHERE event_type = 'NewPart' AND error = 0 GROUP BY ALL)
+SELECT f.host, f.database, f."table", f.part_name, COUNT(l.name) AS leaf_parts,
+       MIN(i.t0) AT TIME ZONE 'UTC' AS first_insert, MAX(i.t1) AT TIME ZONE 'UTC' AS last_insert
+FROM finals f LEFT JOIN leaves l USING (host, database, "table", part_name)
+LEFT JOIN ins i ON i.host = l.host AND i.database = l.database AND i."table" = l."table"
+               AND i.name = l.name
+GROUP BY ALL
+"""
