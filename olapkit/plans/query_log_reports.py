@@ -19,8 +19,7 @@ from olapkit.functions.collections import map_value
 from olapkit.functions.formatting import readable_quantity, readable_size
 from olapkit.functions.text import collapse_whitespace
 from olapkit.functions.time import time_bucket
-from olapkit.operators.aggregates import (exact_quantiles, sparkbar,
-                                          with_total_level)
+from olapkit.operators.aggregates import exact_quantiles, sparkbar
 from olapkit.plans.common import (END_TYPES, as_utc, day, events, read_log, ts)
 from olapkit.plans.sqltext import (AS_OF, event_once, profile_event, readable_quantity_sql,
                                    readable_size_sql)
@@ -83,21 +82,35 @@ def report_hourly_load(query_log: DataFrame, as_of: datetime | None = None,
                               F.date_trunc("hour", "event_time").alias("ts"),
                               *[c.alias(n) for n, c in measures.items()]),
                   ["ts", "normalized_query_hash", *measures])
-    levels = with_total_level(base, ["ts"])
-    plain = levels.groupBy("ts", "is_total").agg(
+    # Exact percentiles from value counts: count (hour, measure, value) once,
+    # then fold the hourly counts into the totals level, so the raw rows are
+    # read once and the totals row costs only the distinct values.
+    stacked = base.select(
+        "ts", F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).alias("v"))
+                                  for n in measures])).alias("m")).select("ts", "m.*")
+    hourly_counts = stacked.groupBy("ts", "measure", "v").agg(F.count(F.lit(1)).alias("w"))
+    counts = (hourly_counts.select("ts", F.lit(False).alias("is_total"), "measure", "v", "w")
+              .unionByName(hourly_counts.groupBy("measure", "v").agg(F.sum("w").alias("w"))
+                           .select(F.lit(None).cast("timestamp").alias("ts"),
+                                   F.lit(True).alias("is_total"), "measure", "v", "w")))
+    q = exact_quantiles(counts, ["ts", "is_total", "measure"], "v", [0.5, 0.9],
+                        names=["p50", "p90"], weight_col="w")
+    wide = q.groupBy("ts", "is_total").agg(
+        *[F.max(F.when(F.col("measure") == n, F.col(p))).alias(f"{n}_{p}")
+          for n in measures for p in ("p50", "p90")])
+    hourly = base.groupBy("ts").agg(
         F.count_distinct("normalized_query_hash").alias("unique_query"),
         F.count(F.lit(1)).alias("query_count"),
         *[F.min(n).alias(f"{n}_min") for n in measures],
         *[F.max(n).alias(f"{n}_max") for n in measures])
-    stacked = levels.select(
-        "ts", "is_total",
-        F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).alias("v"))
-                            for n in measures])).alias("m")).select("ts", "is_total", "m.*")
-    q = exact_quantiles(stacked, ["ts", "is_total", "measure"], "v", [0.5, 0.9],
-                        names=["p50", "p90"])
-    wide = q.groupBy("ts", "is_total").agg(
-        *[F.max(F.when(F.col("measure") == n, F.col(p))).alias(f"{n}_{p}")
-          for n in measures for p in ("p50", "p90")])
+    overall = (base.agg(F.count_distinct("normalized_query_hash").alias("unique_query"),
+                        F.count(F.lit(1)).alias("query_count"),
+                        *[F.min(n).alias(f"{n}_min") for n in measures],
+                        *[F.max(n).alias(f"{n}_max") for n in measures])
+               .where(F.col("query_count") > 0))
+    plain = (hourly.withColumn("is_total", F.lit(False))
+             .unionByName(overall.withColumn("ts", F.lit(None).cast("timestamp"))
+                          .withColumn("is_total", F.lit(True))))
     joined = plain.join(wide, (plain.ts.eqNullSafe(wide.ts))
                         & (plain.is_total == wide.is_total)).drop(wide.ts).drop(wide.is_total)
 
