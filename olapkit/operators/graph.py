@@ -10,6 +10,7 @@ adaptive execution splits.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,22 +18,24 @@ from pyspark.sql import functions as F
 
 
 def walk_to_root(edges: DataFrame, node: str, parent: str,
-                 scope: Sequence[str] = (), max_rounds: int = 64,
-                 checkpoint: bool = True) -> DataFrame:
+                 scope: Sequence[str] = (), checkpoint: bool = True) -> DataFrame:
     """For every row ``(scope..., node, parent)``: the root reached by
     following parents, and the number of steps to it.
 
     A node with a NULL parent is a root (depth 0).  A chain that reaches a
     parent id absent from ``edges`` gives NULL root and depth, as does a
-    cycle (unresolved after ``max_rounds`` doublings, i.e. longer than any
-    real chain).  Returns ``scope..., node, root, depth``.
+    cycle: a chain cannot be longer than the number of nodes, so whatever is
+    unresolved after ``ceil(log2(n)) + 1`` doublings loops.  Returns
+    ``scope..., node, root, depth``.
     """
     k = list(scope)
+    n = edges.count()
+    max_rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
     state = edges.select(
         *k, F.col(node).alias("_node"), F.col(parent).alias("_anc"),
-        F.lit(1).cast("int").alias("_dist"),
+        F.lit(1).cast("long").alias("_dist"),
         F.when(F.col(parent).isNull(), F.col(node)).alias("_root"),
-        F.when(F.col(parent).isNull(), F.lit(0)).cast("int").alias("_depth"),
+        F.when(F.col(parent).isNull(), F.lit(0)).cast("long").alias("_depth"),
         F.col(parent).isNull().alias("_done"))
     for _ in range(max_rounds):
         if checkpoint:
@@ -57,4 +60,4 @@ def walk_to_root(edges: DataFrame, node: str, parent: str,
         state = state.withColumn("_root", F.when(F.col("_done"), F.col("_root"))) \
             .withColumn("_depth", F.when(F.col("_done"), F.col("_depth")))
     return state.select(*k, F.col("_node").alias(node), F.col("_root").alias("root"),
-                        F.col("_depth").alias("depth"))
+                        F.col("_depth").cast("int").alias("depth"))
