@@ -98,7 +98,7 @@ def decode_sensor_messages(messages: DataFrame) -> DataFrame:
              .when(temp.isNull(), F.lit("temperature is not a decimal(5,2) number")))
     return messages.select("*", rid.alias("readings_id"), t.alias("time"),
                            temp.alias("temperature"),
-                           F.decode(F.col("value"), "UTF-8").alias("raw"),
+                           F.make_valid_utf8(text).alias("raw"),
                            error.alias("error"))
 
 
