@@ -157,6 +157,7 @@ def create_table(spark: SparkSession, database: str, spec: TableSpec, root: str,
     full = f"`{database}`.`{spec.name}`"
     exists = spark.catalog.tableExists(spec.name, database)
     if exists and mode == "if_not_exists":
+        spark.catalog.refreshTable(full)
         return spark.table(full)
     if exists:
         spark.sql(f"DROP TABLE {full}")
