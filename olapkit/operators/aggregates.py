@@ -98,14 +98,15 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 BAR_GLYPHS = "▁▂▃▄▅▆▇█"
 
 
-def sparkbar(df: DataFrame, group_cols: Sequence[str], x_col: str, y_col: str,
-             width: int = 100, name: str = "bar") -> DataFrame:
-    """One text bar chart per group of ``y`` over integer ``x``.
+def sparkbars(df: DataFrame, group_cols: Sequence[str], x_col: str, y_cols: dict[str, str],
+              width: int = 100) -> DataFrame:
+    """One text bar chart per group for each ``name: y`` in ``y_cols``, over
+    integer ``x``, computed in one pass.
 
     Slot ``(x - min x) * width div (max x - min x + 1)``; a slot's height is
     the mean ``y`` in it; glyph ``ceil(8 * height / max height)``.  Empty or
     non-positive slots are spaces.  Each group collects at most ``width``
-    slot glyphs, so the per-group state is bounded.
+    slot entries, so the per-group state is bounded.
     """
     g = list(group_cols)
     x = F.col(x_col)
@@ -114,24 +115,33 @@ def sparkbar(df: DataFrame, group_cols: Sequence[str], x_col: str, y_col: str,
                .withColumn("_slot", F.floor((x - F.col("_xmin")) * width
                                             / (F.col("_xmax") - F.col("_xmin") + 1))
                            .cast("int")))
-    heights = slotted.groupBy(*g, "_slot").agg(F.avg(y_col).alias("_h"))
+    heights = slotted.groupBy(*g, "_slot").agg(
+        *[F.avg(y).alias(f"_h_{name}") for name, y in y_cols.items()])
     tallest = Window.partitionBy(*g)
-    glyphs = (heights
-              .withColumn("_hmax", F.max("_h").over(tallest))
-              .withColumn("_glyph", F.when(
-                  (F.col("_h") > 0) & (F.col("_hmax") > 0),
-                  F.substring(F.lit(BAR_GLYPHS),
-                              F.least(F.greatest(F.ceil(8 * F.col("_h") / F.col("_hmax")),
-                                                 F.lit(1)), F.lit(8)).cast("int"), 1)))
-              .where(F.col("_glyph").isNotNull()))
-    per_group = glyphs.groupBy(*g).agg(
-        F.map_from_entries(F.collect_list(F.struct("_slot", "_glyph"))).alias("_m"))
-    bar = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                                   lambda i: F.coalesce(F.element_at(F.col("_m"), i),
-                                                        F.lit(" "))), "")
-    # Groups whose slots are all empty or non-positive still get a bar of spaces.
-    return (bounds.select(*g).join(per_group, g, "left")
-            .select(*g, bar.alias(name)))
+
+    def glyph(h: str) -> F.Column:
+        top = F.max(h).over(tallest)
+        level = F.least(F.greatest(F.ceil(8 * F.col(h) / top), F.lit(1)), F.lit(8)).cast("int")
+        return F.when((F.col(h) > 0) & (top > 0), F.substring(F.lit(BAR_GLYPHS), level, 1))
+
+    glyphs = heights.select(*g, "_slot", *[glyph(f"_h_{n}").alias(f"_g_{n}") for n in y_cols])
+    per_group = glyphs.groupBy(*g).agg(*[
+        F.map_from_entries(F.collect_list(F.when(F.col(f"_g_{n}").isNotNull(),
+                                                 F.struct("_slot", f"_g_{n}"))))
+        .alias(f"_m_{n}") for n in y_cols])
+
+    def bar(n: str) -> F.Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                                        lambda i: F.coalesce(F.element_at(F.col(f"_m_{n}"), i),
+                                                             F.lit(" "))), "")
+
+    return per_group.select(*g, *[bar(n).alias(n) for n in y_cols])
+
+
+def sparkbar(df: DataFrame, group_cols: Sequence[str], x_col: str, y_col: str,
+             width: int = 100, name: str = "bar") -> DataFrame:
+    """A single text bar chart per group; see :func:`sparkbars`."""
+    return sparkbars(df, group_cols, x_col, {name: y_col}, width)
 
 
 def with_total_level(df: DataFrame, key_cols: Sequence[str],

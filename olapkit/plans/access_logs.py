@@ -26,23 +26,33 @@ ACCESS_LINE = (r'^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:
 ACCESS_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
+# Field separator for the one-pass extraction; a matched line's fields are
+# joined with it.  Lines holding it are rejected before extraction.
+FIELD_SEP = "\u0001"
+
+
 def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fully matching line: ip, date (UTC), method (case kept),
-    url (request target), statusCode and browser (last quoted field)."""
+    url (request target), statusCode and browser (last quoted field).
+
+    The pattern runs twice per line (match test, then one replacement that
+    emits every field joined by a separator), not once per field."""
     line = F.col("line")
+    matched = lines.where(line.rlike(ACCESS_LINE) & ~line.contains(FIELD_SEP))
+    joined = F.regexp_replace(line, ACCESS_LINE, FIELD_SEP.join(f"${i}" for i in range(1, 10)))
+    parts = matched.select(*keep, F.split(joined, FIELD_SEP).alias("_f"))
 
-    def group(i: int):
-        return F.regexp_extract(line, ACCESS_LINE, i)
+    def field(i: int):
+        return F.col("_f")[i - 1]
 
-    matched = lines.where(line.rlike(ACCESS_LINE))
-    parsed = matched.select(
+    parsed = parts.select(
         *keep,
-        group(1).alias("ip"),
-        F.try_to_timestamp(group(2), F.lit(ACCESS_TIME)).alias("date"),
-        group(3).alias("method"),
-        group(4).alias("url"),
-        group(6).try_cast("int").alias("statusCode"),
-        group(9).alias("browser"))
+        field(1).alias("ip"),
+        F.try_to_timestamp(field(2), F.lit(ACCESS_TIME)).alias("date"),
+        field(3).alias("method"),
+        field(4).alias("url"),
+        field(6).try_cast("int").alias("statusCode"),
+        field(9).alias("browser"))
     return parsed.where(F.col("date").isNotNull() & F.col("statusCode").isNotNull())
 
 

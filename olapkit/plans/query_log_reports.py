@@ -19,7 +19,7 @@ from olapkit.functions.collections import map_value
 from olapkit.functions.formatting import readable_quantity, readable_size
 from olapkit.functions.text import collapse_whitespace
 from olapkit.functions.time import time_bucket
-from olapkit.operators.aggregates import exact_quantiles, sparkbar
+from olapkit.operators.aggregates import exact_quantiles, sparkbars
 from olapkit.plans.common import (END_TYPES, as_utc, day, events, read_log, ts)
 from olapkit.plans.sqltext import (AS_OF, event_once, profile_event, readable_quantity_sql,
                                    readable_size_sql)
@@ -168,14 +168,16 @@ def report_latency_trend(query_log: DataFrame, as_of: datetime | None = None,
     totals = level1.groupBy("normalized_query_hash").agg(F.sum("c").alias("cnt"))
     medians = exact_quantiles(level1, ["normalized_query_hash"], "q", [0.5],
                               names=["median_q"])
-    bar_q = sparkbar(level1, ["normalized_query_hash"], "b", "q", bar_width, "bar_q")
-    bar_c = sparkbar(level1, ["normalized_query_hash"], "b", "c", bar_width, "bar_c")
-    sample = bucketed.groupBy("normalized_query_hash").agg(F.min("query").alias("_q"))
     top = (totals.join(medians, "normalized_query_hash")
            .where(F.col("median_q") > min_median_ms)
            .orderBy(F.desc("cnt"), F.asc("normalized_query_hash")).limit(k))
-    return (top.join(bar_q, "normalized_query_hash").join(bar_c, "normalized_query_hash")
-            .join(sample, "normalized_query_hash")
+    # Bars and sample texts only for the k fingerprints reported.
+    chosen = level1.join(top.select("normalized_query_hash"), "normalized_query_hash")
+    bars = sparkbars(chosen, ["normalized_query_hash"], "b", {"bar_q": "q", "bar_c": "c"},
+                     bar_width)
+    sample = (bucketed.join(top.select("normalized_query_hash"), "normalized_query_hash")
+              .groupBy("normalized_query_hash").agg(F.min("query").alias("_q")))
+    return (top.join(bars, "normalized_query_hash").join(sample, "normalized_query_hash")
             .select("normalized_query_hash", F.col("cnt").cast("bigint").alias("cnt"),
                     "median_q", "bar_q", "bar_c",
                     F.substring(collapse_whitespace("_q"), 1, 100).alias("sample_query"))
