@@ -162,14 +162,16 @@ def report_latency_trend(query_log: DataFrame, as_of: datetime | None = None,
                            & ~F.col("user").isin(list(excluded_users)))
     base = events(kept, ["normalized_query_hash", "event_time", "query_duration_ms", "query"])
     bucketed = base.withColumn("b", F.unix_seconds(time_bucket("event_time", bucket_seconds)))
-    level1 = exact_quantiles(bucketed, ["normalized_query_hash", "b"], "query_duration_ms",
-                             [0.9], method="nearest", names=["q"], count_name="c")
-    level1 = level1.withColumn("q", F.col("q").cast("double"))
-    totals = level1.groupBy("normalized_query_hash").agg(F.sum("c").alias("cnt"))
-    medians = exact_quantiles(level1, ["normalized_query_hash"], "q", [0.5],
-                              names=["median_q"])
-    top = (totals.join(medians, "normalized_query_hash")
-           .where(F.col("median_q") > min_median_ms)
+    # Per (fingerprint, bucket): the nearest-rank p90 aggregate keeps a count
+    # per distinct duration, bounded by the durations seen in one bucket.
+    level1 = bucketed.groupBy("normalized_query_hash", "b").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY query_duration_ms)")
+        .cast("double").alias("q"))
+    # Per fingerprint: at most one row per bucket of the report's window.
+    per_hash = level1.groupBy("normalized_query_hash").agg(
+        F.sum("c").alias("cnt"), F.percentile("q", 0.5).alias("median_q"))
+    top = (per_hash.where(F.col("median_q") > min_median_ms)
            .orderBy(F.desc("cnt"), F.asc("normalized_query_hash")).limit(k))
     # Bars and sample texts only for the k fingerprints reported.
     chosen = level1.join(top.select("normalized_query_hash"), "normalized_query_hash")
