@@ -38,7 +38,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], method: str = "linear",
                     names: Sequence[str] | None = None,
                     count_name: str | None = None,
-                    weight_col: str | None = None) -> DataFrame:
+                    weight_col: str | None = None, counted: bool = False) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, one output column per prob.
 
     ``method='linear'`` interpolates between the order statistics at
@@ -46,16 +46,20 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     with at least a share ``p`` of the values at or below it.  NULL values
     are ignored; groups with only NULLs are absent.  ``count_name`` adds the
     number of non-NULL values per group.  With ``weight_col`` each input row
-    stands for that many values (rows already counted per value).
+    stands for that many values; with ``counted`` the rows are already one
+    per (group, value) and are not aggregated again.
     """
     if method not in ("linear", "nearest"):
         raise ValueError("method is 'linear' or 'nearest'")
     names = list(names) if names else [_prob_name(p) for p in probs]
     g = list(group_cols)
     v = F.col(value_col)
-    weight = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
-    counts = (df.where(v.isNotNull())
-              .groupBy(*g, value_col).agg(weight.alias("_cnt")))
+    if counted and weight_col:
+        counts = df.where(v.isNotNull()).select(*g, value_col, F.col(weight_col).alias("_cnt"))
+    else:
+        weight = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
+        counts = (df.where(v.isNotNull())
+                  .groupBy(*g, value_col).agg(weight.alias("_cnt")))
     ordered = Window.partitionBy(*g).orderBy(value_col) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*g)

@@ -82,37 +82,37 @@ def report_hourly_load(query_log: DataFrame, as_of: datetime | None = None,
                               F.date_trunc("hour", "event_time").alias("ts"),
                               *[c.alias(n) for n, c in measures.items()]),
                   ["ts", "normalized_query_hash", *measures])
-    # Exact percentiles from value counts: count (hour, measure, value) once,
-    # then fold the hourly counts into the totals level, so the raw rows are
-    # read once and the totals row costs only the distinct values.
+    # Every figure comes from one table of (hour, measure, value, count)
+    # rows, the fingerprint being one more measure: counts, distinct
+    # fingerprints, extremes and exact percentiles.  The totals level folds
+    # the hourly counts, so raw rows are read once and the totals row costs
+    # only the distinct values.
+    counted_cols = {"hash": F.col("normalized_query_hash"), **{n: F.col(n) for n in measures}}
     stacked = base.select(
-        "ts", F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).alias("v"))
-                                  for n in measures])).alias("m")).select("ts", "m.*")
+        "ts", F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), c.cast("bigint").alias("v"))
+                                  for n, c in counted_cols.items()])).alias("m")).select("ts", "m.*")
     hourly_counts = stacked.groupBy("ts", "measure", "v").agg(F.count(F.lit(1)).alias("w"))
     counts = (hourly_counts.select("ts", F.lit(False).alias("is_total"), "measure", "v", "w")
               .unionByName(hourly_counts.groupBy("measure", "v").agg(F.sum("w").alias("w"))
                            .select(F.lit(None).cast("timestamp").alias("ts"),
                                    F.lit(True).alias("is_total"), "measure", "v", "w")))
-    q = exact_quantiles(counts, ["ts", "is_total", "measure"], "v", [0.5, 0.9],
-                        names=["p50", "p90"], weight_col="w")
-    wide = q.groupBy("ts", "is_total").agg(
-        *[F.max(F.when(F.col("measure") == n, F.col(p))).alias(f"{n}_{p}")
-          for n in measures for p in ("p50", "p90")])
-    hourly = base.groupBy("ts").agg(
-        F.count_distinct("normalized_query_hash").alias("unique_query"),
-        F.count(F.lit(1)).alias("query_count"),
-        *[F.min(n).alias(f"{n}_min") for n in measures],
-        *[F.max(n).alias(f"{n}_max") for n in measures])
-    overall = (base.agg(F.count_distinct("normalized_query_hash").alias("unique_query"),
-                        F.count(F.lit(1)).alias("query_count"),
-                        *[F.min(n).alias(f"{n}_min") for n in measures],
-                        *[F.max(n).alias(f"{n}_max") for n in measures])
-               .where(F.col("query_count") > 0))
-    plain = (hourly.withColumn("is_total", F.lit(False))
-             .unionByName(overall.withColumn("ts", F.lit(None).cast("timestamp"))
-                          .withColumn("is_total", F.lit(True))))
-    joined = plain.join(wide, (plain.ts.eqNullSafe(wide.ts))
-                        & (plain.is_total == wide.is_total)).drop(wide.ts).drop(wide.is_total)
+    keys = ["ts", "is_total", "measure"]
+    q = exact_quantiles(counts, keys, "v", [0.5, 0.9], names=["p50", "p90"],
+                        weight_col="w", counted=True)
+    stats = counts.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
+                                      F.sum("w").alias("n"), F.count(F.lit(1)).alias("distinct"))
+    q = q.select(*[F.col(k).alias(f"_{k}") for k in keys], "p50", "p90")
+    per_measure = (stats.join(q, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+                   .select(*keys, "lo", "hi", "n", "distinct", "p50", "p90"))
+
+    def pick(measure: str, col: str) -> F.Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(col)))
+
+    joined = per_measure.groupBy("ts", "is_total").agg(
+        pick("hash", "distinct").alias("unique_query"), pick("hash", "n").alias("query_count"),
+        *[pick(n, "lo").alias(f"{n}_min") for n in measures],
+        *[pick(n, "hi").alias(f"{n}_max") for n in measures],
+        *[pick(n, p).alias(f"{n}_{p}") for n in measures for p in ("p50", "p90")])
 
     def whole(c):
         return F.bround(F.col(c), 0).cast("bigint")
