@@ -925,3 +925,31 @@ SELECT {_HOUR} AS hour, COUNT(*) AS queries, COUNT(*) FILTER (WHERE exception <>
          AS avg_rows_per_insert
 FROM k GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Exact latency percentiles per statement kind and day
+
+
+def kind_latency_percentiles(query_log: DataFrame) -> DataFrame:
+    """Per statement kind and day: finished runs and exact p50, p90 and p99
+    duration (linear interpolation), from value counts so that a kind
+    holding most of the log is spread over many tasks."""
+    base = events(query_log.where(F.col("type") == "QueryFinish"),
+                  ["query_kind", "event_date", "query_duration_ms"])
+    return exact_quantiles(base.withColumnRenamed("event_date", "day"), ["query_kind", "day"],
+                           "query_duration_ms", [0.5, 0.9, 0.99], names=["p50", "p90", "p99"],
+                           count_name="runs").select("query_kind", "day", "runs", "p50", "p90",
+                                                     "p99")
+
+
+def run_kind_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kind_latency_percentiles(read_log(spark, data_dir))
+
+
+KIND_LATENCY_PERCENTILES_SQL = f"""
+SELECT query_kind, event_date AS day, COUNT(*) AS runs,
+       quantile_cont(query_duration_ms, 0.5) AS p50, quantile_cont(query_duration_ms, 0.9) AS p90,
+       quantile_cont(query_duration_ms, 0.99) AS p99
+FROM {event_once("type = 'QueryFinish'")} GROUP BY ALL
+"""

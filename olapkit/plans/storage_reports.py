@@ -502,3 +502,41 @@ LEFT JOIN ins i ON i.host = l.host AND i.database = l.database AND i."table" = l
                AND i.name = l.name
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Daily growth and merge activity per table
+
+
+def table_growth_by_day(part_log: DataFrame) -> DataFrame:
+    """Per table and UTC day: parts inserted, rows and bytes they wrote,
+    failed inserts, merges and removed parts.  Exact repeat rows count once."""
+    ev = part_log.distinct()
+    ok_insert = (F.col("event_type") == "NewPart") & (F.col("error") == 0)
+    return (ev.groupBy("database", "table", F.to_date("event_time").alias("day"))
+            .agg(F.count_if(ok_insert).alias("new_parts"),
+                 F.coalesce(F.sum(F.when(ok_insert, F.col("rows"))), F.lit(0)).alias("rows_written"),
+                 F.coalesce(F.sum(F.when(ok_insert, F.col("size_in_bytes"))), F.lit(0))
+                 .alias("bytes_written"),
+                 F.count_if((F.col("event_type") == "NewPart") & (F.col("error") != 0))
+                 .alias("failed_inserts"),
+                 F.count_if(F.col("event_type") == "MergeParts").alias("merges"),
+                 F.count_if(F.col("event_type") == "RemovePart").alias("removed_parts")))
+
+
+def run_table_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_growth_by_day(read_log(spark, data_dir, "part_log"))
+
+
+TABLE_GROWTH_BY_DAY_SQL = """
+SELECT database, "table", CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+       COUNT(*) FILTER (WHERE event_type = 'NewPart' AND error = 0) AS new_parts,
+       CAST(COALESCE(SUM(rows) FILTER (WHERE event_type = 'NewPart' AND error = 0), 0) AS BIGINT)
+         AS rows_written,
+       CAST(COALESCE(SUM(size_in_bytes) FILTER (WHERE event_type = 'NewPart' AND error = 0), 0)
+         AS BIGINT) AS bytes_written,
+       COUNT(*) FILTER (WHERE event_type = 'NewPart' AND error <> 0) AS failed_inserts,
+       COUNT(*) FILTER (WHERE event_type = 'MergeParts') AS merges,
+       COUNT(*) FILTER (WHERE event_type = 'RemovePart') AS removed_parts
+FROM (SELECT DISTINCT * FROM part_log) GROUP BY ALL
+"""
