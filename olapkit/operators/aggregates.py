@@ -157,3 +157,34 @@ def with_total_level(df: DataFrame, key_cols: Sequence[str],
     for k in key_cols:
         out = out.withColumn(k, F.when(~F.col(flag), F.col(k)))
     return out
+
+
+def top_k_distinct(df: DataFrame, key_cols: Sequence[str], order: Sequence, k: int,
+                   max_rows: int = 1_000_000) -> DataFrame:
+    """The first ``k`` rows in ``order`` counting rows equal in ``key_cols``
+    once, for tables whose rows equal in the key are exact copies.
+
+    Copies sort next to each other, so the first ``k`` distinct keys are
+    among the first ``n`` rows as soon as those hold ``k`` distinct keys.
+    Each round takes the first ``n`` rows with a per-partition heap (no full
+    shuffle) and doubles ``n`` until enough keys are found or the table is
+    exhausted.  Only ``n`` rows reach the driver; ``max_rows`` bounds ``n``,
+    beyond which the full de-duplicating sort is used instead.
+    """
+    spark = df.sparkSession
+    keys = list(key_cols)
+    n = max(2 * k, 16)
+    while n <= max_rows:
+        head = df.orderBy(*order).limit(n).collect()
+        seen, picked = set(), []
+        for row in head:
+            key = tuple(row[c] for c in keys)
+            if key not in seen:
+                seen.add(key)
+                picked.append(row)
+            if len(picked) == k:
+                break
+        if len(picked) == k or len(head) < n:
+            return spark.createDataFrame(picked, df.schema)
+        n *= 2
+    return df.dropDuplicates(keys).orderBy(*order).limit(k)

@@ -19,8 +19,8 @@ from olapkit.functions.collections import map_value
 from olapkit.functions.formatting import readable_quantity, readable_size
 from olapkit.functions.text import collapse_whitespace
 from olapkit.functions.time import time_bucket
-from olapkit.operators.aggregates import exact_quantiles, sparkbars
-from olapkit.plans.common import (END_TYPES, as_utc, day, events, read_log, ts)
+from olapkit.operators.aggregates import exact_quantiles, sparkbars, top_k_distinct
+from olapkit.plans.common import (END_TYPES, EVENT_KEY, as_utc, day, events, read_log, ts)
 from olapkit.plans.sqltext import (AS_OF, event_once, profile_event, readable_quantity_sql,
                                    readable_size_sql)
 
@@ -244,15 +244,16 @@ def run_report_memory_by_fingerprint(spark: SparkSession, data_dir: str) -> Data
 
 def report_top_resource_queries(query_log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` log rows with the most memory (ties by query_id, type), with
-    user and system CPU time and the fingerprint."""
-    base = events(query_log.select(
+    user and system CPU time and the fingerprint.  Copies of an event count
+    once; the top rows are found without shuffling the whole log."""
+    rows = query_log.select(
         "query_id", "type", "event_time", "initial_query_id", "memory_usage",
         map_value("ProfileEvents", USER_TIME).alias("user_cpu"),
         map_value("ProfileEvents", SYSTEM_TIME).alias("system_cpu"),
-        "normalized_query_hash"),
-        ["event_time", "initial_query_id", "memory_usage", "user_cpu", "system_cpu",
-         "normalized_query_hash"])
-    return (base.orderBy(F.desc("memory_usage"), "query_id", "type").limit(k)
+        "normalized_query_hash")
+    top = top_k_distinct(rows, EVENT_KEY,
+                         [F.col("memory_usage").desc_nulls_last(), "query_id", "type"], k)
+    return (top.orderBy(F.col("memory_usage").desc_nulls_last(), "query_id", "type")
             .select("query_id", "type", "event_time", "initial_query_id", "memory_usage",
                     readable_size("memory_usage").alias("memory"),
                     "user_cpu", "system_cpu", "normalized_query_hash"))
@@ -267,8 +268,11 @@ def run_report_top_resource_queries(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _latest(df: DataFrame, k: int) -> DataFrame:
-    return df.orderBy(F.col("initial_query_start_time").desc_nulls_last(),
-                      F.asc("query_id")).limit(k)
+    """The ``k`` latest events by initial start time (copies once, ties by
+    query_id), found without shuffling every kept row."""
+    order = [F.col("initial_query_start_time").desc_nulls_last(), F.asc("query_id"),
+             F.asc("type")]
+    return top_k_distinct(df, EVENT_KEY, order, k).orderBy(*order)
 
 
 def report_recent_scans(query_log: DataFrame,
@@ -282,13 +286,11 @@ def report_recent_scans(query_log: DataFrame,
                            & (F.col("query_kind") == "Select")
                            & F.coalesce(F.array_contains(wanted, F.col("tables")),
                                         F.lit(False)))
-    base = events(kept.select(
+    base = kept.select(
         "query_id", "type", "query", "tables", "initial_query_start_time",
         "query_duration_ms",
         map_value("ProfileEvents", SELECTED_MARKS).alias("selected_marks"),
-        map_value("ProfileEvents", SELECTED_ROWS).alias("_rows")),
-        ["query", "tables", "initial_query_start_time", "query_duration_ms",
-         "selected_marks", "_rows"])
+        map_value("ProfileEvents", SELECTED_ROWS).alias("_rows"))
     return (_latest(base, k)
             .select("query_id", "query", F.try_element_at("tables", F.lit(1)).alias("table_name"),
                     "selected_marks", readable_quantity("_rows").alias("selected_rows"),
@@ -307,8 +309,8 @@ def report_recent_memory(query_log: DataFrame, tables: Sequence[str] = ("web.pag
     kept = query_log.where((F.col("type") == "QueryFinish")
                            & F.coalesce(F.arrays_overlap(F.col("tables"), wanted),
                                         F.lit(False)))
-    base = events(kept, ["query", "initial_query_start_time", "query_duration_ms",
-                         "memory_usage"])
+    base = kept.select("query_id", "type", "query", "initial_query_start_time",
+                       "query_duration_ms", "memory_usage")
     return (_latest(base, k)
             .select("query_id", "query", _ms_text("query_duration_ms").alias("query_duration"),
                     readable_size("memory_usage").alias("memory_usage")))

@@ -211,3 +211,15 @@ def test_refreshing_dictionary_reloads_when_stale(spark):
     assert d.get() is first and d.loads == 1
     d._loaded_at -= 11
     assert d.get().first()["k"] == 2 and d.loads == 2
+
+
+def test_top_k_distinct_with_many_copies_at_the_top(spark):
+    from olapkit.operators.aggregates import top_k_distinct
+    rows = [("a", "x", 100)] * 50 + [("b", "x", 90)] * 40 + [("c", "x", 80), ("d", "x", 80),
+                                                             ("e", "x", 10), ("f", "x", None)]
+    df = spark.createDataFrame(rows, "query_id string, type string, memory bigint").repartition(3)
+    order = [F.col("memory").desc_nulls_last(), "query_id", "type"]
+    got = [r["query_id"] for r in top_k_distinct(df, ["query_id", "type"], order, 4).collect()]
+    assert got == ["a", "b", "c", "d"]
+    everything = top_k_distinct(df, ["query_id", "type"], order, 10).collect()
+    assert [r["query_id"] for r in everything] == ["a", "b", "c", "d", "e", "f"]
