@@ -30,7 +30,9 @@ class CdcMirror:
         self.delete_ops = tuple(delete_ops)
         self.columns = columns
         pos_field = next(f for f in change_schema.fields if f.name == position)
-        self.seen = SeenKeys(f"{self.root}/_seen", [position], StructType([pos_field]))
+        # Log positions grow with time, so a batch touches few position blocks.
+        self.seen = SeenKeys(f"{self.root}/_seen", [position], StructType([pos_field]),
+                             locality=lambda: F.floor(F.col(position) / F.lit(1 << 20)))
         self.seen.prepare(spark)
         ensure_folder(spark, self.changes_path,
                       StructType(list(change_schema.fields) + [StructField("batch_id", LONG)]))

@@ -30,30 +30,40 @@ from olapkit.storage import committed_before, ensure_folder, write_batch
 
 @dataclass
 class SeenKeys:
-    """Index of row keys stored by earlier batches, bucketed by a key hash so
-    that a batch reads only the buckets it touches (dynamic partition
-    pruning on the bucket column)."""
+    """Index of row keys stored by earlier batches.
+
+    The index is partitioned by ``locality``, a column that copies of a row
+    share and that new batches cover only a few values of (the event date
+    of a log row, the block of a log position).  A batch reads only the
+    index partitions of the values it holds, so checking a batch costs what
+    the batch touches, not the whole history.  Without ``locality`` a hash
+    bucket of the key is used.
+    """
 
     path: str
     keys: Sequence[str]
     key_schema: StructType
+    locality: Callable[[], F.Column] | None = None
     buckets: int = 64
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        if self.locality is not None:
+            return self.locality().cast("long")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("long")
+
+    def _schema(self) -> StructType:
+        return StructType(list(self.key_schema.fields)
+                          + [StructField("bucket", LONG), StructField("batch_id", LONG)])
 
     def prepare(self, spark: SparkSession) -> None:
-        schema = StructType(list(self.key_schema.fields)
-                            + [StructField("bucket", LONG), StructField("batch_id", LONG)])
-        ensure_folder(spark, self.path, schema)
+        ensure_folder(spark, self.path, self._schema())
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = batch.dropDuplicates(list(self.keys)).withColumn(
-            "_bucket", self._bucket().cast("long"))
-        schema = StructType(list(self.key_schema.fields)
-                            + [StructField("bucket", LONG), StructField("batch_id", LONG)])
-        seen = (batch.sparkSession.read.schema(schema).parquet(self.path)
-                .where(committed_before(batch_id))
+        rows = batch.dropDuplicates(list(self.keys)).withColumn("_bucket", self._bucket())
+        # The partition values of this batch: few, so they prune the index.
+        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        seen = (batch.sparkSession.read.schema(self._schema()).parquet(self.path)
+                .where(committed_before(batch_id) & F.col("bucket").isin(touched))
                 .select(*self.keys, F.col("bucket").alias("_bucket")))
         return rows.join(seen, list(self.keys) + ["_bucket"], "left_anti")
 

@@ -120,11 +120,20 @@ DEAD_LETTER_STORED = _schema(("value", STRING), ("batch_id", LONG))
 
 
 def new_messages(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """The batch's messages not stored by an earlier batch, one per key."""
+    """The batch's messages not stored by an earlier batch, one per key.
+    Only the index blocks of the batch's own offsets are read."""
     msgs = (batch.dropDuplicates(MESSAGE_KEY)
             .withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK).cast("long")))
-    seen = (batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path)
-            .where(committed_before(batch_id)))
+    # (topic, partition, block) triples of this batch: few per partition.
+    touched = msgs.select("topic", "partition", "block").distinct().collect()
+    spark = batch.sparkSession
+    if not touched:
+        return msgs
+    wanted = spark.createDataFrame(touched, "topic string, partition int, block long")
+    seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+            .where(committed_before(batch_id)
+                   & F.col("block").isin(sorted({r["block"] for r in touched})))
+            .join(F.broadcast(wanted), ["topic", "partition", "block"]))
     return msgs.join(seen.select(*MESSAGE_KEY, "block"), MESSAGE_KEY + ["block"], "left_anti")
 
 
