@@ -16,6 +16,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from olapkit.session import ensure_checkpoint_dir
+
 
 def walk_to_root(edges: DataFrame, node: str, parent: str,
                  scope: Sequence[str] = (), checkpoint: bool = True) -> DataFrame:
@@ -29,6 +31,8 @@ def walk_to_root(edges: DataFrame, node: str, parent: str,
     ``scope..., node, root, depth``.
     """
     k = list(scope)
+    if checkpoint:
+        ensure_checkpoint_dir(edges.sparkSession)
     n = edges.count()
     max_rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
     state = edges.select(

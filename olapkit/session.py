@@ -61,3 +61,14 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a stored table: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared folder named by
+    the session (the context may not have picked the setting up yet)."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_dir(spark)}/olapkit/checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    return path
