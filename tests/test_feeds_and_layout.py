@@ -262,3 +262,51 @@ def test_ttl_tiers_backup_and_inventory(spark, sf0001):
     kept = {r[0]: r[1] for r in table.read().groupBy("event_date").count().collect()}
     assert kept == {d: n for d, n in counts.items() if d + dt.timedelta(days=30) > dt.date(2026, 11, 5)}
     assert result["dropped"]
+
+
+def test_sorted_copy_follows_appends(spark, sf0001):
+    log = query_log(spark, sf0001)
+    first, later = log.where(F.col("event_date") < F.lit(dt.date(2026, 10, 8))), \
+        log.where(F.col("event_date") >= F.lit(dt.date(2026, 10, 8)))
+    job = layout.SortedCopy(spark, fresh("copy"), schemas.QUERY_LOG, ["user", "event_time"])
+    job.backfill(first)
+    job.append(later)
+    expected = {r[0]: r[1] for r in log.groupBy("user").count().collect()}
+    assert {r[0]: r[1] for r in job.read_copy().groupBy("user").count().collect()} == expected
+    assert job.base.read(schemas.QUERY_LOG).count() == log.count()
+    user = sorted(expected)[0]
+    assert job.for_user(user).count() == expected[user]
+
+
+def test_compaction_reduces_files_and_keeps_latest(spark, sf0001):
+    from olapkit.plans.stories import compact_story_table, latest_story_versions
+    from olapkit.storage import VersionedTable
+    items = spark.read.schema(schemas.STORY_ITEMS).parquet(os.path.join(sf0001, "story_items.parquet"))
+    table = VersionedTable(spark, fresh("compact"))
+    gen = table.new_generation()
+    items.drop("source_file").repartition(40).write.parquet(gen)
+    table.switch_to(gen)
+    before = len({r[0] for r in table.read(schemas.STORY_ITEM_COLUMNS)
+                  .select(F.input_file_name()).collect()})
+    out = compact_story_table(spark, table.root)
+    after = len({r[0] for r in table.read(schemas.STORY_ITEM_COLUMNS)
+                 .select(F.input_file_name()).collect()})
+    assert after < before
+    expected = latest_story_versions(items).select(*out.columns)
+    assert sorted(out.collect()) == sorted(expected.collect())
+
+
+def test_file_mirror_takes_each_file_once(spark, sf0001):
+    from olapkit.plans.stories import mirror_story_files
+    items = spark.read.schema(schemas.STORY_ITEMS).parquet(os.path.join(sf0001, "story_items.parquet"))
+    landing, root = fresh("landing"), fresh("mirror")
+    names = sorted(r[0] for r in items.select("source_file").distinct().collect())
+    half = names[: len(names) // 2]
+    items.where(F.col("source_file").isin(half)).repartition("source_file") \
+        .write.partitionBy("source_file").parquet(f"{landing}/a")
+    first = mirror_story_files(spark, landing, root).count()
+    items.where(~F.col("source_file").isin(half)).repartition("source_file") \
+        .write.partitionBy("source_file").parquet(f"{landing}/b")
+    out = mirror_story_files(spark, landing, root)
+    assert first < out.count() == items.count()
+    assert sorted(out.collect()) == sorted(items.drop("source_file").collect())
