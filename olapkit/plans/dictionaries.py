@@ -5,7 +5,6 @@ reloads itself when stale."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from olapkit.operators.lookup import (RefreshingDictionary, build_dictionary, dict_get,
                                       dict_join)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from olapkit.functions.text import normalize_query_text
-from olapkit.plans.common import END_TYPES, events, read_log, ts
+from olapkit.plans.common import END_TYPES, events, read_log
 
 TRAIN_END = datetime(2026, 10, 12, tzinfo=timezone.utc)
 

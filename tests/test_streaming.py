@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 from olapkit.plans import streams
 from olapkit.plans.sensors import good_readings
 from olapkit.sources import schemas
-from olapkit.streaming.cdc import CdcMirror
-from olapkit.streaming.rollups import Level, RollupCascade
 from olapkit.streaming.topics import SensorIngest, TopicRouter, topic_file_stream
 from olapkit.operators.merge import cdc_apply
-from olapkit.sources.schemas import DATE, LONG, STRING, INT, _schema
 
 
 def fresh(prefix: str) -> str:
