@@ -104,7 +104,7 @@ VIEWS = [("a.example", dt.datetime(2019, 1, 1, 10, tzinfo=UTC), 1),
 
 def test_view_cascade_golden_and_batch_split(spark):
     folder = fresh("views-in")
-    for i, row in enumerate(VIEWS):
+    for row in VIEWS:
         spark.createDataFrame([row], schemas.HOURLY_VIEWS).write.mode("append").parquet(folder)
     cascade = streams.views_cascade(spark, fresh("views"))
     src = (spark.readStream.schema(schemas.HOURLY_VIEWS).option("maxFilesPerTrigger", 2)
@@ -117,11 +117,17 @@ def test_view_cascade_golden_and_batch_split(spark):
                        ("a.example", dt.date(2019, 1, 1), 1),
                        ("a.example", dt.date(2019, 2, 1), 8),
                        ("a.example", dt.date(2020, 1, 1), 6)]
-    # Re-running a batch replaces its partials instead of adding them again.
-    batch = spark.createDataFrame(VIEWS[:2], schemas.HOURLY_VIEWS)
-    cascade.apply_batch(batch, 0)
-    cascade.apply_batch(batch, 0)
-    assert sorted(tuple(r) for r in cascade.read("yearly").collect()) != []
+
+
+def test_rerunning_a_batch_replaces_its_partials(spark):
+    cascade = streams.views_cascade(spark, fresh("views-rerun"))
+    first = spark.createDataFrame(VIEWS[:3], schemas.HOURLY_VIEWS)
+    second = spark.createDataFrame(VIEWS[3:], schemas.HOURLY_VIEWS)
+    cascade.apply_batch(first, 0)
+    cascade.apply_batch(second, 1)
+    cascade.apply_batch(second, 1)
+    assert sorted(tuple(r) for r in cascade.read("yearly").collect()) == [
+        ("A.example ", 2020, 6), ("a.example", 2019, 9), ("a.example", 2020, 6)]
 
 
 def test_query_log_counters_count_copies_once_across_batches(spark, sf0001):
