@@ -14,23 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from olapkit.functions.logs import ACCESS_LINE, ACCESS_TIME, FIELD_SEP
 from olapkit.session import new_job_dir, use_utc
 from olapkit.sources import schemas
 from olapkit.sources.tables import read_table
 from olapkit.streaming.file_queue import OrderedFileQueue, file_ingest_report
 
-# The combined log format, one capture group per field used.
-ACCESS_LINE = (r'^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} '
-               r'[+-][0-9]{4})\] "([^ "]+) ([^ ]+) ([^ "]+)" ([0-9]+) ([^ ]+) '
-               r'"((?:[^"\\]++|\\.)*+)" "((?:[^"\\]++|\\.)*+)"$')
-ACCESS_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
-
-
-# Field separator for the one-pass extraction; a matched line's fields are
-# joined with it.  Lines holding it are rejected before extraction.
-FIELD_SEP = "\u0001"
-
-
 def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fully matching line: ip, date (UTC), method (case kept),
     url (request target), statusCode and browser (last quoted field).

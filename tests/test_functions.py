@@ -102,3 +102,24 @@ def test_parse_datetime_best_effort(spark):
 def test_parse_map_text_unescapes(spark):
     got = one_col(spark, ["{'a':'1','b':'it\\'s'}", "{}", "nonsense"], "string", parse_map_text)
     assert got == [{"a": "1", "b": "it's"}, {}, None]
+
+
+def test_sql_functions_agree_with_columns(spark):
+    from olapkit.functions.sql import register_sql_functions
+    register_sql_functions(spark)
+    sizes = [None, 0.0, 512.0, 1536.0, 2739.2, 2728.96, 1048576 * 5 + 1.0, 1024.0 ** 4 * 3]
+    df = spark.createDataFrame([(v,) for v in sizes], "v double")
+    df.createOrReplaceTempView("sizes")
+    via_sql = [r[0] for r in spark.sql("SELECT readable_size(v) FROM sizes").collect()]
+    via_col = [r[0] for r in df.select(readable_size("v")).collect()]
+    assert via_sql == via_col
+    q = [r[0] for r in spark.sql("SELECT readable_quantity(v) FROM sizes").collect()]
+    assert q == [r[0] for r in df.select(readable_quantity("v")).collect()]
+    got = spark.sql(
+        "SELECT has_token('x (MEMORY_LIMIT)', 'MEMORY'), has_token('MEMORYLESS', 'MEMORY'), "
+        "normalized_query('SELECT  1 FROM t WHERE a IN (1, 2) AND b = ''x'''), "
+        "parse_log_line('192.0.2.1 - - [30/May/2024:21:30:00 +0000] \"GET /docs HTTP/1.1\" "
+        "200 512 \"-\" \"ExampleBrowser/1.0\"'), parse_log_line('junk')").first()
+    assert tuple(got) == (True, False, "SELECT ? FROM t WHERE a IN (?..) AND b = ?",
+                          ["192.0.2.1", "30/May/2024:21:30:00 +0000", "GET", "/docs", "HTTP/1.1",
+                           "200", "512", "-", "ExampleBrowser/1.0"], None)
