@@ -955,3 +955,17 @@ SELECT query_kind, event_date AS day, COUNT(*) AS runs,
        quantile_cont(query_duration_ms, 0.99) AS p99
 FROM {event_once("type = 'QueryFinish'")} GROUP BY ALL
 """
+
+# The same normalization in RE2 syntax, which has no look-behind: the
+# character before a number is captured and written back.
+_SQL_LITERAL_RE2 = "'(?:[^'\\\\]|\\\\.|'')*'"
+_SQL_NUMBER_RE2 = "(^|[^A-Za-z0-9_])[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_SQL_LIST_RE2 = "\\(\\s*\\?(?:\\s*,\\s*\\?)*\\s*\\)"
+
+QUERY_FINGERPRINT_SQL = f"""
+SELECT trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(query,
+         '{_SQL_LITERAL_RE2.replace("'", "''")}', '?', 'g'), '{_SQL_NUMBER_RE2}', '\\1?', 'g'),
+         '{_SQL_LIST_RE2}', '(?..)', 'g'), '\\s+', ' ', 'g')) AS normalized_query,
+       COUNT(*) AS queries, COUNT(DISTINCT normalized_query_hash) AS stored_fingerprints
+FROM {event_once()} GROUP BY 1
+"""

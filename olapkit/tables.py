@@ -155,7 +155,7 @@ def create_table(spark: SparkSession, database: str, spec: TableSpec, root: str,
         raise ValueError("mode is 'if_not_exists' or 'or_replace'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     full = f"`{database}`.`{spec.name}`"
-    exists = spark.catalog.tableExists(spec.name, database)
+    exists = spark.catalog.tableExists(f"{database}.{spec.name}")
     if exists and mode == "if_not_exists":
         spark.catalog.refreshTable(full)
         return spark.table(full)
