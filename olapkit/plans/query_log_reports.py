@@ -969,3 +969,40 @@ SELECT trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(query,
        COUNT(*) AS queries, COUNT(DISTINCT normalized_query_hash) AS stored_fingerprints
 FROM {event_once()} GROUP BY 1
 """
+
+_BAR_GLYPHS_SQL = "'▁▂▃▄▅▆▇█'"
+
+
+def _bar_sql(value: str) -> str:
+    """A 100-slot text bar of ``value`` over bucket start ``b`` per fingerprint."""
+    return f"""(SELECT h, array_to_string(list_transform(range(100), lambda i: coalesce(
+        (list_filter(glyphs, lambda g: g.slot = i))[1].glyph, ' ')), '') AS bar
+   FROM (SELECT h, list(struct_pack(slot := slot, glyph := glyph)) AS glyphs
+         FROM (SELECT h, slot, CASE WHEN height > 0 AND top > 0 THEN substr({_BAR_GLYPHS_SQL},
+                 CAST(least(greatest(ceil(8 * height / top), 1), 8) AS INTEGER), 1) END AS glyph
+               FROM (SELECT h, slot, height, MAX(height) OVER (PARTITION BY h) AS top
+                     FROM (SELECT l.h, (l.b - m.lo) * 100 // (m.hi - m.lo + 1) AS slot,
+                                  AVG({value}) AS height
+                           FROM level1 l JOIN bounds m USING (h) GROUP BY ALL)))
+         WHERE glyph IS NOT NULL GROUP BY h))"""
+
+
+LATENCY_TREND_SQL = f"""
+WITH e AS {event_once("event_date >= DATE '2026-10-13' AND " + '"user"' +
+                      " NOT IN ('monitoring-internal', 'operator-internal')")},
+level1 AS (SELECT normalized_query_hash AS h,
+                  CAST(floor(epoch(event_time) / 600) * 600 AS BIGINT) AS b, COUNT(*) AS c,
+                  CAST(list_sort(list(query_duration_ms))[CAST(greatest(ceil(0.9 * COUNT(*)), 1)
+                       AS BIGINT)] AS DOUBLE) AS q
+           FROM e GROUP BY ALL),
+bounds AS (SELECT h, MIN(b) AS lo, MAX(b) AS hi FROM level1 GROUP BY h),
+top AS (SELECT h, SUM(c) AS cnt, quantile_cont(q, 0.5) AS median_q FROM level1 GROUP BY h
+        HAVING quantile_cont(q, 0.5) > 5 ORDER BY cnt DESC, h LIMIT 100),
+bq AS {_bar_sql("q")},
+bc AS {_bar_sql("c")},
+sample AS (SELECT normalized_query_hash AS h, MIN(query) AS q FROM e GROUP BY 1)
+SELECT top.h AS normalized_query_hash, CAST(cnt AS BIGINT) AS cnt, median_q,
+       coalesce(bq.bar, repeat(' ', 100)) AS bar_q, coalesce(bc.bar, repeat(' ', 100)) AS bar_c,
+       substr(regexp_replace(sample.q, '\\s+', ' ', 'g'), 1, 100) AS sample_query
+FROM top LEFT JOIN bq USING (h) LEFT JOIN bc USING (h) JOIN sample USING (h)
+"""
