@@ -38,12 +38,14 @@ def dict_join(probe: DataFrame, dictionary: DataFrame, probe_key: str, dict_key:
 def dict_get(probe: DataFrame, dictionary: DataFrame, probe_key: str, dict_key: str,
              defaults: dict[str, object]) -> DataFrame:
     """Looks up attributes for every probe row; a missing or NULL key gives
-    the declared default.  The probe's row count is unchanged."""
+    the declared default.  Dictionary attributes are not nullable: a NULL
+    source value was loaded as the default too.  The probe's row count is
+    unchanged."""
     d = dictionary.select(F.col(dict_key).alias("_k"), *defaults.keys(),
                           F.lit(True).alias("_hit"))
     joined = probe.join(d, probe[probe_key] == d["_k"], "left")
     return joined.select(*probe.columns, *[
-        F.when(F.col("_hit"), F.col(a)).otherwise(F.lit(v)).alias(a)
+        F.coalesce(F.when(F.col("_hit"), F.col(a)), F.lit(v)).alias(a)
         for a, v in defaults.items()])
 
 

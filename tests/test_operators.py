@@ -190,13 +190,16 @@ def test_walk_to_root_matches_brute_force(spark):
 
 
 def test_dictionary_join_and_lookup_defaults(spark):
-    probe = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 10)],
+    probe = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 10), (5, 13)],
                                   "o_orderkey bigint, o_custkey bigint")
-    dictionary = spark.createDataFrame([(10, "Ann"), (12, "Bo")], "c_custkey bigint, c_name string")
+    dictionary = spark.createDataFrame([(10, "Ann"), (12, "Bo"), (13, None)],
+                                       "c_custkey bigint, c_name string")
     joined = dict_join(probe, dictionary, "o_custkey", "c_custkey")
-    assert rows(joined, "o_orderkey", "c_name") == [(1, "Ann"), (4, "Ann")]
+    assert sorted(joined.select("o_orderkey", "c_name").collect(),
+                  key=lambda r: r[0]) == [(1, "Ann"), (4, "Ann"), (5, None)]
     looked = dict_get(probe, dictionary, "o_custkey", "c_custkey", {"c_name": "qqq"})
-    assert rows(looked, "o_orderkey", "c_name") == [(1, "Ann"), (2, "qqq"), (3, "qqq"), (4, "Ann")]
+    assert rows(looked, "o_orderkey", "c_name") == [(1, "Ann"), (2, "qqq"), (3, "qqq"), (4, "Ann"),
+                                                    (5, "qqq")]
 
 
 def test_refreshing_dictionary_reloads_when_stale(spark):
