@@ -95,12 +95,13 @@ def predict_query_failure(query_log: DataFrame, train_end: datetime = TRAIN_END,
     train = examples.where(F.col("event_date") < cut)
     score = examples.where(F.col("event_date") >= cut)
     # The overall rate is one number.
-    base_rate = train.agg(((F.sum("failed") + 1) / (F.count(F.lit(1)) + 2))).first()[0]
+    base_rate = train.agg(F.avg("failed")).first()[0]
     group_rates = train.groupBy("group").agg(F.sum("failed").alias("gf"),
                                              F.count(F.lit(1)).alias("gn"))
     text_rates = train.groupBy("group", "text").agg(F.sum("failed").alias("tf"),
                                                     F.count(F.lit(1)).alias("tn"))
-    scored = (score.withColumn("base", F.lit(float(base_rate or 0.5)))
+    base_rate = 0.5 if base_rate is None else float(base_rate)
+    scored = (score.withColumn("base", F.lit(base_rate))
               .join(group_rates, "group", "left")
               .join(text_rates, ["group", "text"], "left"))
     p_group = ((F.coalesce("gf", F.lit(0)) + kind_prior * F.col("base"))
