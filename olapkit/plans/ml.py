@@ -90,7 +90,7 @@ def predict_query_failure(query_log: DataFrame, train_end: datetime = TRAIN_END,
                           text_prior: float = 100.0, kind_prior: float = 1000.0) -> DataFrame:
     """Probability of failure for each end row on or after ``train_end``,
     from rates learnt on the rows before it."""
-    examples = failure_examples(query_log).persist()
+    examples = failure_examples(query_log)
     cut = F.lit(train_end.date())
     train = examples.where(F.col("event_date") < cut)
     score = examples.where(F.col("event_date") >= cut)
