@@ -310,3 +310,25 @@ def test_file_mirror_takes_each_file_once(spark, sf0001):
     out = mirror_story_files(spark, landing, root)
     assert first < out.count() == items.count()
     assert sorted(out.collect()) == sorted(items.drop("source_file").collect())
+
+
+def test_declared_schema_scan_fails_on_mistyped_files(spark):
+    from olapkit.sources.tables import scan_table
+    path = fresh("mistyped") + "/t"
+    spark.createDataFrame([("x", "12")], "query_id string, query_duration_ms string") \
+        .write.parquet(path)
+    declared = schemas._schema(("query_id", schemas.STRING), ("query_duration_ms", schemas.LONG))
+    with pytest.raises(Exception):
+        scan_table(spark, path, declared).collect()
+
+
+def test_headerless_csv_keeps_bad_lines(spark):
+    from olapkit.sources.files import read_headerless_csv
+    folder = fresh("csv")
+    # Made-up trade rows for the test; the second line has a bad number.
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write("2024-05-01 10:00:00, 7\n2024-05-01 11:00:00, seven\n")
+    declared = schemas._schema(("trade_time", schemas.TIMESTAMP), ("volume", schemas.INT))
+    rows = read_headerless_csv(spark, folder, declared, bad_record_column="_bad").collect()
+    assert [(r["volume"], r["_bad"]) for r in rows] == [
+        (7, None), (None, "2024-05-01 11:00:00, seven")]
