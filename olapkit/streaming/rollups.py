@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from olapkit.sources.schemas import LONG
-from olapkit.storage import committed_before, ensure_folder, write_batch
+from olapkit.storage import VersionedTable, committed_before, ensure_folder, write_batch
 
 
 @dataclass
@@ -137,9 +137,28 @@ class RollupCascade:
                   else writer.trigger(availableNow=True))
         return writer.start()
 
+    def _compactions(self, level: Level) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self._path(level)}_compacted")
+
+    def _compacted_upto(self, level: Level) -> tuple[str | None, int]:
+        """The live compacted generation of a level and the last batch it holds."""
+        gen = self._compactions(level).current()
+        if gen is None:
+            return None, -1
+        return gen, int(gen.rsplit("upto=", 1)[1].split("-", 1)[0])
+
     def partials(self, name: str) -> DataFrame:
+        """The level's partial rows: the compacted generation, if any, plus
+        the batches written after it."""
         level = next(lv for lv in self.levels if lv.name == name)
-        return self.spark.read.schema(level.schema).parquet(self._path(level))
+        stored = self.spark.read.schema(
+            StructType(list(level.schema.fields) + [StructField("batch_id", LONG)])
+        ).parquet(self._path(level))
+        gen, upto = self._compacted_upto(level)
+        fresh = stored.where(F.col("batch_id") > upto).drop("batch_id")
+        if gen is None:
+            return fresh
+        return self.spark.read.schema(level.schema).parquet(gen).unionByName(fresh)
 
     def read(self, name: str) -> DataFrame:
         """The level with its partials merged: one row per key."""
@@ -147,3 +166,28 @@ class RollupCascade:
         merge = {"sum": F.sum, "max": F.max, "min": F.min}
         return (self.partials(name).groupBy(*level.keys)
                 .agg(*[merge[f](c).alias(c) for c, f in level.merges.items()]))
+
+    def compact(self, name: str, upto_batch: int) -> None:
+        """Folds the partials of batches up to ``upto_batch`` (all committed)
+        into one merged generation, so reads stop growing with the number of
+        batches.  The new generation is written first and then made live by
+        a pointer record; batch folders are left in place and skipped."""
+        level = next(lv for lv in self.levels if lv.name == name)
+        gen_now, upto_now = self._compacted_upto(level)
+        if upto_batch <= upto_now:
+            return
+        stored = self.spark.read.schema(
+            StructType(list(level.schema.fields) + [StructField("batch_id", LONG)])
+        ).parquet(self._path(level))
+        parts = stored.where((F.col("batch_id") > upto_now)
+                             & (F.col("batch_id") <= upto_batch)).drop("batch_id")
+        if gen_now is not None:
+            parts = self.spark.read.schema(level.schema).parquet(gen_now).unionByName(parts)
+        merge = {"sum": F.sum, "max": F.max, "min": F.min}
+        merged = parts.groupBy(*level.keys).agg(
+            *[merge[f](c).alias(c) for c, f in level.merges.items()])
+        table = self._compactions(level)
+        target = f"{table.root}/upto={upto_batch}-{table.new_generation().rsplit('gen=', 1)[1]}"
+        merged.select(*[f.name for f in level.schema.fields]) \
+            .write.mode("append").parquet(target)
+        table.switch_to(target, f"batches up to {upto_batch}")

@@ -155,3 +155,17 @@ def test_cdc_mirror_equals_batch_apply(spark, sf0001):
     mirror.start(src).awaitTermination()
     expected = cdc_apply(changes, "order_id", "lsn", columns=streams.STATE)
     assert sorted(mirror.mirror().collect()) == sorted(expected.collect())
+
+
+def test_compacting_partials_keeps_results(spark):
+    cascade = streams.views_cascade(spark, fresh("views-compact"))
+    for i, row in enumerate(VIEWS):
+        cascade.apply_batch(spark.createDataFrame([row], schemas.HOURLY_VIEWS), i)
+    before = sorted(tuple(r) for r in cascade.read("yearly").collect())
+    cascade.compact("yearly", 3)
+    assert cascade.partials("yearly").count() < len(VIEWS)
+    assert sorted(tuple(r) for r in cascade.read("yearly").collect()) == before
+    cascade.apply_batch(spark.createDataFrame([VIEWS[0]], schemas.HOURLY_VIEWS), len(VIEWS))
+    cascade.compact("yearly", len(VIEWS))
+    after = sorted(tuple(r) for r in cascade.read("yearly").collect())
+    assert after == [("A.example ", 2020, 6), ("a.example", 2019, 10), ("a.example", 2020, 6)]
