@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from olapkit.operators.merge import cdc_apply
+from olapkit.operators.merge import cdc_apply, replacing_final
 from olapkit.sources.schemas import LONG
-from olapkit.storage import ensure_folder, write_batch
+from olapkit.storage import VersionedTable, ensure_folder, write_batch
 from olapkit.streaming.rollups import SeenKeys
 
 
@@ -55,8 +55,46 @@ class CdcMirror:
                 .option("checkpointLocation", f"{self.root}/_checkpoint")
                 .trigger(availableNow=True).start())
 
+    def _compactions(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/changes_compacted")
+
+    def _compacted_upto(self) -> tuple[str | None, int]:
+        gen = self._compactions().current()
+        if gen is None:
+            return None, -1
+        return gen, int(gen.rsplit("upto=", 1)[1].split("-", 1)[0])
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(
+            StructType(list(self.schema.fields) + [StructField("batch_id", LONG)])
+        ).parquet(self.changes_path)
+
     def changes(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.changes_path)
+        """Changes still needed to build the mirror: the compacted latest
+        change per key plus every change stored after it."""
+        gen, upto = self._compacted_upto()
+        fresh = self._stored().where(F.col("batch_id") > upto).drop("batch_id")
+        if gen is None:
+            return fresh
+        return self.spark.read.schema(self.schema).parquet(gen).unionByName(fresh)
+
+    def compact(self, upto_batch: int) -> None:
+        """Keeps only the latest change per key among batches up to
+        ``upto_batch`` (deletes stay as tombstones, so a later insert still
+        wins by position).  Written first, then made live by a pointer."""
+        gen_now, upto_now = self._compacted_upto()
+        if upto_batch <= upto_now:
+            return
+        parts = self._stored().where((F.col("batch_id") > upto_now)
+                                     & (F.col("batch_id") <= upto_batch)).drop("batch_id")
+        if gen_now is not None:
+            parts = self.spark.read.schema(self.schema).parquet(gen_now).unionByName(parts)
+        latest = replacing_final(parts, self.key, self.position,
+                                 columns=[f.name for f in self.schema.fields])
+        table = self._compactions()
+        target = f"{table.root}/upto={upto_batch}-{table.new_generation().rsplit('gen=', 1)[1]}"
+        latest.sortWithinPartitions(self.key).write.mode("append").parquet(target)
+        table.switch_to(target, f"batches up to {upto_batch}")
 
     def mirror(self) -> DataFrame:
         return cdc_apply(self.changes(), self.key, self.position, self.op, self.delete_ops,

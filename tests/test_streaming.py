@@ -169,3 +169,22 @@ def test_compacting_partials_keeps_results(spark):
     cascade.compact("yearly", len(VIEWS))
     after = sorted(tuple(r) for r in cascade.read("yearly").collect())
     assert after == [("A.example ", 2020, 6), ("a.example", 2019, 10), ("a.example", 2020, 6)]
+
+
+def test_compacting_the_change_store_keeps_the_mirror(spark):
+    schema = schemas.ORDER_CHANGES
+    t = dt.datetime(2026, 10, 1, tzinfo=UTC)
+    feed = [(1, "r", 1, None, "Cake", False, t, t), (2, "r", 2, None, "Pie", False, t, t),
+            (3, "u", 1, None, "Cake 2", True, t, t), (4, "d", 2, None, None, None, t, t),
+            (5, "c", 2, None, "Pie again", False, t, t), (6, "d", 1, None, None, None, t, t)]
+    mirror = streams.orders_mirror(spark, fresh("cdc-compact"))
+    for i, change in enumerate(feed[:4]):
+        mirror.apply_batch(spark.createDataFrame([change], schema), i)
+    mirror.compact(3)
+    assert mirror.changes().count() == 2
+    for i, change in enumerate(feed[4:], start=4):
+        mirror.apply_batch(spark.createDataFrame([change], schema), i)
+    expected = cdc_apply(spark.createDataFrame(feed, schema), "order_id", "lsn",
+                         columns=streams.STATE)
+    assert sorted(mirror.mirror().collect()) == sorted(expected.collect())
+    assert [r["item"] for r in mirror.mirror().collect()] == ["Pie again"]
