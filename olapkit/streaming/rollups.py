@@ -88,17 +88,21 @@ class RollupCascade:
     """Appends per-batch partials to each level's target under ``root``.
 
     Level 1 aggregates the batch; level ``i + 1`` aggregates level ``i``'s
-    partials of the same batch.
+    partials of the same batch.  With ``compact_every`` the partials of
+    earlier batches are folded into a merged generation every that many
+    batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, levels: Sequence[Level],
                  seen: SeenKeys | None = None,
-                 prepare: Callable[[DataFrame], DataFrame] | None = None):
+                 prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_every: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.levels = list(levels)
         self.seen = seen
         self.prepare = prepare
+        self.compact_every = compact_every
         for level in self.levels:
             ensure_folder(spark, self._path(level),
                           StructType(list(level.schema.fields) + [StructField("batch_id", LONG)]))
@@ -123,6 +127,10 @@ class RollupCascade:
                 current = partial
             if self.seen is not None:
                 self.seen.record(rows, batch_id)
+            if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+                # Earlier batches are committed; this one may still be re-run.
+                for level in self.levels:
+                    self.compact(level.name, batch_id - 1)
         finally:
             for df in cached:
                 df.unpersist()

@@ -188,3 +188,15 @@ def test_compacting_the_change_store_keeps_the_mirror(spark):
                          columns=streams.STATE)
     assert sorted(mirror.mirror().collect()) == sorted(expected.collect())
     assert [r["item"] for r in mirror.mirror().collect()] == ["Pie again"]
+
+
+def test_cascade_compacts_while_streaming(spark):
+    from olapkit.streaming.rollups import RollupCascade
+    cascade = RollupCascade(spark, fresh("views-auto"), [streams.MONTHLY, streams.YEARLY],
+                            compact_every=2)
+    for i, row in enumerate(VIEWS):
+        cascade.apply_batch(spark.createDataFrame([row], schemas.HOURLY_VIEWS), i)
+    cascade.apply_batch(spark.createDataFrame([VIEWS[4]], schemas.HOURLY_VIEWS), 4)
+    assert sorted(tuple(r) for r in cascade.read("yearly").collect()) == [
+        ("A.example ", 2020, 6), ("a.example", 2019, 9), ("a.example", 2020, 6)]
+    assert cascade.partials("monthly").count() < len(VIEWS)
