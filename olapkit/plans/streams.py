@@ -121,9 +121,11 @@ def run_stream_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Order replication from the change feed
 
 
-def orders_mirror(spark: SparkSession, root: str) -> CdcMirror:
+def orders_mirror(spark: SparkSession, root: str, compact_every: int | None = 50) -> CdcMirror:
+    """The orders mirror; every ``compact_every`` batches the change store
+    keeps only the latest change per order for the batches before."""
     return CdcMirror(spark, root, schemas.ORDER_CHANGES, key="order_id", position="lsn",
-                     op="op", delete_ops=("d",), columns=STATE)
+                     op="op", delete_ops=("d",), columns=STATE, compact_every=compact_every)
 
 
 def run_replicate_orders_cdc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,13 +22,14 @@ from olapkit.streaming.rollups import SeenKeys
 class CdcMirror:
     def __init__(self, spark: SparkSession, root: str, change_schema: StructType,
                  key: str, position: str, op: str = "op", delete_ops=("d",),
-                 columns: list[str] | None = None):
+                 columns: list[str] | None = None, compact_every: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = change_schema
         self.key, self.position, self.op = key, position, op
         self.delete_ops = tuple(delete_ops)
         self.columns = columns
+        self.compact_every = compact_every
         pos_field = next(f for f in change_schema.fields if f.name == position)
         # Log positions grow with time, so a batch touches few position blocks.
         self.seen = SeenKeys(f"{self.root}/_seen", [position], StructType([pos_field]),
@@ -47,6 +48,9 @@ class CdcMirror:
             write_batch(fresh.drop("_bucket"), self.changes_path, batch_id,
                         sort_cols=[self.key, self.position])
             self.seen.record(fresh, batch_id)
+            if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+                # Earlier batches are committed; this one may still be re-run.
+                self.compact(batch_id - 1)
         finally:
             fresh.unpersist()
 

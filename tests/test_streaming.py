@@ -200,3 +200,17 @@ def test_cascade_compacts_while_streaming(spark):
     assert sorted(tuple(r) for r in cascade.read("yearly").collect()) == [
         ("A.example ", 2020, 6), ("a.example", 2019, 9), ("a.example", 2020, 6)]
     assert cascade.partials("monthly").count() < len(VIEWS)
+
+
+def test_cdc_mirror_compacts_while_streaming(spark, sf0001):
+    changes = spark.read.schema(schemas.ORDER_CHANGES).parquet(
+        os.path.join(sf0001, "order_changes.parquet"))
+    folder = fresh("cdc-auto-in")
+    land(changes.unionByName(changes.limit(20)), folder, 5, "commit_time")
+    mirror = streams.orders_mirror(spark, fresh("cdc-auto"), compact_every=2)
+    src = (spark.readStream.schema(schemas.ORDER_CHANGES).option("maxFilesPerTrigger", 1)
+           .parquet(folder))
+    mirror.start(src).awaitTermination()
+    expected = cdc_apply(changes, "order_id", "lsn", columns=streams.STATE)
+    assert sorted(mirror.mirror().collect()) == sorted(expected.collect())
+    assert mirror.changes().count() < changes.count()
