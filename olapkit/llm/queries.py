@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from olapkit.llm import language
+from olapkit.llm import byte_pairs, decontamination, language
 from olapkit.session import table_path
 
 
@@ -20,3 +20,22 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~F.col("held_out")))
     found = language.identify(docs, model, ["doc_id", "held_out"])
     return found.select("doc_id", "held_out", "lang_pred", "score", "spans")
+
+
+def encode_documents(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token count and digests of every document's ids and of the bytes they decode to."""
+    vocabulary = byte_pairs.load_vocabulary(ranks or byte_pairs.default_ranks())
+    encoded = byte_pairs.encode(read(spark, data_dir, "documents"), vocabulary, ["doc_id"])
+    decoded = byte_pairs.decode(encoded, vocabulary, ["doc_id", "token_ids"])
+    return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten successive words of a benchmark item."""
+    found = decontamination.find_passages(read(spark, data_dir, "documents"),
+                                          read(spark, data_dir, "benchmark"), ["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "hit_spans")
