@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from olapkit.llm import byte_pairs, decontamination, language
+from olapkit.llm import byte_pairs, decontamination, language, near_duplicates
 from olapkit.session import table_path
 
 
@@ -39,3 +39,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "hit_spans")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
