@@ -52,7 +52,7 @@ def map_text(docs: DataFrame, function: Callable[[pa.RecordBatch], Sequence[pa.A
             yield pa.RecordBatch.from_arrays(
                 [batch[c] for c in kept] + list(function(batch)), names=kept + new)
 
-    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(run, schema)
 
 
 def save(frame: DataFrame, name: str) -> DataFrame:

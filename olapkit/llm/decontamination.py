@@ -178,7 +178,7 @@ def search_block(docs: DataFrame, rows: list[tuple[str, bytes]], window: int, ke
     """One pass over the documents; what earlier passes found stays."""
     shared = docs.sparkSession.sparkContext.broadcast(rows)
     index: list[Automaton] = []
-    earlier = [f"earlier_{f.name}" for f in FIELDS[2:]]
+    earlier = [f"_earlier_{f.name}" for f in FIELDS[2:]]
     docs = docs.withColumns(dict(zip(earlier, (F.col(f.name) for f in FIELDS[2:]))))
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:

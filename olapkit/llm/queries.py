@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from olapkit.llm import byte_pairs, decontamination, language, near_duplicates
+from olapkit.llm import byte_pairs, decontamination, language, line_dedup, near_duplicates
 from olapkit.session import table_path
 
 
@@ -44,3 +44,9 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages of several lines that an earlier one holds."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeats(docs)
