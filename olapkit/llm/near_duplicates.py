@@ -77,65 +77,68 @@ def count_shared(docs: DataFrame, width: int, blocks: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sets, gathered = [], [], 0
         for batch in slices(batches):
-            ids += batch["id"].to_pylist()
-            sets += (own := shingle_sets(text_bytes(batch), width))
-            gathered += sum(map(len, own))
-            if gathered >= GATHERED:
-                yield from rows(np.array(ids), sets)
-                ids, sets, gathered = [], [], 0
+            for i, own in zip(batch["id"].to_pylist(), shingle_sets(text_bytes(batch), width)):
+                ids.append(i)
+                sets.append(own)
+                gathered += len(own)
+                if gathered >= GATHERED or len(ids) == 1 << 16:
+                    yield from rows(np.array(ids), sets)
+                    ids, sets, gathered = [], [], 0
         if ids:
             yield from rows(np.array(ids), sets)
 
     def rows(ids: np.ndarray, sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        hashes, doc = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        hashes, doc = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
         order = np.argsort(hashes, kind="stable")
         hashes, doc = hashes[order], doc[order]
         first = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)]
         alone = first & np.concatenate([first[1:], [True]])[:len(hashes)]
-        shared = np.bincount(doc[~alone], minlength=len(sets))
-        yield pa.RecordBatch.from_pydict({
-            "block": pa.array([-1], pa.int64()), "ids": [ids.tobytes()],
-            "counts": [np.stack([sizes, shared]).tobytes()], "hashes": [b""]})
+        stats = np.stack([ids, sizes, np.bincount(doc[~alone], minlength=len(sets))]).tobytes()
+        batch = xxhash.xxh3_64_intdigest(stats) >> 1
+        yield packed(-1 - batch % blocks, batch, stats, b"")
         # A hash found here more than once is sent without owners: they are counted already.
-        for kept in (alone, first & ~alone):
+        for kept, owned in ((alone, True), (first & ~alone, False)):
             part, owner = hashes[kept], doc[kept]
             block = ((part >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
-            order = np.lexsort((owner, block))
+            order = np.argsort(block, kind="stable")
             for at in np.split(order, np.nonzero(np.diff(block[order]))[0] + 1) if len(part) else []:
-                owners, counts = np.unique(owner[at], return_counts=True)
-                single = kept is alone
                 # The block is known and a false match only adds to an upper bound: 32 bits do.
-                yield pa.RecordBatch.from_pydict({
-                    "block": block[at[:1]], "ids": [ids[owners].tobytes() if single else b""],
-                    "counts": [counts.tobytes() if single else b""],
-                    "hashes": [part[at].astype(np.uint32).tobytes()]})
+                yield packed(int(block[at[0]]), batch, owner[at].tobytes() if owned else b"",
+                             part[at].astype(np.uint32).tobytes())
+
+    def packed(block: int, batch: int, owners: bytes, hashes: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"block": [block], "batch": [batch], "owners": [owners],
+                                           "hashes": [hashes]})
 
     def match(group: pa.Table) -> pa.Table:
+        """Owners of the hashes that more than one batch has sent."""
+        if group["block"][0].as_py() < 0:
+            return group
         hashes = [np.frombuffer(x, np.uint32) for x in group["hashes"].to_pylist()]
-        owners, owned = [], []
-        for ids, counts, part in zip(group["ids"].to_pylist(), group["counts"].to_pylist(), hashes):
-            owned.append(np.full(len(part), len(ids) > 0))
-            owners.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int64))
-                          if ids else np.zeros(len(part), np.int64))
+        ends = np.cumsum([len(x) for x in hashes])
         _, at, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        found = np.concatenate(owners)[(counts[at] > 1) & np.concatenate(owned)]
-        ids, shared = np.unique(found, return_counts=True)
-        return pa.table({"id": ids, "n_shingles": np.zeros(len(ids), np.int64), "shared": shared})
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, counts in zip(batch["ids"].to_pylist(), batch["counts"].to_pylist()):
-                sizes, shared = np.frombuffer(counts, np.int64).reshape(2, -1)
-                yield pa.RecordBatch.from_pydict(
-                    {"id": np.frombuffer(ids, np.int64), "n_shingles": sizes, "shared": shared})
-
-    sent = save(docs.mapInArrow(send, "block long, ids binary, counts binary, hashes binary"), "blocks")
-    kind = "id long, n_shingles long, shared long"
-    found = sent.where("block >= 0").groupBy("block").applyInArrow(lambda group: match(group), kind)
-    own = sent.where("block < 0").mapInArrow(unpack, kind)
-    return own.union(found).groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"),
-                                              F.sum("shared").alias("shared"))
+        shared = np.split(counts[at] > 1, ends[:-1])
+        owners = [np.frombuffer(x, np.uint16)[s].tobytes() if x else b""
+                  for x, s in zip(group["owners"].to_pylist(), shared)]
+        return pa.table({"block": group["block"], "batch": group["batch"],
+                         "owners": pa.array(owners, pa.binary()),
+                         "hashes": pa.nulls(len(owners), pa.binary())})
+
+    def total(group: pa.Table) -> pa.Table:
+        """Shared shingles of each document of a batch."""
+        owned = np.array(group["block"]) >= 0
+        parts = group["owners"].to_pylist()
+        stats = np.frombuffer(parts[int((~owned).argmax())], np.int64).reshape(3, -1)
+        found = np.frombuffer(b"".join(x for x, own in zip(parts, owned) if own), np.uint16)
+        return pa.table({"id": stats[0], "n_shingles": stats[1],
+                         "shared": stats[2] + np.bincount(found, minlength=stats.shape[1])})
+
+    kind = "block long, batch long, owners binary, hashes binary"
+    found = (docs.mapInArrow(send, kind).groupBy("block").applyInArrow(lambda group: match(group), kind)
+             .groupBy("batch").applyInArrow(lambda group: total(group),
+                                            "id long, n_shingles long, shared long"))
+    return found.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
 
 
 def list_sets(docs: DataFrame, width: int) -> DataFrame:
