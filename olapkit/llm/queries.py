@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from olapkit.llm import byte_pairs, decontamination, language, line_dedup, near_duplicates
+from olapkit.llm import word_classes
 from olapkit.session import table_path
 
 
@@ -50,3 +51,11 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without passages of several lines that an earlier one holds."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeats(docs)
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under the class model of those outside the fold."""
+    docs = read(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", language.held_out("doc_id", 5, 1))
+    model = word_classes.train(docs.where(~F.col("held_out")))
+    return word_classes.score(docs, model, ["doc_id", "held_out"])
