@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from olapkit.llm import byte_pairs, decontamination, language, line_dedup, near_duplicates
-from olapkit.llm import word_classes
+from olapkit.llm import neighbours, personal_data, word_classes
 from olapkit.session import table_path
 
 
@@ -59,3 +59,23 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", language.held_out("doc_id", 5, 1))
     model = word_classes.train(docs.where(~F.col("held_out")))
     return word_classes.score(docs, model, ["doc_id", "held_out"])
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    return neighbours.nearest(read(spark, data_dir, "embeddings"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, counted by kind and listed."""
+    field = personal_data.train(personal_data.labelled_examples(spark))
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents"), field, ["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    spans, kinds = F.col("personal"), personal_data.KINDS
+    counts = [F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts,
+                        F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
+                        listed(spans).alias("spans"))
