@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from olapkit.llm import byte_pairs, decontamination, language, line_dedup, near_duplicates
-from olapkit.llm.common import save
+from olapkit.llm.common import few_ids, save
 from olapkit.llm.queries import read
 
 
@@ -30,8 +30,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    later = near_duplicates.near_duplicates(docs).where("component_id <> doc_id")
-    return docs.join(later.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    later = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
+    return docs.join(few_ids(save(later, "later")), "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

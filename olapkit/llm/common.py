@@ -9,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from olapkit.session import new_job_dir
 
+#: Ids that may be sent to every executor: some 50 MB there.
+BROADCAST_IDS = 2_000_000
 #: Bytes of text that a Python worker turns into words at once.
 SLICE_BYTES = 4 << 20
 
@@ -62,3 +65,9 @@ def save(frame: DataFrame, name: str) -> DataFrame:
     path = f"{new_job_dir(spark, 'llm')}/{name}"
     frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def few_ids(ids: DataFrame) -> DataFrame:
+    """Mark a single column of ids for a broadcast join if a count shows it to be small, which
+    spares the texts on the other side a shuffle; a longer list is joined as usual."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from olapkit.llm.common import save, slices, text_bytes
+from olapkit.llm.common import few_ids, save, slices, text_bytes
 from olapkit.llm.components import components
 
 #: Shingles that a task gathers before it sends their hashes to the blocks.
@@ -257,7 +257,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stats = save(count_shared(rows, width, size // BLOCK_BYTES + 1), "stats")
     bound = F.ceil(F.col("n_shingles") * percent / 100)
     close = stats.where((F.col("n_shingles") > 0) & (F.col("shared") >= bound)).select("id")
-    sets = save(list_sets(rows.join(close, "id", "left_semi"), width), "sets")
+    sets = save(list_sets(rows.join(few_ids(close), "id", "left_semi"), width), "sets")
     equal = sets.groupBy("digest").agg(F.min("id").alias("b"))
     copies = sets.select("id", "digest").join(equal, "digest").select(F.col("id").alias("a"), "b")
     single = sets.join(equal.select(F.col("b").alias("id")), "id", "left_semi").select("id", "shingles")
