@@ -25,6 +25,9 @@ LINE = re.compile(r"(?<=\n)|(?<=[.!?] )")
 #: Each seed cuts all texts anew: lines at the edge of a passage that one cutting leaves with
 #: their surroundings fall inside a chunk of another.
 SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+#: Lines that each seed's rolling hash spans: one finds its first cut in a passage sooner, two tell
+#: apart passages that share a line.
+SPANNED = (1, 2, 1)
 ROLL, SPREAD = np.uint64(0x100000001B3), np.uint64(0xFF51AFD7ED558CCD)
 #: Differing chunks of equal hash that are accepted; 64-bit hashes make even one unlikely.
 MAX_COLLISIONS = 10_000
@@ -43,10 +46,11 @@ def cut(docs: list[list[str]], min_words: int) -> tuple[np.ndarray, ...]:
     doc, number = np.repeat(np.arange(len(docs)), sizes), np.arange(len(lines))
     last = np.zeros(len(lines), bool)
     last[np.cumsum(sizes)[sizes > 0] - 1] = True
-    rolled = line.copy()
-    rolled[1:] += line[:-1] * ROLL
     found = []
-    for seed in SEEDS:
+    for seed, spanned in zip(SEEDS, SPANNED):
+        rolled = line.copy()
+        for back in range(1, spanned):
+            rolled[back:] += line[:-back] * ROLL ** np.uint64(back)
         mixed = (rolled ^ seed) * SPREAD
         end = np.nonzero((mixed >> np.uint64(63) == 0) | last)[0]
         start = np.concatenate([[0], end[:-1] + 1])
