@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Single-quoted keys and values; a backslash escapes the next character.
-MAP_TEXT_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+MAP_TEXT_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true",
+                    "allowUnquotedControlChars": "true"}
 
 
 def parse_map_text(text: Column | str) -> Column:

@@ -19,6 +19,7 @@ from olapkit.session import new_job_dir, use_utc
 from olapkit.sources import schemas
 from olapkit.sources.tables import read_table
 from olapkit.streaming.file_queue import OrderedFileQueue, file_ingest_report
+from olapkit.streaming.topics import stored_table_stream
 
 def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fully matching line: ip, date (UTC), method (case kept),
@@ -27,9 +28,11 @@ def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     The pattern runs twice per line (match test, then one replacement that
     emits every field joined by a separator), not once per field."""
     line = F.col("line")
-    matched = lines.where(line.rlike(ACCESS_LINE) & ~line.contains(FIELD_SEP))
+    matched = lines.where(line.rlike(ACCESS_LINE))
     joined = F.regexp_replace(line, ACCESS_LINE, FIELD_SEP.join(f"${i}" for i in range(1, 10)))
-    parts = matched.select(*keep, F.split(joined, FIELD_SEP).alias("_f"))
+    single = F.array(*(F.regexp_extract(line, ACCESS_LINE, i) for i in range(1, 10)))
+    parts = matched.select(*keep, F.when(line.contains(FIELD_SEP), single)
+                           .otherwise(F.split(joined, FIELD_SEP)).alias("_f"))
 
     def field(i: int):
         return F.col("_f")[i - 1]
@@ -124,8 +127,7 @@ def live_row_count(spark: SparkSession, lines_stream: DataFrame, root: str,
 
 def run_live_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    lines = (spark.readStream.schema(schemas.ACCESS_LINES)
-             .option("pathGlobFilter", "access_lines.parquet").parquet(data_dir))
+    lines = stored_table_stream(spark, data_dir, "access_lines", schemas.ACCESS_LINES)
     return live_row_count(spark, lines, new_job_dir(spark, "live_row_count"))
 
 

@@ -36,12 +36,12 @@ def _label(code: str, mapping: dict) -> F.Column:
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Typed columns of every raw row plus ``_reason`` (NULL when accepted)."""
     p = F.trim(F.col("price_string"))
-    price = F.when(p.rlike("^[0-9]+$"), p.try_cast("decimal(20,0)"))
+    price = F.when(p.rlike(r"^[0-9]+\z"), p.try_cast("decimal(20,0)"))
     price = F.when(price.between(0, MAX_PRICE), price.cast("bigint"))
     t = F.col("time")
-    date = (F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"),
+    date = (F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"),
                    F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm"))))
-            .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+            .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
                   F.to_date(F.try_to_timestamp(t, F.lit("MM/dd/yyyy")))))
     pc = F.col("postcode")
     space = F.instr(pc, " ")

@@ -461,10 +461,15 @@ def run_report_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 # Settings and projections used
 
 
+AUDIT_PREFIX = "select count() from web.page_hits"
+
+
 def report_query_audit(query_log: DataFrame, query_id: str | None = None,
-                       prefix: str | None = "select count() from web.page_hits") -> DataFrame:
+                       prefix: str | None = None) -> DataFrame:
     """Settings and projections of finished queries chosen by ``query_id`` or
-    by a case-insensitive text prefix."""
+    by a case-insensitive text prefix; without either, by ``AUDIT_PREFIX``."""
+    if query_id is None and prefix is None:
+        prefix = AUDIT_PREFIX
     cond = F.lit(False)
     if query_id is not None:
         cond = cond | (F.col("query_id") == query_id)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from olapkit.session import new_job_dir, use_utc
+from olapkit.sources import schemas
 from olapkit.sources.tables import read_table
-from olapkit.streaming.topics import (MESSAGE_KEY, SensorIngest, decode_sensor_messages,
+from olapkit.streaming.topics import (MESSAGE_KEY, SensorIngest, decode_sensor_messages, stored_table_stream,
                                       topic_file_stream)
 
 SENSOR_TOPICS = ["readings", "readings_lab"]
@@ -54,8 +55,8 @@ def run_dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1):
     """The stored messages as a topic stream (files of ``reading_messages``)."""
-    return (topic_file_stream(spark, data_dir, "reading_messages.parquet",
-                              max_files_per_trigger)
+    return (stored_table_stream(spark, data_dir, "reading_messages", schemas.TOPIC_MESSAGES,
+                                max_files_per_trigger)
             .where(F.col("topic").isin(SENSOR_TOPICS)))
 
 

@@ -19,6 +19,7 @@ from olapkit.plans.common import EVENT_KEY, END_TYPES, as_utc, read_log, ts
 from olapkit.plans.sqltext import AS_OF, readable_size_sql
 from olapkit.operators.aggregates import distinct_rows
 from olapkit.operators.graph import walk_to_root
+from olapkit.sources.tables import read_table
 
 
 def _active(parts: DataFrame) -> DataFrame:
@@ -249,29 +250,38 @@ def run_report_pending_mutations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def running_queries(query_log: DataFrame, as_of: datetime | None = None,
-                    max_age: timedelta = timedelta(hours=1)) -> DataFrame:
+                    max_age: timedelta = timedelta(days=1)) -> DataFrame:
     """Queries running at ``as_of``: started within ``max_age`` before it and
-    with no end row logged by then."""
+    with no end row logged by then.  The log can lose an end row, so a query
+    is not taken to run for longer than ``max_age``."""
     as_of = as_utc(as_of)
     window = query_log.where(F.col("event_time").between(ts(as_of - max_age), ts(as_of)))
     rows = distinct_rows(window, EVENT_KEY, ["host", "user", "query", "query_start_time",
-                                             "memory_usage"])
+                                             "normalized_query_hash", "memory_usage"])
     started = rows.where(F.col("type") == "QueryStart")
     ended = rows.where(F.col("type").isin(END_TYPES)).select("query_id")
     return started.join(ended, "query_id", "left_anti")
 
 
 def report_running_queries(query_log: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Queries running now on every node, with the node's total memory of
-    running queries and each query's elapsed seconds."""
+    """Queries running now on every node, each query's elapsed seconds and an
+    estimate of the memory they hold.
+
+    A query's memory is logged when it ends, so ``expected_memory`` is the mean
+    over the last day's finished runs of its fingerprint, NULL without any;
+    ``host_expected_memory`` adds it up per node."""
     as_of = as_utc(as_of)
-    running = running_queries(query_log, as_of)
-    per_host = running.groupBy("host").agg(F.sum("memory_usage").alias("_total"))
+    finished = query_log.where((F.col("type") == "QueryFinish")
+                               & F.col("event_time").between(ts(as_of - timedelta(days=1)), ts(as_of)))
+    usual = finished.groupBy("normalized_query_hash").agg(
+        F.avg("memory_usage").cast("long").alias("expected_memory"))
+    running = running_queries(query_log, as_of).join(usual, "normalized_query_hash", "left")
+    per_host = running.groupBy("host").agg(F.sum("expected_memory").alias("_total"))
     return (running.join(per_host, "host")
             .select("host", "query_id", "user",
                     (F.unix_micros(ts(as_of)) - F.unix_micros("query_start_time"))
                     .cast("double").__truediv__(1e6).alias("elapsed_s"),
-                    "memory_usage", readable_size("_total").alias("host_total_memory"),
+                    "expected_memory", readable_size("_total").alias("host_expected_memory"),
                     "query")
             .orderBy("host", "query_id"))
 
@@ -280,19 +290,18 @@ def run_report_running_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_running_queries(read_log(spark, data_dir))
 
 
-def report_connections(query_log: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Per node, the connection gauges at ``as_of`` summed over its replicas'
-    logs: open client sessions (distinct users with a running query) and
-    running queries."""
-    running = running_queries(query_log, as_of)
-    return (running.groupBy("host")
-            .agg(F.count_distinct("user").alias("sessions"),
-                 F.count(F.lit(1)).alias("running_queries"))
+def report_connections(metrics: DataFrame) -> DataFrame:
+    """Open connections per node: its gauges that count the connections of one
+    protocol each, which are those whose name ends in ``Connection``.  A node
+    without any such gauge is listed with 0."""
+    gauge = F.col("metric").endswith("Connection")
+    return (metrics.groupBy("host")
+            .agg(F.coalesce(F.sum(F.when(gauge, F.col("value"))), F.lit(0)).alias("connections"))
             .orderBy("host"))
 
 
 def run_report_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_connections(read_log(spark, data_dir))
+    return report_connections(read_table(spark, data_dir, "metrics"))
 
 
 # ---------------------------------------------------------------------------

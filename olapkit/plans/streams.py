@@ -12,7 +12,7 @@ from olapkit.sources import schemas
 from olapkit.sources.schemas import DATE, INT, LONG, STRING, TIMESTAMP, _schema
 from olapkit.streaming.cdc import CdcMirror
 from olapkit.streaming.rollups import Level, RollupCascade, SeenKeys
-from olapkit.streaming.topics import topic_file_stream
+from olapkit.streaming.topics import stored_table_stream
 
 STATE = [f.name for f in schemas.ORDER_STATE.fields]
 
@@ -20,8 +20,7 @@ STATE = [f.name for f in schemas.ORDER_STATE.fields]
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
     """A stored table's files as a stream, one file per micro-batch."""
-    return topic_file_stream(spark, data_dir, f"{name}.parquet", max_files_per_trigger,
-                             schema=schemas.TABLES[name])
+    return stored_table_stream(spark, data_dir, name, schemas.TABLES[name], max_files_per_trigger)
 
 
 # ---------------------------------------------------------------------------

@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# File streams skip new files much older than the newest one seen, unless told otherwise.
+ANY_AGE = "36500d"
+
 
 def build_session(master: str | None = None, app_name: str = "olapkit",
                   shuffle_partitions: int | None = None) -> SparkSession:

@@ -264,7 +264,10 @@ INGEST_LOG = _schema(
     ("processing_end_time", TIMESTAMP),
 )
 
+METRICS = _schema(("host", STRING), ("metric", STRING), ("value", LONG))
+
 TABLES = {
+    "metrics": METRICS,
     "query_log": QUERY_LOG,
     "part_log": PART_LOG,
     "parts": PARTS,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from olapkit.session import ANY_AGE
 from olapkit.sources.schemas import LONG
 from olapkit.storage import ensure_folder, write_batch
 
@@ -36,6 +37,7 @@ class InsertBatcher:
                      file_format: str = "parquet") -> DataFrame:
         return (self.spark.readStream.schema(self.schema).format(file_format)
                 .option("maxFilesPerTrigger", max_files)
+                .option("maxFileAge", ANY_AGE)
                 .option("recursiveFileLookup", "true").load(spool))
 
     def flush(self, batch: DataFrame, batch_id: int) -> None:

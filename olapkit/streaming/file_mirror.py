@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from olapkit.session import ANY_AGE
 from olapkit.sources.schemas import LONG
 from olapkit.storage import ensure_folder, write_batch
 from olapkit.streaming.file_queue import INGEST_LOG_STORED, PROCESSED
@@ -45,7 +46,8 @@ class FileMirror:
                max_files_per_trigger: int | None = None) -> DataFrame:
         """New files below ``folder`` (searched recursively) matching ``glob``."""
         reader = (self.spark.readStream.schema(self.schema)
-                  .option("pathGlobFilter", glob).option("recursiveFileLookup", "true"))
+                  .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+                  .option("maxFileAge", ANY_AGE))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(folder).withColumn("_file", F.col("_metadata.file_path"))

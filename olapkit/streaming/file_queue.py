@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from olapkit.session import ANY_AGE
 from olapkit.sources.schemas import LONG, STRING, TIMESTAMP, StructField, _schema
 from olapkit.storage import ensure_folder, write_batch
 
@@ -136,7 +137,8 @@ def unordered_file_stream(spark: SparkSession, folder: str, file_glob: str,
                           ) -> DataFrame:
     """New files under ``folder`` matching ``file_glob``, each once, any order.
     Adds ``source_file``, the landed file's name."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder).withColumn("_source_path", F.col("_metadata.file_path"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from olapkit.session import ANY_AGE, table_path
 from olapkit.sources import schemas
 from olapkit.sources.schemas import (BINARY, INT, LONG, STRING, TIMESTAMP, DecimalType,
                                      _schema)
@@ -46,12 +47,22 @@ def topic_file_stream(spark: SparkSession, folder: str, file_glob: str = "*",
                       max_files_per_trigger: int | None = None,
                       schema: StructType = schemas.TOPIC_MESSAGES) -> DataFrame:
     """A topic-shaped stream over Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def stored_table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream of its files, whether it is one Parquet file or a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    folder, glob = (table_path(data_dir, name), "*") if status.isDirectory() else (data_dir, path.getName())
+    return topic_file_stream(spark, folder, glob, max_files_per_trigger, schema)
+
+
 def kafka_stream(spark: SparkSession, servers: str, subscribe_pattern: str,
                  max_offsets_per_trigger: int = 1_048_576,
                  starting_offsets: str = "earliest") -> DataFrame:
@@ -67,9 +78,9 @@ def kafka_stream(spark: SparkSession, servers: str, subscribe_pattern: str,
 # ---------------------------------------------------------------------------
 # Sensor readings: CSV text ``readings_id,"YYYY-MM-DD HH:MM:SS",temperature``
 
-_ID = r"^ *-?[0-9]+$"
-_TIME = r'^ *"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"$'
-_TEMP = r"^ *-?[0-9]{1,3}(\.[0-9]{1,2})?$"
+_ID = r"^ *-?[0-9]+\z"
+_TIME = r'^ *"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"\z'
+_TEMP = r"^ *-?[0-9]{1,3}(\.[0-9]{1,2})?\z"
 
 
 def decode_sensor_messages(messages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from olapkit.functions import (array_at, has_token, map_value, normalize_query_t
                                parse_datetime_best_effort, readable_quantity, readable_size,
                                readable_timedelta, recode, time_bucket)
 from olapkit.functions.maps import parse_map_text
+from olapkit.plans.access_logs import parse_access_lines
 
 
 def one_col(spark, values, ddl, expr):
@@ -123,3 +124,12 @@ def test_sql_functions_agree_with_columns(spark):
     assert tuple(got) == (True, False, "SELECT ? FROM t WHERE a IN (?..) AND b = ?",
                           ["192.0.2.1", "30/May/2024:21:30:00 +0000", "GET", "/docs", "HTTP/1.1",
                            "200", "512", "-", "ExampleBrowser/1.0"], None)
+
+
+def test_control_characters_survive_in_log_lines_and_map_text(spark):
+    # Deliberately odd made-up text.
+    line = '10.1.1.1 - - [02/Nov/2023:08:15:00 +0000] "GET /a HTTP/1.1" 200 5 "-" "agent\u0001x"'
+    df = spark.createDataFrame([(line,), (line + "\r",)], "line string")
+    assert [r["browser"] for r in parse_access_lines(df).collect()] == ["agent\u0001x"]
+    text = spark.createDataFrame([("{'a':'one\ntwo\t','b':'2'}",)], "m string")
+    assert text.select(parse_map_text("m").alias("m")).first()["m"] == {"a": "one\ntwo\t", "b": "2"}

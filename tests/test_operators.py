@@ -26,42 +26,42 @@ def rows(df, *cols):
 
 def test_replacing_keeps_latest_insert(spark):
     df = spark.createDataFrame([
-        (100, "/index", 500, 1), (200, "/docs", 10000, 1), (300, "/learn", 2000, 1),
-        (100, "/index", 600, 2), (300, "/learn", 3000, 2), (None, "/lost", 1, 3)],
-        "id bigint, url string, visits bigint, seq int")
+        (7, "garden", 31, 1), (9, "kitchen", 4, 1), (7, "garden", 28, 2),
+        (8, "cellar", 12, 2), (8, "cellar", 15, 5), (None, "attic", 1, 3)],
+        "id bigint, room string, lamps bigint, seq int")
     out = replacing_final(df, "id", "seq")
-    assert rows(out, "id", "url", "visits") == [(100, "/index", 600), (200, "/docs", 10000),
-                                                (300, "/learn", 3000)]
+    assert rows(out, "id", "room", "lamps") == [(7, "garden", 28), (8, "cellar", 15),
+                                                (9, "kitchen", 4)]
 
 
 def test_summing_sums_per_key_and_keeps_zero_sums(spark):
-    df = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 5), (3, -5)], "key bigint, value bigint")
-    assert rows(summing_final(df, "key", ["value"]), "key", "value") == [(1, 3), (2, 1), (3, 0)]
+    df = spark.createDataFrame([(4, 10), (9, -2), (4, 7), (5, 6), (5, -6)], "key bigint, value bigint")
+    assert rows(summing_final(df, "key", ["value"]), "key", "value") == [(4, 17), (5, 0), (9, -2)]
     assert rows(summing_final(df, "key", ["value"], drop_zero=True), "key", "value") == [
-        (1, 3), (2, 1)]
+        (4, 17), (9, -2)]
 
 
 MESSAGES = [
-    (1, dt.date(2024, 7, 4), "Hello", 1, 1),
-    (2, dt.date(2024, 7, 4), "Hi", 1, 2),
-    (3, dt.date(2024, 7, 4), "Bonjour", 1, 3),
-    (2, dt.date(2024, 7, 5), "Goodbye", 1, 4),
+    (11, dt.date(2025, 2, 1), "packed", 1, 1),
+    (12, dt.date(2025, 2, 1), "packed", 1, 2),
+    (13, dt.date(2025, 2, 2), "paid", 1, 3),
+    (12, dt.date(2025, 2, 3), "sent", 1, 4),
     # A cancel row that carries only the key, other columns at defaults.
-    (3, dt.date(1970, 1, 1), "", -1, 5),
+    (13, dt.date(1970, 1, 1), "", -1, 5),
 ]
 
 
 def test_collapsing_accepts_updates_without_cancel_and_key_only_cancels(spark):
     df = spark.createDataFrame(MESSAGES, "id bigint, day date, message string, sign int, seq int")
     out = collapsing_final(df, "id", "sign", "seq", ["day", "message"])
-    assert rows(out, "id", "day", "message") == [(1, dt.date(2024, 7, 4), "Hello"),
-                                                 (2, dt.date(2024, 7, 5), "Goodbye")]
+    assert rows(out, "id", "day", "message") == [(11, dt.date(2025, 2, 1), "packed"),
+                                                 (12, dt.date(2025, 2, 3), "sent")]
 
 
 def test_collapsing_compaction_then_more_rows_equals_merging_everything(spark):
     schema = "id bigint, day date, message string, sign int, seq int"
-    later = [(1, dt.date(1970, 1, 1), "", -1, 6), (4, dt.date(2024, 7, 6), "Hej", 1, 7),
-             (4, dt.date(1970, 1, 1), "", -1, 8), (4, dt.date(2024, 7, 7), "Hallo", 1, 9)]
+    later = [(11, dt.date(1970, 1, 1), "", -1, 6), (14, dt.date(2025, 2, 4), "paid", 1, 7),
+             (14, dt.date(1970, 1, 1), "", -1, 8), (14, dt.date(2025, 2, 5), "packed", 1, 9)]
     everything = spark.createDataFrame(MESSAGES + later, schema)
     direct = collapsing_final(everything, "id", "sign", "seq", ["day", "message"])
     compacted = collapsing_compact(spark.createDataFrame(MESSAGES, schema), "id", "sign", "seq",
@@ -72,7 +72,7 @@ def test_collapsing_compaction_then_more_rows_equals_merging_everything(spark):
     via_compaction = collapsing_final(merged, "id", "sign", "seq", ["day", "message"],
                                       weight="_weight")
     assert rows(via_compaction, "id", "day", "message") == rows(direct, "id", "day", "message")
-    assert rows(direct, "id") == [(2,), (4,)]
+    assert rows(direct, "id") == [(12,), (14,)]
 
 
 def test_aggregating_merges_partial_states(spark):
@@ -83,12 +83,12 @@ def test_aggregating_merges_partial_states(spark):
 
 def test_cdc_apply_latest_change_and_deletes(spark):
     changes = spark.createDataFrame([
-        (1, "r", 1, "Cake"), (2, "r", 2, "More Cake"), (3, "c", 3, "Franzbrötchen"),
-        (4, "u", 1, "Cake v2"), (5, "d", 2, None), (5, "d", 2, None),  # redelivered copy
+        (1, "r", 1, "Lamp"), (2, "r", 2, "Stool"), (3, "c", 3, "Tischläufer"),
+        (4, "u", 1, "Lamp v2"), (5, "d", 2, None), (5, "d", 2, None),  # redelivered copy
         (6, "d", 3, None), (7, "c", 3, " Back  "),
     ], "lsn bigint, op string, order_id bigint, item string")
     out = cdc_apply(changes, "order_id", "lsn", columns=["order_id", "item"])
-    assert rows(out, "order_id", "item") == [(1, "Cake v2"), (3, " Back  ")]
+    assert rows(out, "order_id", "item") == [(1, "Lamp v2"), (3, " Back  ")]
 
 
 # ---------------------------------------------------------------------------

@@ -29,12 +29,13 @@ UTC = dt.timezone.utc
 
 def sensor_messages(spark):
     # Made-up sensor messages for the test, including bad ones and a redelivery.
-    values = [b'1,"2020-05-16 23:55:44",14.2', b'2,"2020-05-16 23:55:45",21.1',
-              b'3,"2020-05-16 23:55:51",12.9', b'4,"badmessage",12.3',
-              b'5,"2020-05-16 23:56:01",11.5', b'6, "2020-06-01 00:00:00", -3.25',
-              b'7,"2020-02-30 00:00:00",1.0', b'8,"2020-05-16 23:56:01",1000.0',
-              b'9,"2020-05-16 23:56:01",1,5', b'', None, b'\xff\xfe', b'x1,"2020-05-16 23:56:01",1']
-    rows = [("readings", 0, i, dt.datetime(2020, 5, 17, tzinfo=UTC), None, v)
+    values = [b'41,"2023-11-02 08:15:00",3.75', b'7,"2023-11-02 08:15:30",-0.5',
+              b'19,"2023-11-02 09:00:00",120', b'4,"yesterday",12.3',
+              b'52,"2023-11-30 23:59:59",0', b'8, "2023-12-01 00:00:00", 17.25',
+              b'7,"2023-02-29 00:00:00",1.0', b'8,"2023-11-02 08:15:00",1000.0',
+              b'9,"2023-11-02 08:15:00",1,5', b'', None, b'\xff\xfe', b'x1,"2023-11-02 08:15:00",1',
+              b'9,"2023-11-02 08:15:00",6.5\n']
+    rows = [("readings", 0, i, dt.datetime(2023, 12, 2, tzinfo=UTC), None, v)
             for i, v in enumerate(values)]
     rows.append(rows[2])
     return spark.createDataFrame(rows, schemas.TOPIC_MESSAGES)
@@ -45,12 +46,11 @@ def test_sensor_ingest_golden_rows_and_dead_letters(spark):
     land(sensor_messages(spark), folder, 4, "offset")
     job = SensorIngest(spark, fresh("sensor"))
     job.start(topic_file_stream(spark, folder, "*.parquet", 1)).awaitTermination()
-    got = sorted((r["readings_id"], r["temperature"] is not None, r["date"])
-                 for r in job.readings().collect())
-    assert [g[0] for g in got] == [1, 2, 3, 5, 6]
-    assert got[-1][2] == dt.date(2020, 6, 1)
+    got = {r["readings_id"]: r["date"] for r in job.readings().collect()}
+    assert sorted(got) == [7, 8, 19, 41, 52]
+    assert got[8] == dt.date(2023, 12, 1)
     dead = job.dead_letters().collect()
-    assert sorted(d["offset"] for d in dead) == [3, 6, 7, 8, 9, 10, 11, 12]
+    assert sorted(d["offset"] for d in dead) == [3, 6, 7, 8, 9, 10, 11, 12, 13]
     assert all(d["error"] for d in dead)
 
 
@@ -94,12 +94,12 @@ def test_router_keeps_topics_apart_and_drops_redeliveries(spark):
         .count() == 0
 
 
-VIEWS = [("a.example", dt.datetime(2019, 1, 1, 10, tzinfo=UTC), 1),
-         ("a.example", dt.datetime(2019, 2, 2, tzinfo=UTC), 2),
-         ("a.example", dt.datetime(2019, 2, 1, tzinfo=UTC), 3),
-         ("a.example", dt.datetime(2020, 1, 1, tzinfo=UTC), 6),
-         ("A.example ", dt.datetime(2020, 1, 1, tzinfo=UTC), 6),
-         ("a.example", dt.datetime(2019, 2, 1, tzinfo=UTC), 3)]
+VIEWS = [("shop.test", dt.datetime(2021, 3, 9, 7, tzinfo=UTC), 4),
+         ("shop.test", dt.datetime(2021, 5, 20, tzinfo=UTC), 10),
+         ("shop.test", dt.datetime(2021, 5, 2, tzinfo=UTC), 5),
+         ("shop.test", dt.datetime(2022, 1, 15, tzinfo=UTC), 8),
+         ("Shop.test ", dt.datetime(2022, 1, 15, tzinfo=UTC), 7),
+         ("shop.test", dt.datetime(2021, 5, 2, tzinfo=UTC), 5)]
 
 
 def test_view_cascade_golden_and_batch_split(spark):
@@ -111,12 +111,12 @@ def test_view_cascade_golden_and_batch_split(spark):
            .parquet(folder))
     cascade.start(src).awaitTermination()
     yearly = sorted(tuple(r) for r in cascade.read("yearly").collect())
-    assert yearly == [("A.example ", 2020, 6), ("a.example", 2019, 9), ("a.example", 2020, 6)]
+    assert yearly == [("Shop.test ", 2022, 7), ("shop.test", 2021, 24), ("shop.test", 2022, 8)]
     monthly = sorted(tuple(r) for r in cascade.read("monthly").collect())
-    assert monthly == [("A.example ", dt.date(2020, 1, 1), 6),
-                       ("a.example", dt.date(2019, 1, 1), 1),
-                       ("a.example", dt.date(2019, 2, 1), 8),
-                       ("a.example", dt.date(2020, 1, 1), 6)]
+    assert monthly == [("Shop.test ", dt.date(2022, 1, 1), 7),
+                       ("shop.test", dt.date(2021, 3, 1), 4),
+                       ("shop.test", dt.date(2021, 5, 1), 20),
+                       ("shop.test", dt.date(2022, 1, 1), 8)]
 
 
 def test_rerunning_a_batch_replaces_its_partials(spark):
@@ -127,7 +127,7 @@ def test_rerunning_a_batch_replaces_its_partials(spark):
     cascade.apply_batch(second, 1)
     cascade.apply_batch(second, 1)
     assert sorted(tuple(r) for r in cascade.read("yearly").collect()) == [
-        ("A.example ", 2020, 6), ("a.example", 2019, 9), ("a.example", 2020, 6)]
+        ("Shop.test ", 2022, 7), ("shop.test", 2021, 24), ("shop.test", 2022, 8)]
 
 
 def test_query_log_counters_count_copies_once_across_batches(spark, sf0001):
@@ -168,7 +168,7 @@ def test_compacting_partials_keeps_results(spark):
     cascade.apply_batch(spark.createDataFrame([VIEWS[0]], schemas.HOURLY_VIEWS), len(VIEWS))
     cascade.compact("yearly", len(VIEWS))
     after = sorted(tuple(r) for r in cascade.read("yearly").collect())
-    assert after == [("A.example ", 2020, 6), ("a.example", 2019, 10), ("a.example", 2020, 6)]
+    assert after == [("Shop.test ", 2022, 7), ("shop.test", 2021, 28), ("shop.test", 2022, 8)]
 
 
 def test_compacting_the_change_store_keeps_the_mirror(spark):
@@ -198,7 +198,7 @@ def test_cascade_compacts_while_streaming(spark):
         cascade.apply_batch(spark.createDataFrame([row], schemas.HOURLY_VIEWS), i)
     cascade.apply_batch(spark.createDataFrame([VIEWS[4]], schemas.HOURLY_VIEWS), 4)
     assert sorted(tuple(r) for r in cascade.read("yearly").collect()) == [
-        ("A.example ", 2020, 6), ("a.example", 2019, 9), ("a.example", 2020, 6)]
+        ("Shop.test ", 2022, 7), ("shop.test", 2021, 24), ("shop.test", 2022, 8)]
     assert cascade.partials("monthly").count() < len(VIEWS)
 
 
@@ -214,3 +214,16 @@ def test_cdc_mirror_compacts_while_streaming(spark, sf0001):
     expected = cdc_apply(changes, "order_id", "lsn", columns=streams.STATE)
     assert sorted(mirror.mirror().collect()) == sorted(expected.collect())
     assert mirror.changes().count() < changes.count()
+
+
+def test_folder_tables_and_old_files_are_streamed_whole(spark, sf0001):
+    folder = fresh("folder-tables")
+    views = spark.read.parquet(os.path.join(sf0001, "hourly_views.parquet"))
+    views.repartition(3).write.parquet(f"{folder}/hourly_views.parquet")
+    old = next(f for f in os.listdir(f"{folder}/hourly_views.parquet") if f.startswith("part-"))
+    os.utime(f"{folder}/hourly_views.parquet/{old}", (1_600_000_000, 1_600_000_000))
+
+    def yearly(data_dir):
+        return sorted(map(tuple, streams.run_rollup_views_cascade(spark, data_dir).collect()))
+
+    assert yearly(folder) == yearly(sf0001) != []
