@@ -10,6 +10,8 @@ group meet in one task, and that step is a spillable sort, not a hash map.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import and_, or_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,17 +76,19 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     aggs, finals = [], []
     for p, name in zip(probs, names):
         if method == "linear":
-            # Position and weights in double precision, the way SQL engines
-            # interpolate, so half-way results round the same way.
-            pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
-            lo, hi = F.floor(pos), F.ceil(pos)
+            # The position is a fraction of whole numbers and the only division
+            # comes last, so a half-way result of integers is exactly x.5.
+            num, den = Decimal(str(p)).as_integer_ratio()
+            pos = F.lit(num) * (F.col("_n") - 1)
+            lo, rest = F.floor(pos / den), pos % den
+            hi = lo + F.when(rest > 0, 1).otherwise(0)
             aggs += [F.max(F.when(covers(lo), v)).alias(f"_{name}_lo"),
                      F.max(F.when(covers(hi), v)).alias(f"_{name}_hi"),
-                     F.max(pos - lo).cast("double").alias(f"_{name}_frac")]
+                     F.max(rest).alias(f"_{name}_rest")]
             lo_v = F.col(f"_{name}_lo").cast("double")
             hi_v = F.col(f"_{name}_hi").cast("double")
-            frac = F.col(f"_{name}_frac")
-            finals.append((lo_v + (hi_v - lo_v) * frac).alias(name))
+            rest = F.col(f"_{name}_rest")
+            finals.append(((lo_v * (den - rest) + hi_v * rest) / den).alias(name))
         else:
             # Nearest rank in exact decimal arithmetic: ceil(p * n), 1-based.
             pd = F.lit(Decimal(str(p))).cast("decimal(20,10)")
@@ -159,32 +163,25 @@ def with_total_level(df: DataFrame, key_cols: Sequence[str],
     return out
 
 
-def top_k_distinct(df: DataFrame, key_cols: Sequence[str], order: Sequence, k: int,
-                   max_rows: int = 1_000_000) -> DataFrame:
+def top_k_distinct(df: DataFrame, key_cols: Sequence[str], order: Sequence, k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` counting rows equal in ``key_cols``
     once, for tables whose rows equal in the key are exact copies.
 
-    Copies sort next to each other, so the first ``k`` distinct keys are
-    among the first ``n`` rows as soon as those hold ``k`` distinct keys.
-    Each round takes the first ``n`` rows with a per-partition heap (no full
-    shuffle) and doubles ``n`` until enough keys are found or the table is
-    exhausted.  Only ``n`` rows reach the driver; ``max_rows`` bounds ``n``,
-    beyond which the full de-duplicating sort is used instead.
+    The keys are found first, with a per-partition heap over the key and order
+    columns (no full shuffle); where copies fill the heap, the next pass leaves
+    out the keys already found.  Only keys reach the driver, at most ``2 * k``
+    a pass; the rows themselves are then read by key and stay in Spark.
     """
-    spark = df.sparkSession
     keys = list(key_cols)
-    n = max(2 * k, 16)
-    while n <= max_rows:
-        head = df.orderBy(*order).limit(n).collect()
-        seen, picked = set(), []
-        for row in head:
-            key = tuple(row[c] for c in keys)
-            if key not in seen:
-                seen.add(key)
-                picked.append(row)
-            if len(picked) == k:
-                break
-        if len(picked) == k or len(head) < n:
-            return spark.createDataFrame(picked, df.schema)
-        n *= 2
-    return df.dropDuplicates(keys).orderBy(*order).limit(k)
+
+    def has_key_in(rows: list) -> Column:
+        equal = [reduce(and_, [F.col(c).eqNullSafe(row[c]) for c in keys]) for row in rows]
+        return reduce(or_, equal, F.lit(False))
+
+    found: list = []
+    while len(found) < k:
+        head = df.where(~has_key_in(found)).orderBy(*order).limit(2 * k).select(*keys).collect()
+        found += list(dict.fromkeys(head))[:k - len(found)]
+        if len(head) < 2 * k:
+            break
+    return df.where(has_key_in(found)).dropDuplicates(keys).orderBy(*order)

@@ -4,8 +4,8 @@ backup, compaction and a storage inventory.
 
 All jobs run on :class:`~olapkit.storage.PartitionedTable` or
 :class:`~olapkit.storage.VersionedTable` locations below the shared folder:
-new data is written before the table is switched to it, and nothing is
-deleted.
+new data is written before the table is switched to it.  Retention and tiering
+then delete the folders they replaced, as far as the same table object wrote them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from typing import Sequence
 import sys
 
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -283,7 +284,9 @@ def expire_rows(table: PartitionedTable, as_of: datetime, retention_days: int,
 
     Partitions whose rows all expire are dropped from the table; partitions
     holding both kinds are rewritten without the expired rows (a new version
-    written before the switch); other partitions are untouched."""
+    written before the switch); other partitions are untouched.  The replaced
+    files are deleted after the switch if ``table`` wrote them; ``removed``
+    lists their folders."""
     cutoff = as_utc(as_of).date() - timedelta(days=retention_days)
     rows = table.read()
     expired = F.col(date_col) <= F.lit(cutoff)
@@ -296,7 +299,7 @@ def expire_rows(table: PartitionedTable, as_of: datetime, retention_days: int,
         keep = rows.where(F.col(table.column).cast("string").isin(rewrite) & ~expired)
         table.write_partitions(keep, sort_cols=QUERY_LOG_SORT)
     table.drop_partitions(drop)
-    return {"dropped": drop, "rewritten": rewrite}
+    return {"dropped": drop, "rewritten": rewrite, "removed": table.remove_replaced()}
 
 
 def run_expire_rows_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +326,8 @@ def apply_tiers(table: PartitionedTable, as_of: datetime,
                 rules: Sequence[tuple[int, str]] = DEFAULT_TIER_RULES) -> list:
     """Moves each partition to the volume its age rule names.  A partition
     already on its volume is not touched, so rerunning after a rule change
-    moves only what the change affects.  Returns the moves made."""
+    moves only what the change affects.  The copy on the old volume is deleted
+    once the new one is live, if ``table`` wrote it.  Returns the moves made."""
     as_of_day = as_utc(as_of).date()
     live = table.live().withColumn(
         "target", volume_for_age(F.datediff(F.lit(as_of_day),
@@ -335,6 +339,7 @@ def apply_tiers(table: PartitionedTable, as_of: datetime,
         parts = [m["partition"] for m in moves if m["target"] == target]
         table.write_partitions(rows.where(F.col(table.column).cast("string").isin(parts)),
                                volume=target, sort_cols=QUERY_LOG_SORT)
+    table.remove_replaced()
     return [(m["partition"], m["volume"], m["target"]) for m in moves]
 
 
@@ -355,17 +360,23 @@ def _canonical(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
+def checksum(df: DataFrame) -> tuple:
+    """Number of rows and the sum of their hashes: equal for equal multisets, in one pass."""
+    rows = _canonical(df)
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(
+        F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in rows.columns]))
+        .cast("decimal(38,0)"))).first())
+
+
 def backup_partition(table: PartitionedTable, partition: date, target: str) -> DataFrame:
     """Copies one partition to ``target`` as plain Parquet, rereads it and
-    checks it equals the source partition as a multiset."""
+    compares its checksum with that of the source partition."""
     source = table.read().where(F.col(table.column) == F.lit(partition))
     source.write.mode("append").option("compression", "zstd").parquet(target)
     spark = table.spark
     reread = spark.read.schema(table.schema).parquet(target)
-    a, b = _canonical(source), _canonical(reread)
-    n = reread.count()
-    verified = (n == source.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())
-    return spark.createDataFrame([(partition, n, verified)],
+    copied = checksum(reread)
+    return spark.createDataFrame([(partition, copied[0], copied == checksum(source))],
                                  "partition date, row_count bigint, verified boolean")
 
 
@@ -389,8 +400,9 @@ def _footer_sizes(batches):
     for pdf in batches:
         out = []
         for path in pdf["file_path"]:
-            local = path[len("file:"):] if path.startswith("file:") else path
-            meta = pq.ParquetFile(local).metadata
+            store, name = FileSystem.from_uri(path)
+            with store.open_input_file(name) as file:
+                meta = pq.ParquetFile(file).metadata
             comp = unc = 0
             for g in range(meta.num_row_groups):
                 rg = meta.row_group(g)

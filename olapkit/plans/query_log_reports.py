@@ -21,8 +21,8 @@ from olapkit.functions.text import collapse_whitespace
 from olapkit.functions.time import time_bucket
 from olapkit.operators.aggregates import exact_quantiles, sparkbars, top_k_distinct
 from olapkit.plans.common import (END_TYPES, EVENT_KEY, as_utc, day, events, read_log, ts)
-from olapkit.plans.sqltext import (AS_OF, event_once, profile_event, readable_quantity_sql,
-                                   readable_size_sql)
+from olapkit.plans.sqltext import (AS_OF, event_once, interpolated_sql, profile_event,
+                                   readable_quantity_sql, readable_size_sql)
 
 # ProfileEvents counters read by the reports.
 CPU_TIME = "OSCPUVirtualTimeMicroseconds"
@@ -340,6 +340,11 @@ def report_slow_query_runs(query_log: DataFrame, fingerprint: int | None = None)
     finished = query_log.where(F.col("type") == "QueryFinish")
     if fingerprint is not None:
         finished = finished.where(F.col("normalized_query_hash") == F.lit(fingerprint))
+    else:
+        # A one-row side: the join is a broadcast of a single key, and leaves
+        # only that fingerprint's rows to be made distinct.
+        finished = finished.join(F.broadcast(most_frequent_fingerprint(query_log)),
+                                 "normalized_query_hash")
     base = events(finished.select(
         "query_id", "type", "normalized_query_hash", "read_rows", "read_bytes",
         "query_duration_ms", "result_rows", "event_time_microseconds",
@@ -348,10 +353,6 @@ def report_slow_query_runs(query_log: DataFrame, fingerprint: int | None = None)
         map_value("ProfileEvents", SOURCE_BYTES).alias("_source")),
         ["normalized_query_hash", "read_rows", "read_bytes", "query_duration_ms",
          "result_rows", "event_time_microseconds", "os_cpu_wait", "_cache", "_source"])
-    if fingerprint is None:
-        # A one-row side: the join is a broadcast of a single key.
-        base = base.join(F.broadcast(most_frequent_fingerprint(query_log)),
-                         "normalized_query_hash")
     return (base.select("query_id", "normalized_query_hash", "type", "read_rows",
                         "os_cpu_wait", readable_size("_cache").alias("read_from_cache"),
                         readable_size("_source").alias("read_from_storage"),
@@ -421,9 +422,10 @@ def report_insert_sizes(query_log: DataFrame, query_id: str | None = None,
         ids = query_log.sparkSession.createDataFrame([(query_id,)], "query_id string")
     statement = (probe.join(F.broadcast(ids), "query_id").select("query").limit(1))
     kept = query_log.where(F.col("event_time") > ts(as_of - timedelta(hours=10)))
-    base = events(kept, ["event_time", "query", "exception", "written_rows"])
-    # The statement side holds one row; broadcasting it is bounded.
-    base = base.join(F.broadcast(statement), "query")
+    # The statement side holds one row; broadcasting it is bounded.  Texts end
+    # here: only the statement's own runs are made distinct.
+    base = events(kept.join(F.broadcast(statement), "query"),
+                  ["event_time", "exception", "written_rows"])
     ok_insert = (F.col("type") == "QueryFinish") & (F.col("exception") == "")
     return (base.groupBy(F.date_trunc("hour", "event_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("queries"),
@@ -743,14 +745,14 @@ WITH k AS (
 SELECT CASE WHEN GROUPING(hr) = 1 THEN NULL ELSE hr END AS ts, GROUPING(hr) = 1 AS is_total,
   COUNT(DISTINCT h) AS unique_query, COUNT(*) AS query_count,
   CAST(round_even(COUNT(*) / 3600.0, 0) AS BIGINT) AS qps,
-  MIN(d) AS duration_min, CAST(round_even(quantile_cont(d, 0.5), 0) AS BIGINT) AS duration_p50,
-  CAST(round_even(quantile_cont(d, 0.9), 0) AS BIGINT) AS duration_p90, MAX(d) AS duration_max,
-  {readable_size_sql('MIN(m)')} AS mem_min, {readable_size_sql('quantile_cont(m, 0.5)')} AS mem_p50,
-  {readable_size_sql('quantile_cont(m, 0.9)')} AS mem_p90, {readable_size_sql('MAX(m)')} AS mem_max,
-  MIN(c) AS cpu_min, CAST(round_even(quantile_cont(c, 0.5), 0) AS BIGINT) AS cpu_p50,
-  CAST(round_even(quantile_cont(c, 0.9), 0) AS BIGINT) AS cpu_p90, MAX(c) AS cpu_max,
-  MIN(w) AS cpu_wait_min, CAST(round_even(quantile_cont(w, 0.5), 0) AS BIGINT) AS cpu_wait_p50,
-  CAST(round_even(quantile_cont(w, 0.9), 0) AS BIGINT) AS cpu_wait_p90, MAX(w) AS cpu_wait_max
+  MIN(d) AS duration_min, CAST(round_even({interpolated_sql('d', 5)}, 0) AS BIGINT) AS duration_p50,
+  CAST(round_even({interpolated_sql('d', 9)}, 0) AS BIGINT) AS duration_p90, MAX(d) AS duration_max,
+  {readable_size_sql('MIN(m)')} AS mem_min, {readable_size_sql(interpolated_sql('m', 5))} AS mem_p50,
+  {readable_size_sql(interpolated_sql('m', 9))} AS mem_p90, {readable_size_sql('MAX(m)')} AS mem_max,
+  MIN(c) AS cpu_min, CAST(round_even({interpolated_sql('c', 5)}, 0) AS BIGINT) AS cpu_p50,
+  CAST(round_even({interpolated_sql('c', 9)}, 0) AS BIGINT) AS cpu_p90, MAX(c) AS cpu_max,
+  MIN(w) AS cpu_wait_min, CAST(round_even({interpolated_sql('w', 5)}, 0) AS BIGINT) AS cpu_wait_p50,
+  CAST(round_even({interpolated_sql('w', 9)}, 0) AS BIGINT) AS cpu_wait_p90, MAX(w) AS cpu_wait_max
 FROM k GROUP BY ROLLUP (hr)
 """
 

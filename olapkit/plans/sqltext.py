@@ -38,3 +38,10 @@ def event_once(where: str = "TRUE", table: str = "query_log") -> str:
 
 def profile_event(key: str) -> str:
     return f"COALESCE(ProfileEvents['{key}'], 0)"
+
+
+def interpolated_sql(column: str, tenths: int) -> str:
+    """The quantile ``tenths / 10`` between order statistics, with one division at the end."""
+    values, at = f"list_sort(list({column}))", f"({tenths} * (COUNT({column}) - 1))"
+    return (f"(({values}[{at} // 10 + 1] * (10 - {at} % 10)"
+            f" + COALESCE({values}[{at} // 10 + 2], 0) * ({at} % 10)) / 10)")

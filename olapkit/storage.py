@@ -99,7 +99,8 @@ class PartitionedTable:
     it; rewriting a partition writes a new version first and then appends a
     manifest record, so readers never see a half-written partition and a
     failed job leaves the table as it was.  One writer at a time.  Superseded
-    versions are not read; removing their files is left to the operator.
+    versions are not read.  :meth:`remove_replaced` deletes those that the same
+    object wrote; removing versions of earlier runs is left to the operator.
     The manifest holds one record per partition change, so it stays small
     (days, not rows) and is read with a filter on the latest records.
     """
@@ -111,6 +112,7 @@ class PartitionedTable:
         self.column = column
         self.schema = schema
         self.default_volume = default_volume
+        self._folders: dict[tuple[str, int], str] = {}
 
     @property
     def manifest_path(self) -> str:
@@ -165,9 +167,27 @@ class PartitionedTable:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.partitionBy(c, "v").parquet(self.volume_path(volume))
-        # Partition values only: bounded by the number of partitions written.
-        values = [r[0] for r in df.select(F.col(c).cast("string")).distinct().collect()]
-        self._record([(p, volume, version, False) for p in values])
+        # What was written, by folder: bounded by the number of partitions.
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        written = (self.spark.read.schema(self._stored_schema()).parquet(self.volume_path(volume))
+                   .where(F.col("v") == version)
+                   .select(F.col(c).cast("string"), folder).distinct().collect())
+        self._folders.update({(value, version): path for value, path in written})
+        self._record([(value, volume, version, False) for value, _ in written])
+
+    def remove_replaced(self) -> list[str]:
+        """Deletes the version folders that this object wrote and that are no
+        longer live, and returns them.  Readers that started before the table
+        was switched must have finished."""
+        live = {(r["partition"], r["version"]) for r in self.live().collect()}
+        replaced = [key for key in self._folders if key not in live]
+        jvm, removed = self.spark._jvm, []
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        for key in replaced:
+            removed.append(self._folders.pop(key))
+            path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(removed[-1]))
+            path.getFileSystem(settings).delete(path, True)
+        return removed
 
     def drop_partitions(self, values: Sequence[str]) -> None:
         self._record([(str(p), "", 0, True) for p in values])
@@ -187,9 +207,7 @@ class PartitionedTable:
         by_volume: dict[str, list[str]] = {}
         for r in live:
             by_volume.setdefault(r["volume"], []).append(f"{r['partition']}/{r['version']}")
-        data_schema = StructType([f for f in self.schema.fields if f.name != self.column]
-                                 + [StructField(self.column, self._column_type()),
-                                    StructField("v", LongType())])
+        data_schema = self._stored_schema()
         for volume, keys in sorted(by_volume.items()):
             df = (self.spark.read.schema(data_schema).parquet(self.volume_path(volume))
                   .where(F.concat_ws("/", F.col(self.column).cast("string"),
@@ -207,5 +225,7 @@ class PartitionedTable:
         cols = [f.name for f in self.schema.fields] + (["_volume"] if with_location else [])
         return out.select(*cols)
 
-    def _column_type(self):
-        return next(f.dataType for f in self.schema.fields if f.name == self.column)
+    def _stored_schema(self) -> StructType:
+        """The table's columns as they lie in its folders: partition and version last."""
+        return StructType([f for f in self.schema.fields if f.name != self.column]
+                          + [self.schema[self.column], StructField("v", LongType())])

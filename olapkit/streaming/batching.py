@@ -2,8 +2,7 @@
 
 Clients land each insert as a small file in a spool folder (an insert is
 acknowledged once its file is durable).  A stream with a timed trigger picks
-up what landed during the flush interval, bounded by ``max_files`` inserts
-per flush, and writes it as a few large files sized by ``target_file_rows``.
+up what landed during the flush interval, bounded by ``max_bytes`` a flush, and writes it as a few large files sized by ``target_file_rows``.
 The stream checkpoint records which spool files were flushed, so a restart
 neither loses nor repeats an insert.
 """
@@ -33,10 +32,10 @@ class InsertBatcher:
     def table_path(self) -> str:
         return f"{self.root}/table"
 
-    def spool_stream(self, spool: str, max_files: int = 100_000,
+    def spool_stream(self, spool: str, max_bytes: int = 256 << 20,
                      file_format: str = "parquet") -> DataFrame:
         return (self.spark.readStream.schema(self.schema).format(file_format)
-                .option("maxFilesPerTrigger", max_files)
+                .option("maxBytesPerTrigger", max_bytes)
                 .option("maxFileAge", ANY_AGE)
                 .option("recursiveFileLookup", "true").load(spool))
 

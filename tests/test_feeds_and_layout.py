@@ -229,6 +229,12 @@ def test_token_index_never_loses_rows(spark, sf0001):
     assert substring.count() >= rows.count()
 
 
+def unread_files(table) -> int:
+    """Data files below the table's root that hold no row of the table."""
+    stored = sum(name.endswith(".parquet") for _, _, names in os.walk(table.root) for name in names)
+    return stored - table.read().select(F.input_file_name()).distinct().count()
+
+
 def test_ttl_tiers_backup_and_inventory(spark, sf0001):
     log = query_log(spark, sf0001)
     counts = {r[0]: r[1] for r in log.groupBy("event_date").count().collect()}
@@ -254,6 +260,7 @@ def test_ttl_tiers_backup_and_inventory(spark, sf0001):
         age = (dt.date(2026, 10, 15) - day).days
         assert volume == ("cold" if age >= 20 else "warm" if age >= 2 else "default")
     assert table.read().count() == log.count()
+    assert unread_files(table) == 0
 
     backup = layout.backup_partition(table, dt.date(2026, 10, 7), fresh("backup") + "/p")
     assert tuple(backup.first()) == (dt.date(2026, 10, 7), counts[dt.date(2026, 10, 7)], True)
@@ -261,7 +268,7 @@ def test_ttl_tiers_backup_and_inventory(spark, sf0001):
     result = layout.expire_rows(table, dt.datetime(2026, 11, 5, tzinfo=UTC), 30)
     kept = {r[0]: r[1] for r in table.read().groupBy("event_date").count().collect()}
     assert kept == {d: n for d, n in counts.items() if d + dt.timedelta(days=30) > dt.date(2026, 11, 5)}
-    assert result["dropped"]
+    assert result["dropped"] and unread_files(table) == 0
 
 
 def test_sorted_copy_follows_appends(spark, sf0001):
@@ -332,3 +339,33 @@ def test_headerless_csv_keeps_bad_lines(spark):
     rows = read_headerless_csv(spark, folder, declared, bad_record_column="_bad").collect()
     assert [(r["volume"], r["_bad"]) for r in rows] == [
         (7, None), (None, "2024-05-01 11:00:00, seven")]
+
+
+def test_retention_keeps_files_of_earlier_runs(spark, sf0001):
+    root = fresh("earlier")
+    layout.write_sorted_partitions(query_log(spark, sf0001), layout.query_log_table(spark, root))
+    later = layout.query_log_table(spark, root)
+    result = layout.expire_rows(later, dt.datetime(2026, 11, 5, tzinfo=UTC), 30)
+    assert result["dropped"] and result["removed"] == [] and unread_files(later) > 0
+
+
+def test_checksum_tells_multisets_apart(spark):
+    def of(rows):
+        return layout.checksum(spark.createDataFrame(rows, "a string, b string, m map<string,int>"))
+
+    rows = [("x", None, {"k": 1, "l": 2}), ("x", None, {"k": 1, "l": 2}), (None, "x", None)]
+    assert of(rows) == of([rows[2], ("x", None, {"l": 2, "k": 1}), rows[0]])
+    assert of(rows) != of([rows[0], rows[2], rows[2]])
+    assert of(rows) != of([(None, "x", {"k": 1, "l": 2}), rows[0], rows[2]])
+
+
+def test_insert_batches_are_bounded_by_bytes(spark):
+    spool, root = fresh("spool"), fresh("batched")
+    rows = [(f"{i}.example", dt.datetime(2024, 5, 1), i) for i in range(6)]
+    for row in rows:
+        spark.createDataFrame([row], schemas.HOURLY_VIEWS).coalesce(1).write.mode("append").parquet(spool)
+    one = max(os.path.getsize(os.path.join(spool, f)) for f in os.listdir(spool) if f.endswith(".parquet"))
+    out = views.batch_small_inserts(spark, spool, root, flush_seconds=1, max_bytes=3 * one)
+    assert sorted(tuple(r) for r in out.collect()) == rows
+    batches = [name for name in os.listdir(f"{root}/table") if name.startswith("batch_id=")]
+    assert len(batches) == 2

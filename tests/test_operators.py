@@ -226,3 +226,9 @@ def test_top_k_distinct_with_many_copies_at_the_top(spark):
     assert got == ["a", "b", "c", "d"]
     everything = top_k_distinct(df, ["query_id", "type"], order, 10).collect()
     assert [r["query_id"] for r in everything] == ["a", "b", "c", "d", "e", "f"]
+
+
+def test_half_way_quantiles_are_exact(spark):
+    from olapkit.operators.aggregates import exact_quantiles
+    df = spark.createDataFrame([(355720 + i,) for i in range(6)], "v bigint")
+    assert tuple(exact_quantiles(df, [], "v", [0.5, 0.9, 0.3]).first()) == (355722.5, 355724.5, 355721.5)
