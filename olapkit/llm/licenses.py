@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from olapkit.session import ensure_checkpoint_dir
+
 #: Usual short notices of common licences.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -78,6 +80,9 @@ def scan_licences(files: DataFrame, known: DataFrame, least: float = 0.6) -> Dat
     best = F.min(F.struct((-F.col("similarity")).alias("distance"), "licence"))
     own = (found.groupBy("path").agg(best.alias("best"))
            .select("path", "best.licence", (-F.col("best.distance")).alias("similarity")))
+    # Read by three joins below: one short row a file is kept, so texts are searched once for all.
+    ensure_checkpoint_dir(files.sparkSession)
+    own = own.checkpoint()
     parent = F.regexp_replace("path", "/?[^/]*$", "")
     paths = files.select("path").distinct().withColumn("folder", parent)
     stated = (own.where(F.col("path").rlike(LICENCE_FILE)).withColumn("above", parent)
