@@ -77,8 +77,9 @@ def load_price_paid(raw: DataFrame, root: str, shards: int = 4) -> DataFrame:
     try:
         good = (typed.where(F.col("_reason").isNull()).select(*SALES_COLUMNS)
                 .withColumn("shard", F.pmod(F.xxhash64(*SALES_COLUMNS), F.lit(shards))))
-        (good.repartition(shards, "shard")
-         .sortWithinPartitions("shard", "postcode1", "postcode2", "addr1", "addr2")
+        # Ranges of the sort order: a large shard is written by many tasks.
+        order = ["shard", "postcode1", "postcode2", "addr1", "addr2"]
+        (good.repartitionByRange(*order).sortWithinPartitions(*order)
          .write.mode("append").partitionBy("shard").parquet(f"{root}/sales"))
         (typed.where(F.col("_reason").isNotNull())
          .select(F.col("_raw").alias("row"), F.col("_reason").alias("reason"))
