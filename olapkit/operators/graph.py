@@ -41,15 +41,16 @@ def walk_to_root(edges: DataFrame, node: str, parent: str,
         F.when(F.col(parent).isNull(), F.col(node)).alias("_root"),
         F.when(F.col(parent).isNull(), F.lit(0)).cast("long").alias("_depth"),
         F.col(parent).isNull().alias("_done"))
+    if checkpoint:
+        state = state.checkpoint()
+    settled, pending = state.where("_done"), state.where("not _done")
     for _ in range(max_rounds):
-        if checkpoint:
-            state = state.checkpoint()
-        pending = state.where(~F.col("_done"))
         if pending.isEmpty():
             break
-        ahead = state.select(*k, F.col("_node").alias("_anc"), F.col("_anc").alias("_a2"),
-                             F.col("_dist").alias("_d2"), F.col("_root").alias("_r2"),
-                             F.col("_depth").alias("_p2"), F.col("_done").alias("_done2"))
+        ahead = settled.unionByName(pending).select(
+            *k, F.col("_node").alias("_anc"), F.col("_anc").alias("_a2"),
+            F.col("_dist").alias("_d2"), F.col("_root").alias("_r2"),
+            F.col("_depth").alias("_p2"), F.col("_done").alias("_done2"))
         step = pending.join(ahead, k + ["_anc"], "left")
         finished = F.col("_done2").isNull() | F.col("_done2")
         moved = step.select(
@@ -59,9 +60,10 @@ def walk_to_root(edges: DataFrame, node: str, parent: str,
             F.when(F.col("_done2"), F.col("_r2")).alias("_root"),
             F.when(F.col("_done2"), F.col("_dist") + F.col("_p2")).alias("_depth"),
             finished.alias("_done"))
-        state = state.where(F.col("_done")).unionByName(moved)
-    else:
-        state = state.withColumn("_root", F.when(F.col("_done"), F.col("_root"))) \
-            .withColumn("_depth", F.when(F.col("_done"), F.col("_depth")))
+        # Only rows that moved are written again; finished ones stay where they are.
+        if checkpoint:
+            moved = moved.checkpoint()
+        settled, pending = settled.unionByName(moved.where("_done")), moved.where("not _done")
+    state = settled.unionByName(pending)
     return state.select(*k, F.col("_node").alias(node), F.col("_root").alias("root"),
                         F.col("_depth").cast("int").alias("depth"))

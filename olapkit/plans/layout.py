@@ -146,13 +146,15 @@ def build_set_index(stored: DataFrame, column: str, cap: int = 100) -> DataFrame
     return small.unionByName(large)
 
 
-def blocks_to_read(index: DataFrame, all_blocks: DataFrame, values: Sequence[int]) -> DataFrame:
-    """Blocks that may hold one of ``values``: over the cap, not indexed, or
-    with a recorded value in the list."""
-    hit = index.where((F.col("too_many") == 1) | F.col("value").isin(list(values)))
-    indexed = index.select("block").distinct()
-    unindexed = all_blocks.join(indexed, "block", "left_anti")
-    return hit.select("block").unionByName(unindexed).distinct()
+def read_but(stored: DataFrame, skipped: DataFrame) -> tuple[DataFrame, dict]:
+    """Rows of every stored file but those named in ``skipped.block``, which the scan leaves
+    unopened, and a report of files read and skipped.  A file that is not named, such as one
+    written after the index, is always read."""
+    # File names only, which the table's own file listing holds on the driver as well.
+    names = [r["block"] for r in skipped.select("block").collect()]
+    total = len(stored.inputFiles())
+    report = {"blocks_total": total, "blocks_read": total - len(names), "blocks_skipped": len(names)}
+    return stored.where(~F.col("_metadata.file_path").isin(names)), report
 
 
 def most_frequent(df: DataFrame, column: str, k: int) -> list:
@@ -161,38 +163,31 @@ def most_frequent(df: DataFrame, column: str, k: int) -> list:
     return [r[column] for r in rows]
 
 
-def skip_index_set(spark: SparkSession, table_path: str, values: Sequence[int] | None,
-                   index_path: str, schema, column: str = "normalized_query_hash",
-                   cap: int = 100) -> tuple[DataFrame, dict]:
-    """Builds and stores the per-block set index of ``column``, then returns
-    the rows with ``column IN values`` read from the candidate blocks only,
-    and a report of blocks read and skipped."""
-    stored = spark.read.schema(schema).parquet(table_path)
-    build_set_index(stored, column, cap).write.mode("append").parquet(index_path)
-    index = spark.read.schema(INDEX_SET_SCHEMA).parquet(index_path)
-    if values is None:
-        values = most_frequent(stored, column, 2)
-    all_blocks = stored.select(F.col("_metadata.file_path").alias("block")).distinct()
-    # File names only: one entry per stored file.
-    chosen = [r["block"] for r in blocks_to_read(index, all_blocks, values).collect()]
-    total = all_blocks.count()
-    report = {"blocks_total": total, "blocks_read": len(chosen),
-              "blocks_skipped": total - len(chosen), "values": list(values)}
-    if not chosen:
-        return spark.createDataFrame([], schema).select("query_id", "type", column), report
-    rows = (spark.read.schema(schema).parquet(*chosen)
-            .where(F.col(column).isin(list(values))).select("query_id", "type", column))
-    return rows, report
+def search_set_index(stored: DataFrame, index: DataFrame, values: Sequence[int],
+                     column: str = "normalized_query_hash") -> tuple[DataFrame, dict]:
+    """Rows with ``column IN values``, and a report of blocks read and skipped.
+
+    ``index`` is the stored result of :func:`build_set_index`, built once for any number of
+    searches.  A block is skipped only if its recorded set holds none of the values."""
+    hit = (F.col("too_many") == 1) | F.col("value").isin(list(values))
+    skipped = (index.groupBy("block").agg(F.coalesce(F.max(hit), F.lit(False)).alias("hit"))
+               .where(~F.col("hit")))
+    rows, report = read_but(stored, skipped)
+    return rows.where(F.col(column).isin(list(values))), report
 
 
 def run_skip_index_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of the two most frequent fingerprints, found through the index."""
     use_utc(spark)
     root = new_job_dir(spark, "skip_index_set")
-    log = read_log(spark, data_dir)
-    (log.repartitionByRange("event_date", *QUERY_LOG_SORT).sortWithinPartitions(*QUERY_LOG_SORT)
-     .write.option("maxRecordsPerFile", 256).parquet(f"{root}/blocks"))
-    rows, _ = skip_index_set(spark, f"{root}/blocks", None, f"{root}/index", schemas.QUERY_LOG)
-    return rows
+    column = "normalized_query_hash"
+    (read_log(spark, data_dir).repartitionByRange("event_date", *QUERY_LOG_SORT)
+     .sortWithinPartitions("event_date", *QUERY_LOG_SORT).write.parquet(f"{root}/blocks"))
+    stored = spark.read.schema(schemas.QUERY_LOG).parquet(f"{root}/blocks")
+    build_set_index(stored, column).write.parquet(f"{root}/index")
+    index = spark.read.schema(INDEX_SET_SCHEMA).parquet(f"{root}/index")
+    rows, _ = search_set_index(stored, index, most_frequent(stored, column, 2))
+    return rows.select("query_id", "type", column)
 
 
 # ---------------------------------------------------------------------------
@@ -219,40 +214,22 @@ def build_token_index(stored: DataFrame, column: str, filter_bytes: int = 256,
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pos % 64 as int))")).alias("bits")))
 
 
-def token_blocks(spark: SparkSession, index: DataFrame, all_blocks: DataFrame, token: str,
-                 filter_bytes: int = 256, hashes: int = 2) -> DataFrame:
-    """Blocks whose filter has every bit of ``token`` set, plus unindexed blocks."""
-    bits = filter_bytes * 8
-    probe = (spark.range(1).select(F.explode(F.array(*_bit_positions(F.lit(token), bits, hashes)))
-                                   .alias("pos")).distinct()
+def token_search(stored: DataFrame, index: DataFrame, column: str, token: str,
+                 filter_bytes: int = 256, hashes: int = 2) -> tuple[DataFrame, dict]:
+    """Rows whose ``column`` holds ``token`` as a whole token, and a report of blocks read and
+    skipped.
+
+    ``index`` is the stored result of :func:`build_token_index` with the same filter size, built
+    once for any number of searches.  A block is skipped if its filter lacks a bit of the token."""
+    positions = _bit_positions(F.lit(token), filter_bytes * 8, hashes)
+    probe = (stored.sparkSession.range(1).select(F.explode(F.array_distinct(F.array(*positions))).alias("pos"))
              .select(F.floor(F.col("pos") / 64).cast("long").alias("word"),
                      F.expr("shiftleft(1L, cast(pos % 64 as int))").alias("mask")))
-    needed = probe.count()
-    matched = (index.join(F.broadcast(probe), "word")
-               .where((F.col("bits").bitwiseAND(F.col("mask"))) != 0)
-               .groupBy("block").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") == needed).select("block"))
-    indexed = index.select("block").distinct()
-    return matched.unionByName(all_blocks.join(indexed, "block", "left_anti")).distinct()
-
-
-def token_search(spark: SparkSession, table_path: str, index_path: str, schema, column: str,
-                 token: str, columns: Sequence[str]) -> tuple[DataFrame, dict]:
-    """Rows whose ``column`` holds ``token`` as a whole token, reading only
-    blocks whose filter may contain it; also reports blocks read/skipped."""
-    stored = spark.read.schema(schema).parquet(table_path)
-    build_token_index(stored, column).write.mode("append").parquet(index_path)
-    index = spark.read.schema(TOKEN_INDEX_SCHEMA).parquet(index_path)
-    all_blocks = stored.select(F.col("_metadata.file_path").alias("block")).distinct()
-    chosen = [r["block"] for r in token_blocks(spark, index, all_blocks, token).collect()]
-    total = all_blocks.count()
-    report = {"blocks_total": total, "blocks_read": len(chosen),
-              "blocks_skipped": total - len(chosen)}
-    if not chosen:
-        return spark.createDataFrame([], schema).select(*columns), report
-    rows = (spark.read.schema(schema).parquet(*chosen)
-            .where(has_token(column, token)).select(*columns))
-    return rows, report
+    found = F.count(F.when(F.col("bits").bitwiseAND(F.col("mask")) != 0, 1))
+    skipped = (index.join(F.broadcast(probe), "word", "left").groupBy("block")
+               .agg(found.alias("found")).where(F.col("found") < probe.count()))
+    rows, report = read_but(stored, skipped)
+    return rows.where(has_token(column, token)), report
 
 
 def substring_search(spark: SparkSession, table_path: str, schema, column: str, text: str,
@@ -263,15 +240,16 @@ def substring_search(spark: SparkSession, table_path: str, schema, column: str,
 
 
 def run_token_search_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines about memory limits, found through the token filters."""
     use_utc(spark)
     root = new_job_dir(spark, "token_search_text_log")
     (read_log(spark, data_dir, "text_log").repartitionByRange("event_time")
-     .sortWithinPartitions("event_time")
-     .write.option("maxRecordsPerFile", 128).parquet(f"{root}/blocks"))
-    rows, _ = token_search(spark, f"{root}/blocks", f"{root}/index", schemas.TEXT_LOG,
-                           "message", "MEMORY",
-                           ["host", "event_time_microseconds", "message"])
-    return rows
+     .sortWithinPartitions("event_time").write.parquet(f"{root}/blocks"))
+    stored = spark.read.schema(schemas.TEXT_LOG).parquet(f"{root}/blocks")
+    build_token_index(stored, "message").write.parquet(f"{root}/index")
+    index = spark.read.schema(TOKEN_INDEX_SCHEMA).parquet(f"{root}/index")
+    rows, _ = token_search(stored, index, "message", "MEMORY")
+    return rows.select("host", "event_time_microseconds", "message")
 
 
 # ---------------------------------------------------------------------------

@@ -202,13 +202,25 @@ def test_set_index_never_loses_rows(spark, sf0001):
      .sortWithinPartitions("normalized_query_hash")
      .write.option("maxRecordsPerFile", 40).parquet(f"{root}/blocks"))
     hashes = [r[0] for r in log.select("normalized_query_hash").distinct().limit(3).collect()]
-    rows, report = layout.skip_index_set(spark, f"{root}/blocks", hashes, f"{root}/index",
-                                         schemas.QUERY_LOG, cap=5)
-    full = log.where(F.col("normalized_query_hash").isin(hashes)).select(
-        "query_id", "type", "normalized_query_hash")
-    assert sorted(rows.collect()) == sorted(full.collect())
+    stored = spark.read.schema(schemas.QUERY_LOG).parquet(f"{root}/blocks")
+    layout.build_set_index(stored, "normalized_query_hash", cap=5).write.parquet(f"{root}/index")
+    index = spark.read.schema(layout.INDEX_SET_SCHEMA).parquet(f"{root}/index")
+    columns = ["query_id", "type", "normalized_query_hash"]
+    for wanted in (hashes, hashes[:1], [-1]):
+        rows, report = layout.search_set_index(stored, index, wanted)
+        full = log.where(F.col("normalized_query_hash").isin(wanted))
+        assert sorted(rows.select(columns).collect()) == sorted(full.select(columns).collect())
+        assert report["blocks_skipped"] > 0
+        assert report["blocks_read"] + report["blocks_skipped"] == report["blocks_total"]
+        # The scan opens no other files than the report says.
+        assert rows.select(F.input_file_name()).distinct().count() <= report["blocks_read"]
+
+    # Files written after the index are read by every search.
+    log.limit(50).write.mode("append").parquet(f"{root}/blocks")
+    grown = spark.read.schema(schemas.QUERY_LOG).parquet(f"{root}/blocks")
+    rows, report = layout.search_set_index(grown, index, hashes)
+    assert rows.count() == grown.where(F.col("normalized_query_hash").isin(hashes)).count()
     assert report["blocks_skipped"] > 0
-    assert report["blocks_read"] + report["blocks_skipped"] == report["blocks_total"]
 
 
 def test_token_index_never_loses_rows(spark, sf0001):
@@ -216,9 +228,12 @@ def test_token_index_never_loses_rows(spark, sf0001):
     root = fresh("tokidx")
     text.write.option("maxRecordsPerFile", 20).parquet(f"{root}/blocks")
     cols = ["host", "event_time_microseconds", "message"]
+    stored = spark.read.schema(schemas.TEXT_LOG).parquet(f"{root}/blocks")
+    layout.build_token_index(stored, "message").write.parquet(f"{root}/index")
+    index = spark.read.schema(layout.TOKEN_INDEX_SCHEMA).parquet(f"{root}/index")
     for token in ["MEMORY", "Starting", "nothing0here"]:
-        rows, report = layout.token_search(spark, f"{root}/blocks", f"{root}/index-{token}",
-                                           schemas.TEXT_LOG, "message", token, cols)
+        rows, report = layout.token_search(stored, index, "message", token)
+        rows = rows.select(cols)
         pattern = f"(^|[^A-Za-z0-9]){token}([^A-Za-z0-9]|$)"
         brute = [tuple(r) for r in text.select(*cols).collect()
                  if r["message"] is not None and re.search(pattern, r["message"])]
