@@ -17,6 +17,7 @@ from olapkit.functions.collections import recode
 from olapkit.operators.aggregates import exact_quantiles
 from olapkit.session import new_job_dir, use_utc
 from olapkit.sources import schemas
+from olapkit.sources.files import read_headerless_csv
 from olapkit.sources.tables import read_table
 
 # Property type codes and their labels.
@@ -51,7 +52,9 @@ def typed_sales(raw: DataFrame) -> DataFrame:
                  .otherwise(F.expr("substring(postcode, instr(postcode, ' ') + 1)")))
     kind = _label("a", PROPERTY_TYPES)
     tenure = _label("c", TENURES)
+    malformed = F.col("_malformed").isNotNull() if "_malformed" in raw.columns else F.lit(False)
     reason = F.concat_ws("; ",
+                         F.when(malformed, F.lit("malformed line")),
                          F.when(price.isNull(), F.lit("bad price")),
                          F.when(date.isNull(), F.lit("bad date")),
                          F.when(kind.isNull(), F.lit("unknown property type")),
@@ -90,6 +93,13 @@ def load_price_paid(raw: DataFrame, root: str, shards: int = 4) -> DataFrame:
     return spark.read.schema(schemas.PRICE_PAID).parquet(f"{root}/sales").select(*SALES_COLUMNS)
 
 
+def load_price_paid_csv(spark: SparkSession, path: str, root: str, shards: int = 4) -> DataFrame:
+    """Loads headerless CSV files of property sales, 16 text fields a line.  A line with more or
+    fewer fields goes to the rejected rows."""
+    raw = read_headerless_csv(spark, path, schemas.PRICE_PAID_RAW, bad_record_column="_malformed")
+    return load_price_paid(raw, root, shards)
+
+
 def run_load_price_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return load_price_paid(read_table(spark, data_dir, "price_paid_raw"),

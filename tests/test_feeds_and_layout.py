@@ -384,3 +384,20 @@ def test_insert_batches_are_bounded_by_bytes(spark):
     assert sorted(tuple(r) for r in out.collect()) == rows
     batches = [name for name in os.listdir(f"{root}/table") if name.startswith("batch_id=")]
     assert len(batches) == 2
+
+
+def test_sales_load_from_headerless_csv(spark):
+    from olapkit.plans.price_paid import load_price_paid_csv
+    # Made-up sales: a good one, one with an unknown tenure and a line cut short.
+    lines = ['"{A1}","250000","2020-03-05 00:00","ZZ1 9AA","T","Y","F","THE ""OLD"" MILL, 2","","LOW LANE"'
+             ',"","FENTON","FENTON","MARSH","A","A"',
+             '"{A2}","90000","2021-04-01 00:00","ZZ1 9AB","F","N","X","7","","LOW LANE","","FENTON","FENTON"'
+             ',"MARSH","A","A"',
+             '"{A3}","90000","2021-04-01 00:00","ZZ1 9AB","F","N","L"']
+    source, root = fresh("sales-csv"), fresh("sales")
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{source}/files")
+    sales = load_price_paid_csv(spark, f"{source}/files", f"{root}/loaded").collect()
+    assert [(r["price"], r["postcode2"], r["type"], r["addr1"]) for r in sales] == [
+        (250000, "9AA", "terraced", 'THE "OLD" MILL, 2')]
+    rejected = spark.read.parquet(f"{root}/loaded/rejected").select("reason").collect()
+    assert sorted(r[0] for r in rejected) == ["malformed line", "unknown tenure"]
