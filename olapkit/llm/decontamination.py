@@ -167,8 +167,9 @@ def find_passages(docs: DataFrame, items: DataFrame, keep: list[str], window: in
     for block in range(blocks):
         part = items.where(place == block).distinct().toArrow()
         rows = list(zip(part["name"].to_pylist(), part["text"].to_pylist()))
-        found = search_block(found, rows, window, keep, text_column)
-        if block + 1 < blocks:
+        last = block + 1 == blocks
+        found = search_block(found, rows, window, keep if last else [*keep, text_column], text_column)
+        if not last:
             found = save(found, f"block-{block}")
     return found
 
