@@ -1,8 +1,8 @@
 """Removal of passages of several lines that repeat across documents.
 
-A document's lines are cut into chunks where a rolling hash over the hashes of neighbouring lines
-says so.  The cuts depend on the lines alone, so a passage is cut alike wherever it stands,
-whatever comes before it.  Chunks found in more than one place are compared byte by byte and
+Every place in a text has a window: the fewest lines that make a passage there.  Any longer passage
+is a chain of windows that overlap, so one that repeats is found whole, from its first line to its
+last, whatever surrounds it.  Windows found in more than one document are compared byte by byte and
 removed everywhere but from the document with the smallest id.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,113 +23,116 @@ from olapkit.llm.common import map_text, save, slices
 
 #: Lines end at line breaks; text without any is folded at the ends of sentences.
 LINE = re.compile(r"(?<=\n)|(?<=[.!?] )")
-#: Each seed cuts all texts anew: lines at the edge of a passage that one cutting leaves with
-#: their surroundings fall inside a chunk of another.
-SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-#: Lines that each seed's rolling hash spans: one finds its first cut in a passage sooner, two tell
-#: apart passages that share a line.
-SPANNED = (1, 2, 1)
-ROLL, SPREAD = np.uint64(0x100000001B3), np.uint64(0xFF51AFD7ED558CCD)
-#: Differing chunks of equal hash that are accepted; 64-bit hashes make even one unlikely.
+ROLL = np.uint64(0x9E3779B97F4A7C15)
+#: Differing windows of equal hash that are accepted; 64-bit hashes make even one unlikely.
 MAX_COLLISIONS = 10_000
 SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 
 
-def cut(docs: list[list[str]], min_words: int) -> tuple[np.ndarray, ...]:
-    """Chunks of at least two lines and ``min_words`` words, for lists of lines: document, first
-    line, end line and hash of each."""
-    sizes = np.fromiter(map(len, docs), np.int64, len(docs))
-    lines = [line.strip() for doc in docs for line in doc]
-    if not lines:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+def windows(docs: list[list[str]], min_words: int) -> tuple[np.ndarray, ...]:
+    """The shortest runs of at least two lines and ``min_words`` words, for lists of lines:
+    document, first line, end line and hash of each.
+
+    There is one from every line onwards and one from every line backwards, as far as the document
+    reaches.  Together those inside a passage cover all its lines: where the words behind a line
+    are too few for a window, those before it are not, or a window of its neighbours spans it.
+    Blank lines do not count."""
+    stripped = [[line.strip() for line in doc] for doc in docs]
+    place = np.fromiter((i for doc in stripped for i, line in enumerate(doc) if line), np.int64)
+    sizes = np.fromiter((sum(map(bool, doc)) for doc in stripped), np.int64, len(docs))
+    lines = [line for doc in stripped for line in doc if line]
     line = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-    words = np.fromiter((x.count(" ") + 1 for x in lines), np.int64, len(lines))
+    words = np.cumsum([0, *(x.count(" ") + 1 for x in lines)])
     doc, number = np.repeat(np.arange(len(docs)), sizes), np.arange(len(lines))
-    last = np.zeros(len(lines), bool)
-    last[np.cumsum(sizes)[sizes > 0] - 1] = True
-    found = []
-    for seed, spanned in zip(SEEDS, SPANNED):
-        rolled = line.copy()
-        for back in range(1, spanned):
-            rolled[back:] += line[:-back] * ROLL ** np.uint64(back)
-        mixed = (rolled ^ seed) * SPREAD
-        end = np.nonzero((mixed >> np.uint64(63) == 0) | last)[0]
-        start = np.concatenate([[0], end[:-1] + 1])
-        place = (number - np.repeat(start, end + 1 - start)).astype(np.uint64)
-        key = np.add.reduceat((line ^ seed) * (place * SPREAD + ROLL), start)
-        kept = (end > start) & (np.add.reduceat(words, start) >= min_words)
-        found.append((doc[start], start, end + 1, key))
-        found[-1] = tuple(x[kept] for x in found[-1])
-    doc, start, end, key = map(np.concatenate, zip(*found))
-    first = (np.cumsum(sizes) - sizes)[doc]
-    return doc, start - first, end - first, key
+    first = np.cumsum(sizes) - sizes
+    ahead = np.maximum(np.searchsorted(words, words[:-1] + min_words), number + 2)
+    back = np.minimum(np.searchsorted(words, words[1:] - min_words, "right") - 1, number - 1)
+    onwards = ahead <= (first + sizes)[doc]
+    backwards = back >= first[doc]
+    backwards[backwards] = ahead[back[backwards]] != number[backwards] + 1
+    start = np.concatenate([number[onwards], back[backwards]])
+    end = np.concatenate([ahead[onwards], number[backwards] + 1])
+    key, more = np.zeros(len(start), np.uint64), np.arange(len(start))
+    step = 0
+    while len(more):
+        key[more] = (key[more] ^ key[more] >> np.uint64(32)) * ROLL + line[start[more] + step]
+        step += 1
+        more = more[start[more] + step < end[more]]
+    return doc[start], place[start], place[end - 1] + 1, key
 
 
 def split_lines(texts: list[str | None]) -> list[list[str]]:
     return [LINE.split(t) if t else [] for t in texts]
 
 
-def list_chunks(docs: DataFrame, min_words: int) -> DataFrame:
-    """How often each document holds each chunk."""
+def list_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """The distinct windows of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            doc, _, _, key = cut(split_lines(batch["text"].to_pylist()), min_words)
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(doc)), pa.array(key.view(np.int64))],
-                                             names=["id", "chunk"])
-
-    kind = StructType([docs.schema["id"], StructField("chunk", LongType())])
+            doc, _, _, key = windows(split_lines(batch["text"].to_pylist()), min_words)
+            order = np.lexsort((key, doc))
+            doc, key = doc[order], key[order]
+            new = np.ones(len(doc), bool)
+            new[1:] = (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(doc[new])),
+                                              pa.array(key[new].view(np.int64))], names=["id", "window"])
+
+    kind = StructType([docs.schema["id"], StructField("window", LongType())])
     return docs.mapInArrow(run, kind)
 
 
 def pieces(docs: DataFrame, min_words: int) -> DataFrame:
-    """The text of every chunk that repeats, once for each slice of documents."""
+    """The text of every window that repeats, once for each slice of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines, known = split_lines(batch["text"].to_pylist()), batch["_repeated"].to_pylist()
-            found = {(k, "\n".join(map(str.strip, lines[d][a:b])))
+            found = {(k, "\n".join(filter(None, map(str.strip, lines[d][a:b]))))
                      for d, a, b, k in repeated(lines, known, min_words)}
-            yield pa.RecordBatch.from_pydict({"chunk": pa.array([k for k, _ in found], pa.int64()),
+            yield pa.RecordBatch.from_pydict({"window": pa.array([k for k, _ in found], pa.int64()),
                                               "piece": pa.array([p for _, p in found], pa.string())})
 
     return docs.select("text", "_repeated").where("_repeated is not null").mapInArrow(
-        run, "chunk long, piece string")
+        run, "window long, piece string")
 
 
 def repeated(lines: list[list[str]], known: list[list[int] | None],
              min_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """Document, first line, end line and hash of the chunks listed as repeated."""
+    """Document, first line, end line and hash of the windows listed as repeated."""
     known = [set(k or ()) for k in known]
-    doc, start, end, key = cut(lines, min_words)
-    for d, a, b, k in zip(doc.tolist(), start.tolist(), end.tolist(), key.view(np.int64).tolist()):
+    doc, start, end, key = windows(lines, min_words)
+    key = key.view(np.int64)
+    at = np.nonzero(np.isin(key, np.fromiter(chain.from_iterable(known), np.int64)))[0]
+    for d, a, b, k in zip(*(x[at].tolist() for x in (doc, start, end, key))):
         if k in known[d]:
             yield d, a, b, k
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", min_words: int = 10) -> DataFrame:
-    """Cut repeated chunks out of ``text`` and list them in ``removed`` (code point ranges of the
+    """Cut repeated passages out of ``text`` and list them in ``removed`` (code point ranges of the
     original text).
 
-    A chunk has at least two lines and ``min_words`` words.  It stays in the document with the
+    A passage has at least two lines and ``min_words`` words.  It stays in the document with the
     smallest id, in all the places it has there, and goes from all others; a repeat within one
     document alone stays.  Every removed line can thus still be read in some document of a
-    smaller id.  All rows are returned: a copy of an earlier document keeps its last scraps or
-    an empty text.  Null and empty texts and rows without id pass unchanged.  ``n_chars`` follows
-    the text where the column exists."""
+    smaller id.  All rows are returned: a copy of an earlier document keeps blank lines at most.  Null
+    and empty texts and rows without id pass unchanged.  ``n_chars`` follows the text where the
+    column exists."""
     rows = docs.select(F.col(id_column).alias("id"), "text").where("id is not null and text is not null")
-    chunks = save(list_chunks(rows, min_words).distinct(), "chunks")
-    common = chunks.groupBy("chunk").agg(F.min("id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    listed = (chunks.join(common, "chunk").groupBy("id")
-              .agg(F.collect_list(F.when(F.col("id") != F.col("keeper"), F.col("chunk"))).alias("_leaves"),
-                   F.collect_list("chunk").alias("_repeated"))
-              .withColumnRenamed("id", "_chunk_owner"))
-    joined = save(docs.join(listed, docs[id_column] == listed["_chunk_owner"], "left").drop("_chunk_owner"),
+    found = save(list_windows(rows, min_words), "windows")
+    common = (found.groupBy("window").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
+              .where("keeper <> last").drop("last"))
+    listed = (found.join(common, "window").groupBy("id")
+              .agg(F.collect_list(F.when(F.col("id") != F.col("keeper"), F.col("window"))).alias("_leaves"),
+                   F.collect_list("window").alias("_repeated"))
+              .withColumnRenamed("id", "_owner"))
+    joined = save(docs.join(listed, docs[id_column] == listed["_owner"], "left").drop("_owner"),
                   "documents")
-    differing = (pieces(joined, min_words).distinct().groupBy("chunk").count().where("count > 1")
-                 .select("chunk").limit(MAX_COLLISIONS + 1).toArrow()["chunk"].to_pylist())
+    differing = (pieces(joined, min_words).distinct().groupBy("window").count().where("count > 1")
+                 .select("window").limit(MAX_COLLISIONS + 1).toArrow()["window"].to_pylist())
     if len(differing) > MAX_COLLISIONS:
-        raise ValueError("too many different chunks have equal hashes")
+        raise ValueError("too many different windows have equal hashes")
     differing = set(differing)
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
