@@ -23,17 +23,22 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of several lines that an earlier document holds."""
-    return line_dedup.remove_repeats(docs).select(docs.columns)
-
-
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    This compares whole texts, so it comes before passages are cut: what is left of a copy then
+    no longer resembles the original."""
     later = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
     return docs.join(few_ids(save(later, "later")), "doc_id", "left_anti").select(docs.columns)
 
 
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages of several lines that an earlier document holds; drop documents of which
+    nothing is left.  A document with any line of its own stays."""
+    left = line_dedup.remove_repeats(docs)
+    return left.where((F.size("removed") < 1) | F.col("text").rlike(r"\S")).select(docs.columns)
+
+
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of benchmark items; drop documents that mainly consist of them."""
     return decontamination.remove_passages(docs, read(spark, data_dir, "benchmark"))
@@ -51,8 +56,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 STAGES = [
     ("language", identify_language),
-    ("repeated lines", remove_repeated_lines),
     ("near duplicates", remove_near_duplicates),
+    ("repeated lines", remove_repeated_lines),
     ("benchmark passages", remove_benchmark_passages),
     ("tokens", encode_tokens),
 ]
