@@ -24,6 +24,8 @@ LEAST_VISITS = 4
 SEARCHED = 0.1
 #: Vectors of one leaf that are searched in one task.
 LEAF_ROWS = 20_000
+#: Spreads ids over the parts of a leaf.
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -50,8 +52,14 @@ def fit(sample: np.ndarray, trees: int = TREES, leaf: int = LEAF, seed: int = 7)
             nodes[node] = (np.zeros(sample.shape[1]), 0.0, -1, -1)
             if len(rows) > leaf:
                 a, b = sample[random.choice(rows, 2, replace=False)]
+                if (a == b).all():
+                    others = rows[(sample[rows] != a).any(axis=1)]
+                    b = sample[random.choice(others)] if len(others) else a
                 side = sample[rows] @ (a - b)
                 middle = float(np.median(side))
+                if middle == side.max() and (side < middle).any():
+                    # More than half are equal here: part them from the rest.
+                    middle = float(side[side < middle].max())
                 if (side > middle).any():
                     nodes[node] = (a - b, middle, len(nodes), len(nodes) + 1)
                     todo += [(len(nodes), rows[side <= middle]), (len(nodes) + 1, rows[side > middle])]
@@ -72,6 +80,24 @@ def leaves(forest: Forest, vectors: np.ndarray) -> np.ndarray:
     return found
 
 
+def count_parts(rows: DataFrame, forest: Forest, longest: float) -> np.ndarray:
+    """Number of parts, of about ``LEAF_ROWS`` vectors at most, for the vectors of each node."""
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(shared.value.left), np.int64)
+        for batch in batches:
+            data = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            counts += np.bincount(leaves(shared.value, lifted(data, longest)).ravel(), minlength=len(counts))
+        held = np.nonzero(counts)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["leaf", "n"])
+
+    held = rows.mapInArrow(run, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
+    parts = np.ones(len(forest.left), np.int64)
+    parts[held["leaf"].to_numpy()] = -(-held["n"].to_numpy() // LEAF_ROWS)
+    return parts
+
+
 def search(forest: Forest, vector: np.ndarray, count: int) -> list[int]:
     """The ``count`` most promising leaves of the whole forest.
 
@@ -141,7 +167,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, searched: float =
     forest = fit(lifted(sample, longest))
     n_leaves = int((forest.left < 0).sum())
     visits = max(LEAST_VISITS * len(forest.roots), round(searched * n_leaves))
-    parts = max(1, round(sizes["count"] * len(forest.roots) / n_leaves / LEAF_ROWS))
+    parts = count_parts(rows, forest, longest)
     slack = 1e-12 * longest * longest * sizes["size"]
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
@@ -152,10 +178,13 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, searched: float =
             data = batch["vector"].flatten().to_numpy().reshape(len(ids), -1)
             found = leaves(forest, lifted(data, longest))
             rows, trees = np.indices(found.shape).reshape(2, -1)
-            yield packed(found[rows, trees], ids[rows] % parts, ids[rows], data[rows], False)
+            leaf = found[rows, trees]
+            part = (ids.astype(np.uint64) * MIX >> np.uint64(33)).astype(np.int64)[rows] % parts[leaf]
+            yield packed(leaf, part, ids[rows], data[rows], False)
             for i in np.nonzero(ids % every == 0)[0]:
                 visited = np.array(search(forest, lifted(data[i:i + 1], 0)[0], visits))
-                leaf, part = np.repeat(visited, parts), np.tile(np.arange(parts), len(visited))
+                leaf = np.repeat(visited, parts[visited])
+                part = np.concatenate([np.arange(n) for n in parts[visited]])
                 yield packed(leaf, part, np.full(len(leaf), ids[i]), data[[i] * len(leaf)], True)
 
     def packed(leaf, part, ids, data, query) -> pa.RecordBatch:
