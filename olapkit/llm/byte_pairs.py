@@ -28,8 +28,8 @@ from olapkit.llm.common import map_text
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters that stand for the bytes 0 to 255: letters that no rule treats as white space.
 BYTE_CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
-#: Encoded pieces that a worker remembers.
-CACHE_PIECES = 300_000
+#: Encoded pieces that a worker remembers, some 200 bytes each.
+CACHE_PIECES = 150_000
 
 
 @dataclass(frozen=True)
@@ -99,10 +99,10 @@ def processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
 class Encoded(dict):
     """Ids of each piece as little-endian 32-bit integers, encoded when first looked up."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, model: bytes, whole: tuple[tuple[bytes, int], ...]):
         super().__init__()
-        self.processor = processor(vocabulary.model)
-        self.whole = {t: struct.pack("<I", i) for t, i in vocabulary.whole}
+        self.processor = processor(model)
+        self.whole = {t: struct.pack("<I", i) for t, i in whole}
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")
@@ -118,13 +118,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str],
     """Add ``token_ids``: the ids as little-endian unsigned 32-bit integers, end to end, the
     layout in which training shards hold them.  Null and empty texts give no ids.  No special
     token is ever produced; their strings are ordinary text."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # Plain values only: a worker without this package cannot read an object of its classes.
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.model, vocabulary.whole))
+    pattern = vocabulary.split
     cache: list[Encoded] = []
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
         if not cache:
-            cache.append(Encoded(shared.value))
-            cache.append(regex.compile(shared.value.split).findall)
+            cache.append(Encoded(*shared.value))
+            cache.append(regex.compile(pattern).findall)
         encoded, split = cache
         ids = []
         for text in batch[text_column].to_pylist():

@@ -41,7 +41,8 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None
 
 
 def map_text(docs: DataFrame, function: Callable[[pa.RecordBatch], Sequence[pa.Array]],
-             fields: Sequence[StructField], keep: Sequence[str], text: str = "text") -> DataFrame:
+             fields: Sequence[StructField], keep: Sequence[str], text: str = "text",
+             limit: int = SLICE_BYTES) -> DataFrame:
     """Append columns that ``function`` computes from slices of the documents.
 
     ``keep`` names the input columns to carry over.  A kept column that has the name of a new
@@ -51,7 +52,7 @@ def map_text(docs: DataFrame, function: Callable[[pa.RecordBatch], Sequence[pa.A
     schema = StructType([docs.schema[c] for c in kept] + list(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, limit):
             yield pa.RecordBatch.from_arrays(
                 [batch[c] for c in kept] + list(function(batch)), names=kept + new)
 

@@ -36,6 +36,8 @@ N_SCRIPTS = int(SCRIPTS.max()) + 1
 BUCKETS = 1 << 15
 #: Log score that a word loses for every change of language next to it.
 SWITCH_PENALTY = 12.0
+#: Bytes of text labelled at once; scores and paths take some 50 times as much.
+SLICE_BYTES = 1 << 20
 #: A script belongs to a language that writes at least this share of its words in it.
 SCRIPT_SHARE = 0.01
 OUT_OF_SCRIPT = -50.0
@@ -141,8 +143,9 @@ class Numbering(dict):
         return number
 
 
-def label(texts: list[str | None], model: LanguageModel) -> tuple[list, list, list]:
-    """Predicted language, its share of the letters, and the spans of each text."""
+def label(texts: list[str | None], model: LanguageModel,
+          with_spans: bool = True) -> tuple[list, list, list]:
+    """Predicted language, its share of the letters, and the spans of each text if wanted."""
     number = Numbering()
     found = [[number[w] for w in WORD.findall(t)] if t else [] for t in texts]
     lengths = np.fromiter(map(len, found), np.int64, len(found))
@@ -160,6 +163,8 @@ def label(texts: list[str | None], model: LanguageModel) -> tuple[list, list, li
         winner = int(by_language[i].argmax())
         langs[i] = model.languages[winner]
         shares[i] = float(by_language[i, winner] / by_language[i].sum())
+        if not with_spans:
+            continue
         own = labels[ends[i] - lengths[i]:ends[i]]
         cuts = np.nonzero(np.diff(own))[0] + 1
         starts = [0]
@@ -172,8 +177,9 @@ def label(texts: list[str | None], model: LanguageModel) -> tuple[list, list, li
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str],
-             text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``spans`` to the kept columns of every document.
+             text_column: str = "text", with_spans: bool = True) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and, unless left out, ``spans`` to the kept columns of every
+    document.
 
     ``lang_pred`` is the language with most letters, ``score`` its share of the letters (0 to 1),
     and ``spans`` the runs of one language as code point ranges that cover the text.  A text that
@@ -182,11 +188,12 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str],
     of new ones are replaced."""
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        langs, shares, spans = label(batch[text_column].to_pylist(), model)
+        langs, shares, spans = label(batch[text_column].to_pylist(), model, with_spans)
         kind = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        return [pa.array(langs, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, kind)]
+        found = [pa.array(langs, pa.string()), pa.array(shares, pa.float64())]
+        return [*found, pa.array(spans, kind)] if with_spans else found
 
-    return map_text(docs, run, FIELDS, keep, text_column)
+    return map_text(docs, run, FIELDS if with_spans else FIELDS[:2], keep, text_column, SLICE_BYTES)
 
 
 def held_out(id_column: str, folds: int, fold: int) -> Column:
