@@ -14,29 +14,41 @@ from olapkit.llm import byte_pairs, decontamination, language, line_dedup, near_
 from olapkit.llm.common import few_ids, save
 from olapkit.llm.queries import read
 
+#: A document with a larger share of its text in passages of earlier documents is a copy.
+COPY_SHARE = 0.5
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language at all (no text, or no letter in it) and fill in the
-    language where it is missing."""
-    found = language.identify(docs, language.train(docs), docs.columns)
-    return (found.where(F.col("lang_pred") != "und")
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
-
-
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-
-    This compares whole texts, so it comes before passages are cut: what is left of a copy then
-    no longer resembles the original."""
-    later = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(few_ids(save(later, "later")), "doc_id", "left_anti").select(docs.columns)
+    language where it is missing.  Where no document has a language to learn from, those with
+    letters stay as they are."""
+    found = language.identify(docs, language.train(docs), docs.columns, with_spans=False)
+    known = F.nullif("lang_pred", F.lit("und"))
+    return (found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", known)).select(docs.columns))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of several lines that an earlier document holds; drop documents of which
-    nothing is left.  A document with any line of its own stays."""
+    """Cut passages of several lines that an earlier document holds.  A document that loses more
+    than ``COPY_SHARE`` of its text is an exact or near copy, or put together from others, and
+    goes: its scraps would no longer resemble the original."""
     left = line_dedup.remove_repeats(docs)
-    return left.where((F.size("removed") < 1) | F.col("text").rlike(r"\S")).select(docs.columns)
+    cut = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    few = (cut == 0) | (cut <= COPY_SHARE * (cut + F.length("text")))
+    return left.where(few | F.col("text").isNull()).select(docs.columns)
+
+
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates, and one row of
+    each id that is stored more than once."""
+    later = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
+    kept = docs.join(few_ids(save(later, "later")), "doc_id", "left_anti").select(docs.columns)
+    twice = save(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "twice")
+    if twice.isEmpty():
+        return kept
+    twice = few_ids(twice)
+    return kept.join(twice, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,9 +57,12 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text byte by byte."""
+    """Token ids of each document, and whether they decode to its text byte by byte.
+
+    The ids are written before they are decoded, so that an executor runs one set of Python
+    workers at a time."""
     vocabulary = byte_pairs.load_vocabulary(byte_pairs.default_ranks())
-    encoded = byte_pairs.encode(docs, vocabulary, ["doc_id", "text"])
+    encoded = save(byte_pairs.encode(docs, vocabulary, ["doc_id", "text"]), "encoded")
     decoded = byte_pairs.decode(encoded, vocabulary, encoded.columns)
     return decoded.select(
         "doc_id", "token_ids", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
@@ -56,8 +71,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 STAGES = [
     ("language", identify_language),
-    ("near duplicates", remove_near_duplicates),
     ("repeated lines", remove_repeated_lines),
+    ("near duplicates", remove_near_duplicates),
     ("benchmark passages", remove_benchmark_passages),
     ("tokens", encode_tokens),
 ]
