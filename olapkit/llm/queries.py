@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from olapkit.llm import byte_pairs, decontamination, language, line_dedup, near_duplicates
-from olapkit.llm import neighbours, personal_data, word_classes
+from olapkit.llm import byte_pairs, compressed_texts, decontamination, language, line_dedup
+from olapkit.llm import near_duplicates, neighbours, packing, personal_data, source_terms, word_classes
+from olapkit.llm.common import save
 from olapkit.session import table_path
 
 
@@ -79,3 +80,23 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
                         listed(spans).alias("spans"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of at most 1,024 tokens."""
+    docs = read(spark, data_dir, "documents")
+    pieces = packing.cut_tokens(docs, packing.load_tokenizer(tokenizer or packing.default_tokenizer()), ["doc_id"])
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack(pieces, order=["doc_id", "piece", "ids_crc32"])
+
+
+def move_text_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of every document with its middle moved to its end."""
+    stored = save(compressed_texts.store_frames(read(spark, data_dir, "documents"), ["doc_id"]), "frames")
+    moved = compressed_texts.move_middles(stored, ["doc_id", "n"])
+    return compressed_texts.add_digests(moved, ["doc_id", "n", "form", "prefix_chars", "middle_chars"])
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from its language's other sources, and by which terms."""
+    return source_terms.divergences(read(spark, data_dir, "documents"))
