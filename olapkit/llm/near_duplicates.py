@@ -138,7 +138,7 @@ def count_shared(docs: DataFrame, width: int, blocks: int) -> DataFrame:
     found = (docs.mapInArrow(send, kind).groupBy("block").applyInArrow(lambda group: match(group), kind)
              .groupBy("batch").applyInArrow(lambda group: total(group),
                                             "id long, n_shingles long, shared long"))
-    return found.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
+    return found.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
 
 
 def list_sets(docs: DataFrame, width: int) -> DataFrame:

@@ -13,8 +13,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ SPACE = (r"\t-\r \x85\xa0\u1680\u2000-\u200a"
 #: Runs of text that the tokenizer never joins with their neighbours.
 UNIT = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Encoded runs that a worker remembers, some 200 bytes each.
-CACHE_UNITS = 150_000
+CACHE_UNITS = 400_000
 SLICE_BYTES = 1 << 20
 #: Pieces of equal length are numbered in this many groups, so that a common length is no hot key.
 GROUPS = 512
@@ -64,6 +63,19 @@ def load_tokenizer(path: str) -> list[bytes]:
     return [bytes(map(byte.__getitem__, name)) for name in names]
 
 
+class Encoded(dict):
+    """Ids of each run as little-endian 32-bit integers, encoded when first looked up."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.encode(unit)
+        self[unit] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
 def cut_tokens(docs: DataFrame, tokens: list[bytes], keep: list[str], end_token: int = 2,
                capacity: int = 1024, text_column: str = "text") -> DataFrame:
     """Encode each text, add the end token and cut what is longer than ``capacity``.
@@ -84,17 +96,12 @@ def cut_tokens(docs: DataFrame, tokens: list[bytes], keep: list[str], end_token:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {token: i for i, token in enumerate(shared.value)}
         encode = tiktoken.Encoding("", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        known: dict[str, bytes] = {}
+        known = Encoded(encode)
         end = np.array([end_token], "<u4").tobytes()
         for batch in slices(batches, text_column, SLICE_BYTES):
-            texts = [UNIT.findall(t) if t else [] for t in batch[text_column].to_pylist()]
-            new = set(chain.from_iterable(texts)).difference(known)
-            for unit in new:
-                ids = encode(unit)
-                known[unit] = struct.pack(f"<{len(ids)}I", *ids)
             owner, piece, start, length, data = [], [], [], [], []
-            for row, units in enumerate(texts):
-                ids = b"".join(map(known.__getitem__, units)) + end
+            for row, text in enumerate(batch[text_column].to_pylist()):
+                ids = b"".join(map(known.__getitem__, UNIT.findall(text or ""))) + end
                 size, cut = len(ids) // 4, 0
                 while cut < size:
                     stop = cut + (size - cut - 1) % capacity + 1
