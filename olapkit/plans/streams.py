@@ -59,7 +59,7 @@ def run_rollup_views_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_KEYS = _schema(("query_id", STRING), ("type", STRING))
 
 
-def _event_day() -> F.Column:
+def event_day() -> F.Column:
     """Copies of an event share its time; a batch covers few days."""
     return F.unix_date(F.to_date("event_time"))
 
@@ -87,7 +87,7 @@ def query_load_rollup(spark: SparkSession, root: str) -> RollupCascade:
     """Per hour and kind: finished queries, total duration and peak memory."""
     return RollupCascade(
         spark, root, [HOURLY_LOAD], seen=SeenKeys(f"{root}/_seen", ["query_id", "type"],
-                                                  EVENT_KEYS, locality=_event_day),
+                                                  EVENT_KEYS, locality=event_day),
         prepare=lambda b: b.where(F.col("type") == "QueryFinish")
         .select("query_id", "type", "event_time", "query_kind", "query_duration_ms",
                 "memory_usage"))
@@ -97,7 +97,7 @@ def error_counts(spark: SparkSession, root: str) -> RollupCascade:
     """Per hour and error code: failed queries."""
     return RollupCascade(
         spark, root, [HOURLY_ERRORS], seen=SeenKeys(f"{root}/_seen", ["query_id", "type"],
-                                                    EVENT_KEYS, locality=_event_day),
+                                                    EVENT_KEYS, locality=event_day),
         prepare=lambda b: b.where(F.col("exception") != "")
         .select("query_id", "type", "event_time", "exception_code"))
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
@@ -28,6 +28,30 @@ from olapkit.sources.schemas import LONG
 from olapkit.storage import VersionedTable, committed_before, ensure_folder, write_batch
 
 
+#: Size of quantile sketches: ranks are off by some 0.3% of the rows, at 20 KB a sketch.
+QUANTILE_SKETCH = 1000
+#: Size of distinct-count sketches (a power of 2): counts are off by some 0.8%, at 16 KB a sketch.
+DISTINCT_SKETCH = 14
+#: How the partials of a column merge: totals, extremes, distinct-count sketches, quantile sketches.
+MERGES: dict[str, Callable[[str], Column]] = {
+    "sum": F.sum, "max": F.max, "min": F.min, "distinct": F.hll_union_agg,
+    "quantiles": lambda c: F.kll_merge_agg_bigint(c, QUANTILE_SKETCH)}
+
+
+def merged(partials: DataFrame, keys: Sequence[str], merges: dict[str, str]) -> DataFrame:
+    """One row per key, with the partials of each column merged."""
+    return partials.groupBy(*keys).agg(*[MERGES[kind](c).alias(c) for c, kind in merges.items()])
+
+
+def by_period(hourly: DataFrame, keys: Sequence[str], merges: dict[str, str], hour: str = "hour",
+              periods: Sequence[str] = ("hour", "day", "month")) -> DataFrame:
+    """Hourly partials merged into longer periods: one row per key, ``period`` and ``period_start``."""
+    starts = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.date_trunc(p, hour).alias("period_start"))
+                                 for p in periods]))
+    return merged(hourly.select("*", starts.alias("_period")).select("*", "_period.*"),
+                  [*keys, "period", "period_start"], merges)
+
+
 @dataclass
 class SeenKeys:
     """Index of row keys stored by earlier batches.
@@ -171,9 +195,7 @@ class RollupCascade:
     def read(self, name: str) -> DataFrame:
         """The level with its partials merged: one row per key."""
         level = next(lv for lv in self.levels if lv.name == name)
-        merge = {"sum": F.sum, "max": F.max, "min": F.min}
-        return (self.partials(name).groupBy(*level.keys)
-                .agg(*[merge[f](c).alias(c) for c, f in level.merges.items()]))
+        return merged(self.partials(name), level.keys, level.merges)
 
     def compact(self, name: str, upto_batch: int) -> None:
         """Folds the partials of batches up to ``upto_batch`` (all committed)
@@ -191,11 +213,8 @@ class RollupCascade:
                              & (F.col("batch_id") <= upto_batch)).drop("batch_id")
         if gen_now is not None:
             parts = self.spark.read.schema(level.schema).parquet(gen_now).unionByName(parts)
-        merge = {"sum": F.sum, "max": F.max, "min": F.min}
-        merged = parts.groupBy(*level.keys).agg(
-            *[merge[f](c).alias(c) for c, f in level.merges.items()])
         table = self._compactions(level)
         target = f"{table.root}/upto={upto_batch}-{table.new_generation().rsplit('gen=', 1)[1]}"
-        merged.select(*[f.name for f in level.schema.fields]) \
+        merged(parts, level.keys, level.merges).select(*[f.name for f in level.schema.fields]) \
             .write.mode("append").parquet(target)
         table.switch_to(target, f"batches up to {upto_batch}")
