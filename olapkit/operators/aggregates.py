@@ -14,7 +14,7 @@ from functools import reduce
 from operator import and_, or_
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -36,11 +36,23 @@ def _prob_name(p: float) -> str:
     return ("p" + format(Decimal(str(p)) * 100, "f").rstrip("0").rstrip(".")).replace(".", "_")
 
 
+def value_range(value: Column) -> Column:
+    """Number of the range that a value lies in, rising with the value.
+
+    Each power of two is cut into 64 ranges, so a group has some thousands at most and one range
+    holds values that differ by less than 2%.  Rounding of the logarithm does not matter: the
+    last range of one power is numbered on into the next."""
+    size = F.abs(value.cast("double")) + 1
+    power = F.floor(F.log2(size))
+    return (F.signum(value.cast("double")) * (power * 64 + F.floor(size / F.pow(F.lit(2.0), power) * 64))).cast("int")
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], method: str = "linear",
                     names: Sequence[str] | None = None,
                     count_name: str | None = None,
-                    weight_col: str | None = None, counted: bool = False) -> DataFrame:
+                    weight_col: str | None = None, counted: bool = False,
+                    large_groups: bool = False) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, one output column per prob.
 
     ``method='linear'`` interpolates between the order statistics at
@@ -50,6 +62,10 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     number of non-NULL values per group.  With ``weight_col`` each input row
     stands for that many values; with ``counted`` the rows are already one
     per (group, value) and are not aggregated again.
+
+    One task puts the distinct values of a group in order, which is quickest for
+    the many groups of a fine grouping.  ``large_groups`` is for groups that grow
+    with the table: it orders only the ranges of values that hold the quantiles.
     """
     if method not in ("linear", "nearest"):
         raise ValueError("method is 'linear' or 'nearest'")
@@ -62,12 +78,33 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         weight = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
         counts = (df.where(v.isNotNull())
                   .groupBy(*g, value_col).agg(weight.alias("_cnt")))
-    ordered = Window.partitionBy(*g).orderBy(value_col) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*g)
-    ranked = (counts
-              .withColumn("_cum", F.sum("_cnt").over(ordered))
-              .withColumn("_n", F.sum("_cnt").over(whole))
+    def positions(p: float) -> list[Column]:
+        """Ranks, from 0, of the values that the quantile is made of."""
+        if method == "nearest":
+            exact = F.lit(Decimal(str(p))).cast("decimal(20,10)")
+            return [F.greatest(F.ceil(exact * F.col("_n")), F.lit(1)) - 1]
+        num, den = Decimal(str(p)).as_integer_ratio()
+        at = F.lit(num) * (F.col("_n") - 1)
+        return [F.floor(at / den), F.ceil(at / den)]
+
+    def in_order(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*g, *keys[:-1]).orderBy(keys[-1])
+
+    if large_groups:
+        counts = counts.withColumn("_range", value_range(v))
+        # A few thousand ranges a group at most.
+        ranges = (counts.groupBy(*g, "_range").agg(F.sum("_cnt").alias("_held"))
+                  .withColumn("_n", F.sum("_held").over(Window.partitionBy(*g)))
+                  .withColumn("_before", F.sum("_held").over(in_order("_range")) - F.col("_held")))
+        wanted = reduce(or_, [(F.col("_before") <= at) & (at < F.col("_before") + F.col("_held"))
+                              for p in probs for at in positions(p)])
+        ranges = ranges.where(wanted).select(*[F.col(c).alias(f"_of_{c}") for c in [*g, "_range"]], "_n", "_before")
+        same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*g, "_range"]]
+        counts, keys = counts.join(ranges, reduce(and_, same)), ["_range", value_col]
+    else:
+        counts = counts.withColumns({"_n": F.sum("_cnt").over(Window.partitionBy(*g)), "_before": F.lit(0)})
+        keys = [value_col]
+    ranked = (counts.withColumn("_cum", F.col("_before") + F.sum("_cnt").over(in_order(*keys)))
               .withColumn("_first", F.col("_cum") - F.col("_cnt")))
 
     def covers(index: Column) -> Column:
@@ -80,8 +117,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
             # comes last, so a half-way result of integers is exactly x.5.
             num, den = Decimal(str(p)).as_integer_ratio()
             pos = F.lit(num) * (F.col("_n") - 1)
-            lo, rest = F.floor(pos / den), pos % den
-            hi = lo + F.when(rest > 0, 1).otherwise(0)
+            (lo, hi), rest = positions(p), pos % den
             aggs += [F.max(F.when(covers(lo), v)).alias(f"_{name}_lo"),
                      F.max(F.when(covers(hi), v)).alias(f"_{name}_hi"),
                      F.max(rest).alias(f"_{name}_rest")]
@@ -91,9 +127,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
             finals.append(((lo_v * (den - rest) + hi_v * rest) / den).alias(name))
         else:
             # Nearest rank in exact decimal arithmetic: ceil(p * n), 1-based.
-            pd = F.lit(Decimal(str(p))).cast("decimal(20,10)")
-            rank = F.greatest(F.ceil(pd * F.col("_n")), F.lit(1)) - 1
-            aggs.append(F.max(F.when(covers(rank), v)).alias(name))
+            aggs.append(F.max(F.when(covers(positions(p)[0]), v)).alias(name))
             finals.append(F.col(name))
     if count_name:
         aggs.append(F.max("_n").alias(count_name))

@@ -98,7 +98,7 @@ def report_hourly_load(query_log: DataFrame, as_of: datetime | None = None,
                                    F.lit(True).alias("is_total"), "measure", "v", "w")))
     keys = ["ts", "is_total", "measure"]
     q = exact_quantiles(counts, keys, "v", [0.5, 0.9], names=["p50", "p90"],
-                        weight_col="w", counted=True)
+                        weight_col="w", counted=True, large_groups=True)
     stats = counts.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
                                       F.sum("w").alias("n"), F.count(F.lit(1)).alias("distinct"))
     q = q.select(*[F.col(k).alias(f"_{k}") for k in keys], "p50", "p90")
@@ -948,7 +948,7 @@ def kind_latency_percentiles(query_log: DataFrame) -> DataFrame:
                   ["query_kind", "event_date", "query_duration_ms"])
     return exact_quantiles(base.withColumnRenamed("event_date", "day"), ["query_kind", "day"],
                            "query_duration_ms", [0.5, 0.9, 0.99], names=["p50", "p90", "p99"],
-                           count_name="runs").select("query_kind", "day", "runs", "p50", "p90",
+                           count_name="runs", large_groups=True).select("query_kind", "day", "runs", "p50", "p90",
                                                      "p99")
 
 

@@ -9,7 +9,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from olapkit.operators.aggregates import exact_quantiles, sparkbar
+from olapkit.operators.aggregates import exact_quantiles, sparkbar, value_range
 from olapkit.operators.graph import walk_to_root
 from olapkit.operators.lookup import RefreshingDictionary, dict_get, dict_join
 from olapkit.operators.merge import (aggregating_final, cdc_apply, collapsing_compact,
@@ -232,3 +232,17 @@ def test_half_way_quantiles_are_exact(spark):
     from olapkit.operators.aggregates import exact_quantiles
     df = spark.createDataFrame([(355720 + i,) for i in range(6)], "v bigint")
     assert tuple(exact_quantiles(df, [], "v", [0.5, 0.9, 0.3]).first()) == (355722.5, 355724.5, 355721.5)
+
+
+def test_quantiles_of_large_groups_order_only_what_they_need(spark):
+    rng = random.Random(5)
+    values = [rng.choice([0, 1, -7, 2**40 - 1, 2**40, 2**62, rng.randrange(10**6), -rng.randrange(10**9)])
+              for _ in range(3000)] + [127, 128, 129] * 50
+    rows = [(None if i % 3 else "a", v) for i, v in enumerate(values)] + [("b", 5), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    for method in ("linear", "nearest"):
+        found = [sorted(map(str, exact_quantiles(df, ["g"], "v", [0.0, 0.37, 0.5, 0.999, 1.0], method, count_name="n",
+                                                 large_groups=large).collect())) for large in (False, True)]
+        assert found[0] == found[1] and len(found[0]) == 3
+    starts = [r["r"] for r in df.where("v is not null").select("v", value_range(F.col("v")).alias("r")).orderBy("v").collect()]
+    assert starts == sorted(starts)
