@@ -31,6 +31,15 @@ def has_token(text: Column | str, token: str) -> Column:
                       F.lit(False))
 
 
+def fold_case(text: Column | str) -> Column:
+    """The text with all forms of a letter made equal, for comparisons that ignore case.
+
+    Lower-casing alone keeps letters apart that share a capital, such as the long and the short s;
+    the dotless i stays a letter of its own, and a sigma is the same in every place of a word."""
+    capitals = F.translate(F.upper(F.translate(_col(text), "\u0131\u1e9e", "\ue000\u00df")), "\ue000", "\u0131")
+    return F.translate(F.lower(capitals), "\u03c2", "\u03c3")
+
+
 def collapse_whitespace(text: Column | str) -> Column:
     """Runs of white space become one space."""
     return F.regexp_replace(_col(text), r"\s+", " ")

@@ -42,10 +42,15 @@ def hourly_series(query_log: DataFrame, start: datetime, end: datetime) -> DataF
 
 
 def forecast_query_load(query_log: DataFrame, train_end: datetime = TRAIN_END,
-                        horizon_hours: int = 72, history_days: int = 11,
+                        horizon_hours: int = 72, history_days: int | None = None,
                         decay: float = 0.75) -> DataFrame:
     """Predicted finished selects per hour for ``horizon_hours`` after
-    ``train_end``, from hours before it only."""
+    ``train_end``, from hours before it only: all days of the log, or the last
+    ``history_days``.  Older days weigh less."""
+    if history_days is None:
+        first = query_log.agg(F.min(F.unix_seconds("event_time"))).first()[0]
+        oldest = int(train_end.timestamp()) if first is None else first
+        history_days = max(1, -(-(int(train_end.timestamp()) - oldest) // 86400))
     start = train_end - timedelta(days=history_days)
     series = hourly_series(query_log, start, train_end)
     age_days = F.floor((F.lit(int(train_end.timestamp())) - F.unix_seconds("hour")) / 86400)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from olapkit.functions.collections import map_value
 from olapkit.functions.formatting import readable_quantity, readable_size
-from olapkit.functions.text import collapse_whitespace
+from olapkit.functions.text import collapse_whitespace, fold_case
 from olapkit.functions.time import time_bucket
 from olapkit.operators.aggregates import exact_quantiles, sparkbars, top_k_distinct
 from olapkit.plans.common import (END_TYPES, EVENT_KEY, as_utc, day, events, read_log, ts)
@@ -382,7 +382,7 @@ def report_pattern_by_tables(query_log: DataFrame, pattern: str = "%final%",
     kept = query_log.where((F.col("event_date") == day(on_day))
                            & (F.col("type") == "QueryFinish")
                            & (F.col("query_kind") == "Select")
-                           & F.col("query").ilike(pattern))
+                           & fold_case("query").like(fold_case(F.lit(pattern))))
     base = events(kept, ["tables"])
     return (base.groupBy("tables").agg(F.count(F.lit(1)).alias("query_count"))
             .orderBy(F.desc("query_count"), _array_text("tables")).limit(k))
@@ -476,7 +476,7 @@ def report_query_audit(query_log: DataFrame, query_id: str | None = None,
     if query_id is not None:
         cond = cond | (F.col("query_id") == query_id)
     if prefix is not None:
-        cond = cond | F.lower(F.col("query")).startswith(prefix.lower())
+        cond = cond | fold_case("query").startswith(fold_case(F.lit(prefix)))
     kept = query_log.where((F.col("type") == "QueryFinish") & cond)
     base = events(kept, ["host", "event_time", "query", "projections", "Settings"])
     return (base.select("query_id", "host", "event_time", "query", "projections",

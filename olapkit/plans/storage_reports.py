@@ -250,12 +250,14 @@ def run_report_pending_mutations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def running_queries(query_log: DataFrame, as_of: datetime | None = None,
-                    max_age: timedelta = timedelta(days=1)) -> DataFrame:
-    """Queries running at ``as_of``: started within ``max_age`` before it and
-    with no end row logged by then.  The log can lose an end row, so a query
-    is not taken to run for longer than ``max_age``."""
+                    max_age: timedelta | None = None) -> DataFrame:
+    """Queries running at ``as_of``: started before it and with no end row
+    logged by then.  The log can lose an end row; ``max_age`` leaves out queries
+    that would have been running for longer."""
     as_of = as_utc(as_of)
-    window = query_log.where(F.col("event_time").between(ts(as_of - max_age), ts(as_of)))
+    window = query_log.where(F.col("event_time") <= ts(as_of))
+    if max_age is not None:
+        window = window.where(F.col("event_time") >= ts(as_of - max_age))
     rows = distinct_rows(window, EVENT_KEY, ["host", "user", "query", "query_start_time",
                                              "normalized_query_hash", "memory_usage"])
     started = rows.where(F.col("type") == "QueryStart")

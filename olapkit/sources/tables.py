@@ -26,5 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stored rows exactly as written: no merging, no dropping, repeats kept."""
+    """Stored rows exactly as written: no merging, no dropping, repeats kept.
+
+    The files' own columns are compared with the declared ones first: Spark would widen a number
+    and fill a missing column with nulls.  Either is an error here, as are files that differ."""
+    stored = {f.name: f.dataType for f in spark.read.option("mergeSchema", "true").parquet(path).schema}
+    wrong = [f"{f.name} is {stored[f.name].simpleString() if f.name in stored else 'missing'}, "
+             f"not {f.dataType.simpleString()}" for f in schema if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"stored columns do not match the declared schema: {'; '.join(wrong)}")
     return read_parquet(spark, path, schema)

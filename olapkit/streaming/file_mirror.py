@@ -1,10 +1,11 @@
 """Unordered file queue: mirror each landed Parquet file once into a table.
 
-Spark's file stream remembers every processed file path in its checkpoint,
-so a file is taken once whatever the arrival order, and a file landing again
-under a processed name is skipped.  Each micro-batch writes its rows (all
-columns copied by name) into ``batch_id=N`` sorted by the given columns,
-then appends one ingest-log row per file.
+The stream itself is a stream of file names.  Spark remembers every processed
+path in its checkpoint, so a file is taken once whatever the arrival order, and
+a file landing again under a processed name is skipped.  Each micro-batch reads
+its files, writes their rows (all columns copied by name) into ``batch_id=N``
+sorted by the given columns, then appends one ingest-log row per file, also for
+files without rows.
 """
 
 from __future__ import annotations
@@ -43,25 +44,31 @@ class FileMirror:
         return f"{self.root}/ingest_log"
 
     def source(self, folder: str, glob: str = "*.parquet",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-        """New files below ``folder`` (searched recursively) matching ``glob``."""
-        reader = (self.spark.readStream.schema(self.schema)
-                  .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-                  .option("maxFileAge", ANY_AGE))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(folder).withColumn("_file", F.col("_metadata.file_path"))
+               max_files_per_trigger: int = 1000) -> DataFrame:
+        """Names of new files below ``folder`` (searched recursively) matching ``glob``.  Their
+        content is not read here."""
+        files = (self.spark.readStream.format("binaryFile")
+                 .schema("path string, modificationTime timestamp, length long, content binary")
+                 .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+                 .option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger))
+        return files.load(folder).select("path")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = datetime.now(timezone.utc)
-        rows = batch.persist()
+        # At most maxFilesPerTrigger names.
+        files = [r["path"] for r in batch.collect()]
+        rows = (self.spark.read.schema(self.schema).parquet(*files)
+                .withColumn("_file", F.col("_metadata.file_path")).persist())
         try:
             write_batch(rows.select(*[f.name for f in self.schema.fields]), self.table_path,
                         batch_id, sort_cols=self.sort_cols)
             ended = datetime.now(timezone.utc)
-            log = rows.groupBy(F.col("_file").alias("file_name")).agg(
-                F.count(F.lit(1)).alias("rows_processed")).select(
-                "file_name", "rows_processed", F.lit(PROCESSED).alias("status"),
+            counts = rows.groupBy(F.col("_file").alias("file_name")).agg(
+                F.count(F.lit(1)).alias("rows_processed"))
+            every = self.spark.createDataFrame([(f,) for f in files], "file_name string")
+            log = every.join(counts, "file_name", "left").select(
+                "file_name", F.coalesce("rows_processed", F.lit(0).cast("long")).alias("rows_processed"),
+                F.lit(PROCESSED).alias("status"),
                 F.lit(started).cast("timestamp").alias("processing_start_time"),
                 F.lit(ended).cast("timestamp").alias("processing_end_time"))
             write_batch(log, self.log_path, batch_id)
