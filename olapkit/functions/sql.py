@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from olapkit.functions.formatting import QUANTITY_SUFFIXES, SIZE_UNITS
 from olapkit.functions.text import (NUMBER_NOT_AFTER_WORD, PLACEHOLDER_LIST,
                                     SINGLE_QUOTED_STRING)
-from olapkit.functions.logs import ACCESS_LINE, FIELD_SEP
+from olapkit.functions.logs import ACCESS_LINE, ACCESS_TIME, FIELD_SEP
 
 
 def _quote(text: str) -> str:
@@ -46,14 +46,24 @@ def sql_function_statements() -> list[str]:
         "RETURNS ARRAY<STRING> RETURN CASE WHEN line RLIKE " + _quote(ACCESS_LINE) +
         f" AND NOT contains(line, {_quote(FIELD_SEP)}) THEN split(regexp_replace(line, "
         f"{_quote(ACCESS_LINE)}, {_quote(fields)}), {_quote(FIELD_SEP)}) END",
+        "CREATE OR REPLACE TEMPORARY FUNCTION log_fields(line STRING) RETURNS TABLE(ip STRING, date TIMESTAMP, "
+        "method STRING, url STRING, protocol STRING, status INT, size STRING, referer STRING, agent STRING) RETURN "
+        f"SELECT f[0], try_to_timestamp(f[1], {_quote(ACCESS_TIME)}), f[2], f[3], f[4], try_cast(f[5] AS INT), "
+        "f[6], f[7], f[8] FROM (SELECT array("
+        + ", ".join(f"regexp_extract(line, {_quote(ACCESS_LINE)}, {i})" for i in range(1, 10))
+        + f") AS f WHERE line RLIKE {_quote(ACCESS_LINE)})",
     ]
 
 
 def register_sql_functions(spark: SparkSession) -> list[str]:
     """Defines readable_size, readable_quantity, has_token, normalized_query
     and parse_log_line (ip, time, method, url, protocol, status, size,
-    referer, agent) for this session; returns their names."""
+    referer, agent) for this session; returns their names.
+
+    ``log_fields`` is a table function, called through a lateral join:
+    ``SELECT f.* FROM lines, LATERAL log_fields(lines.line) AS f``.  It gives a
+    line's fields as columns, and no row for a line of another format."""
     for statement in sql_function_statements():
         spark.sql(statement)
     return ["readable_size", "readable_quantity", "has_token", "normalized_query",
-            "parse_log_line"]
+            "parse_log_line", "log_fields"]

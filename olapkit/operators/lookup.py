@@ -21,10 +21,10 @@ from olapkit.operators.merge import replacing_final
 
 def build_dictionary(source: DataFrame, key: str, attributes: list[str],
                      order: str | None = None) -> DataFrame:
-    """The source made unique per key; with ``order`` the greatest wins,
-    otherwise any row of a repeated key."""
+    """The source made unique per key: of repeated keys the row with the greatest
+    ``order`` wins, or without that the last one in the order of the source."""
     if order is None:
-        return source.select(key, *attributes).dropDuplicates([key]).where(F.col(key).isNotNull())
+        source, order = source.withColumn("_row", F.monotonically_increasing_id()), "_row"
     return replacing_final(source.select(key, *attributes, order), key, order,
                            columns=[key, *attributes])
 

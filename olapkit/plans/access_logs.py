@@ -11,14 +11,18 @@ give nothing.  The time is converted to UTC with the line's own offset.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from olapkit.functions.logs import ACCESS_LINE, ACCESS_TIME, FIELD_SEP
 from olapkit.session import new_job_dir, use_utc
 from olapkit.sources import schemas
+from olapkit.sources.ordered_files import ordered_file_stream
 from olapkit.sources.tables import read_table
-from olapkit.streaming.file_queue import OrderedFileQueue, file_ingest_report
+from olapkit.storage import write_batch
+from olapkit.streaming.file_queue import INGEST_LOG_STORED, PROCESSED, OrderedFileQueue, file_ingest_report
 from olapkit.streaming.topics import stored_table_stream
 
 def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -78,6 +82,49 @@ def run_report_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_ingest_report(queue.ingest_log())
 
 
+class LogFolder:
+    """Loads the log files of a folder, once each in name order, into a logs table with an ingest log.
+
+    ``run`` takes a stream of their lines (:func:`ordered_file_stream`) as far as it goes; the position
+    is kept below ``root``, so a later run takes later files only.  A batch that is run again
+    replaces its own rows."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        started = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+        lines = batch.persist()
+        rows = parse_access_lines(lines, keep=("file_name",)).persist()
+        try:
+            write_batch(rows.drop("file_name"), f"{self.root}/table", batch_id, sort_cols=("url", "date"))
+            ended = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+            counts = lines.select("file_name", F.lit(0).alias("n")).distinct().union(rows.select("file_name", F.lit(1)))
+            write_batch(counts.groupBy("file_name").agg(F.sum("n").alias("rows_processed")).select(
+                "*", F.lit(PROCESSED).alias("status"), started.alias("processing_start_time"),
+                ended.alias("processing_end_time")), f"{self.root}/ingest_log", batch_id)
+        finally:
+            rows.unpersist()
+            lines.unpersist()
+
+    def run(self, lines: DataFrame) -> None:
+        (lines.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", f"{self.root}/_checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+
+    def table(self) -> DataFrame:
+        return self.spark.read.schema(schemas.ACCESS_LOGS).parquet(f"{self.root}/table")
+
+    def ingest_log(self) -> DataFrame:
+        return self.spark.read.schema(INGEST_LOG_STORED).parquet(f"{self.root}/ingest_log")
+
+
+def load_log_folder(spark: SparkSession, folder: str, root: str, glob: str = "*") -> DataFrame:
+    """Loads what the folder holds now and returns the logs table."""
+    job = LogFolder(spark, root)
+    job.run(ordered_file_stream(spark, folder, glob))
+    return job.table()
+
+
 def access_status_by_hour(logs: DataFrame) -> DataFrame:
     """Per hour and status class (2xx, 4xx, ...): hits and distinct client addresses."""
     return (logs.groupBy(F.date_trunc("hour", "date").alias("hour"),

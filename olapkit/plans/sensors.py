@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from olapkit.session import new_job_dir, use_utc
 from olapkit.sources import schemas
 from olapkit.sources.tables import read_table
+from olapkit.streaming.closing import ClosingHours
+from olapkit.streaming.publishing import ReadingPublisher, read_published
 from olapkit.streaming.topics import (MESSAGE_KEY, SensorIngest, decode_sensor_messages, stored_table_stream,
                                       topic_file_stream)
 
@@ -69,6 +71,30 @@ def run_ingest_sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.readings()
 
 
+PUBLISHED = schemas._schema(
+    ("topic", schemas.STRING), ("partition", schemas.INT), ("offset", schemas.LONG), ("readings_id", schemas.INT),
+    ("time", schemas.TIMESTAMP), ("temperature", schemas.DecimalType(5, 2)))
+
+
+def run_publish_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes every good sensor message as JSON and returns the outgoing topic, decoded."""
+    use_utc(spark)
+    publisher = ReadingPublisher(spark, new_job_dir(spark, "publish_readings_json"))
+    publisher.run(sensor_stream(spark, data_dir))
+    return read_published(publisher.outgoing(), PUBLISHED)
+
+
+def run_close_sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of every sensor's hour from the readings that came before it closed."""
+    use_utc(spark)
+    job = ClosingHours(spark, new_job_dir(spark, "close_sensor_hours"))
+    messages = sensor_stream(spark, data_dir)
+    job.publish(messages)
+    job.set_aside(messages)
+    job.finish(messages)
+    return job.hours()
+
+
 def replay_sensor_topic(spark: SparkSession, job: SensorIngest, source) -> DataFrame:
     """Stops ingestion, empties its targets, re-reads every message from the
     first offset and returns the rebuilt readings table."""
@@ -96,7 +122,7 @@ def run_route_topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) of the decoded readings and their reports.
 
 _SENSOR_MESSAGES = """
-(SELECT topic, "partition", "offset", TRY(decode(value)) AS txt, value
+(SELECT topic, "partition", "offset", timestamp AT TIME ZONE 'UTC' AS sent, TRY(decode(value)) AS txt, value
  FROM reading_messages WHERE topic IN ('readings', 'readings_lab')
  QUALIFY ROW_NUMBER() OVER (PARTITION BY topic, "partition", "offset") = 1)"""
 
@@ -104,7 +130,7 @@ _SENSOR_PATTERN = (r'^ *(-?[0-9]+), *"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]
                    r'*(-?[0-9]{1,3}(\.[0-9]{1,2})?)$')
 
 SENSOR_DECODED_SQL = f"""
-(SELECT topic, "partition", "offset",
+(SELECT topic, "partition", "offset", sent,
         TRY_CAST(regexp_extract(txt, '{_SENSOR_PATTERN}', 1) AS INTEGER) AS readings_id,
         try_strptime(regexp_extract(txt, '{_SENSOR_PATTERN}', 2), '%Y-%m-%d %H:%M:%S') AS time,
         TRY_CAST(regexp_extract(txt, '{_SENSOR_PATTERN}', 3) AS DECIMAL(5,2)) AS temperature,
@@ -138,3 +164,14 @@ SELECT topic AS table_name, "partition", "offset", timestamp AT TIME ZONE 'UTC'
 FROM reading_messages WHERE regexp_full_match(topic, 'readings.*')
 QUALIFY ROW_NUMBER() OVER (PARTITION BY topic, "partition", "offset") = 1
 """
+
+PUBLISHED_READINGS_SQL = f"""
+SELECT topic, "partition", "offset", readings_id, time, temperature FROM {SENSOR_DECODED_SQL} WHERE {_GOOD}
+"""
+
+CLOSED_HOURS_SQL = f"""
+SELECT readings_id, date_trunc('hour', time) AS hour, COUNT(*) AS readings, MIN(temperature) AS min_temp,
+       MAX(temperature) AS max_temp, AVG(CAST(temperature AS DOUBLE)) AS avg_temp
+FROM {SENSOR_DECODED_SQL} WHERE {_GOOD}
+  AND sent <= date_trunc('hour', time) + INTERVAL 3 HOUR GROUP BY ALL
+"""

@@ -66,7 +66,8 @@ def ensure_folder(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int,
-                partition_cols: Sequence[str] = (), sort_cols: Sequence[str] = ()) -> None:
+                partition_cols: Sequence[str] = (), sort_cols: Sequence[str] = (),
+                file_format: str = "parquet") -> None:
     """Write one micro-batch idempotently into ``path``.
 
     The rows land in ``<partition cols>/batch_id=N`` folders and the write
@@ -78,7 +79,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+     .partitionBy(*parts).format(file_format).save(path))
 
 
 def committed_before(batch_id: int) -> F.Column:
