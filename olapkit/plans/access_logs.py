@@ -112,7 +112,7 @@ class LogFolder:
          .trigger(availableNow=True).start().awaitTermination())
 
     def table(self) -> DataFrame:
-        return self.spark.read.schema(schemas.ACCESS_LOGS).parquet(f"{self.root}/table")
+        return self.spark.read.schema(schemas.ACCESS_LOGS).parquet(f"{self.root}/table").drop("batch_id")
 
     def ingest_log(self) -> DataFrame:
         return self.spark.read.schema(INGEST_LOG_STORED).parquet(f"{self.root}/ingest_log")

@@ -2,10 +2,10 @@
 copy sorted on another key, data-skipping indexes, retention, tiering,
 backup, compaction and a storage inventory.
 
-All jobs run on :class:`~olapkit.storage.PartitionedTable` or
-:class:`~olapkit.storage.VersionedTable` locations below the shared folder:
-new data is written before the table is switched to it.  Retention and tiering
-then delete the folders they replaced, as far as the same table object wrote them.
+Daily partitions are plain Parquet folders.  Jobs that replace stored data run on
+:class:`~olapkit.storage.PartitionedTable` or :class:`~olapkit.storage.VersionedTable`
+locations: new data is written before the table is switched to it.  Retention and
+tiering then delete the folders they replaced, as far as the same table object wrote them.
 """
 
 from __future__ import annotations
@@ -40,6 +40,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Sorted daily partitions
 
 
+def write_daily(query_log: DataFrame, path: str, sort_cols: Sequence[str] = QUERY_LOG_SORT,
+                max_records_per_file: int = 0) -> None:
+    """Adds the log to a Parquet table with one folder per ``event_date``, zstd-compressed and sorted by
+    fingerprint and time.  Ranges of the sort key are dealt to tasks, so a large day has several
+    files that follow each other."""
+    (query_log.repartitionByRange("event_date", *sort_cols).sortWithinPartitions("event_date", *sort_cols)
+     .write.mode("append").option("compression", "zstd").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy("event_date").parquet(path))
+
+
+def read_between(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """Log rows of a time range; folders of other days are not opened."""
+    return between_times(spark.read.schema(schemas.QUERY_LOG).parquet(path), start, end)
+
+
 def query_log_table(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, "event_date", schemas.QUERY_LOG)
 
@@ -68,9 +83,9 @@ def rows_per_partition(df: DataFrame, column: str = "event_date") -> DataFrame:
 
 def run_write_sorted_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    table = query_log_table(spark, new_job_dir(spark, "write_sorted_partitions"))
-    write_sorted_partitions(read_log(spark, data_dir), table)
-    return rows_per_partition(table.read())
+    path = new_job_dir(spark, "write_sorted_partitions")
+    write_daily(read_log(spark, data_dir), path)
+    return rows_per_partition(spark.read.schema(schemas.QUERY_LOG).parquet(path))
 
 
 # ---------------------------------------------------------------------------
@@ -346,13 +361,14 @@ def checksum(df: DataFrame) -> tuple:
         .cast("decimal(38,0)"))).first())
 
 
-def backup_partition(table: PartitionedTable, partition: date, target: str) -> DataFrame:
-    """Copies one partition to ``target`` as plain Parquet, rereads it and
+def backup_partition(stored: DataFrame, partition: date, target: str,
+                     column: str = "event_date") -> DataFrame:
+    """Copies one partition of a stored table to ``target`` as plain Parquet, rereads it and
     compares its checksum with that of the source partition."""
-    source = table.read().where(F.col(table.column) == F.lit(partition))
+    source = stored.where(F.col(column) == F.lit(partition))
     source.write.mode("append").option("compression", "zstd").parquet(target)
-    spark = table.spark
-    reread = spark.read.schema(table.schema).parquet(target)
+    spark = stored.sparkSession
+    reread = spark.read.schema(stored.schema).parquet(target)
     copied = checksum(reread)
     return spark.createDataFrame([(partition, copied[0], copied == checksum(source))],
                                  "partition date, row_count bigint, verified boolean")
@@ -361,9 +377,9 @@ def backup_partition(table: PartitionedTable, partition: date, target: str) -> D
 def run_backup_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = new_job_dir(spark, "backup_partition")
-    table = query_log_table(spark, f"{root}/table")
-    write_sorted_partitions(read_log(spark, data_dir), table)
-    return backup_partition(table, date(2026, 10, 7), f"{root}/backup/event_date=2026-10-07")
+    write_daily(read_log(spark, data_dir), f"{root}/table")
+    stored = spark.read.schema(schemas.QUERY_LOG).parquet(f"{root}/table")
+    return backup_partition(stored, date(2026, 10, 7), f"{root}/backup/event_date=2026-10-07")
 
 
 # ---------------------------------------------------------------------------
@@ -408,9 +424,9 @@ def table_inventory(stored: DataFrame, partition_col: str) -> DataFrame:
 
 def run_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    table = query_log_table(spark, new_job_dir(spark, "table_inventory"))
-    write_sorted_partitions(read_log(spark, data_dir), table, max_records_per_file=200)
-    return table_inventory(table.read(), "event_date")
+    path = new_job_dir(spark, "table_inventory")
+    write_daily(read_log(spark, data_dir), path, max_records_per_file=200)
+    return table_inventory(spark.read.schema(schemas.QUERY_LOG).parquet(path), "event_date")
 
 
 # ---------------------------------------------------------------------------

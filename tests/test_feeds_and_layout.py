@@ -14,6 +14,7 @@ from olapkit.plans import access_logs, layout, price_paid, views
 from olapkit.plans.orders import insert_with_defaults
 from olapkit.sources import schemas
 from olapkit.sources.files import union_sources
+from olapkit.streaming.topics import topic_file_stream
 from olapkit.tables import TableSpec, checked_insert, create_table
 
 UTC = dt.timezone.utc
@@ -181,10 +182,13 @@ def test_avro_decoding_by_schema_id(spark):
                 bytes([1]) + frame(1, body("e", 1, 1))[1:],
                 frame(99, body("f", 1, 1)), None]
     df = spark.createDataFrame([(i, m) for i, m in enumerate(messages)], "offset long, value binary")
-    rows, dead = views.ingest_avro_views(df)
+    folder, root = tempfile.mkdtemp(prefix="olapkit-avro-"), tempfile.mkdtemp(prefix="olapkit-avro-out-")
+    df.repartition(3).write.mode("append").parquet(folder)
+    for _ in range(2):
+        rows, dead = views.ingest_avro_views(topic_file_stream(spark, folder, "*.parquet", 1, df.schema), root)
     got = sorted((r["domain_name"], r["count_views"], r["schema_id"]) for r in rows.collect())
     assert got == [("a.example", 5, 1), ("b.example", 2**40, 2), ("c.example", 0, 2)]
-    assert dead.count() == 4 and dead.where(F.col("error").isNull()).count() == 0
+    assert sorted(r["offset"] for r in dead.collect() if r["error"]) == [3, 4, 5, 6]
 
 
 # ---------------------------------------------------------------------------
@@ -244,6 +248,29 @@ def test_token_index_never_loses_rows(spark, sf0001):
     assert substring.count() >= rows.count()
 
 
+def test_a_time_filter_opens_only_the_days_it_covers(spark, sf0001):
+    log, path = query_log(spark, sf0001), fresh("daily") + "/log"
+    layout.write_daily(log, path)
+    start, end = dt.datetime(2026, 10, 4, 22, tzinfo=UTC), dt.datetime(2026, 10, 6, 3, tzinfo=UTC)
+    found = layout.read_between(spark, path, start, end)
+    assert found.count() == log.where(F.col("event_time").between(F.lit(start), F.lit(end))).count() > 0
+    for days in ("04", "05", "06"):
+        assert os.path.isdir(f"{path}/event_date=2026-10-{days}")
+    # Damaged files of other days would fail the read if it opened them.
+    for day in os.listdir(path):
+        if day.startswith("event_date=") and not "2026-10-04" <= day[11:] <= "2026-10-06":
+            for name in os.listdir(f"{path}/{day}"):
+                if name.endswith(".parquet"):
+                    with open(f"{path}/{day}/{name}", "wb") as file:
+                        file.write(b"damaged for the test")
+    spark.catalog.refreshByPath(path)
+    assert layout.read_between(spark, path, start, end).select(F.sum("read_rows")).first()[0] is not None
+    one = spark.read.schema(schemas.QUERY_LOG).parquet(path).where("event_date = date'2026-10-05'")
+    for _, rows in one.select(F.input_file_name().alias("f"), "normalized_query_hash", "event_time").toPandas().groupby("f"):
+        keys = list(zip(rows["normalized_query_hash"], rows["event_time"]))
+        assert keys == sorted(keys)
+
+
 def unread_files(table) -> int:
     """Data files below the table's root that hold no row of the table."""
     stored = sum(name.endswith(".parquet") for _, _, names in os.walk(table.root) for name in names)
@@ -277,7 +304,7 @@ def test_ttl_tiers_backup_and_inventory(spark, sf0001):
     assert table.read().count() == log.count()
     assert unread_files(table) == 0
 
-    backup = layout.backup_partition(table, dt.date(2026, 10, 7), fresh("backup") + "/p")
+    backup = layout.backup_partition(table.read(), dt.date(2026, 10, 7), fresh("backup") + "/p")
     assert tuple(backup.first()) == (dt.date(2026, 10, 7), counts[dt.date(2026, 10, 7)], True)
 
     result = layout.expire_rows(table, dt.datetime(2026, 11, 5, tzinfo=UTC), 30)
