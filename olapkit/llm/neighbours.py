@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -82,13 +83,14 @@ def leaves(forest: Forest, vectors: np.ndarray) -> np.ndarray:
 
 def count_parts(rows: DataFrame, forest: Forest, longest: float) -> np.ndarray:
     """Number of parts, of about ``LEAF_ROWS`` vectors at most, for the vectors of each node."""
-    shared = rows.sparkSession.sparkContext.broadcast(forest)
+    shared = rows.sparkSession.sparkContext.broadcast(vars(forest))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value.left), np.int64)
+        forest = SimpleNamespace(**shared.value)
+        counts = np.zeros(len(forest.left), np.int64)
         for batch in batches:
             data = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            counts += np.bincount(leaves(shared.value, lifted(data, longest)).ravel(), minlength=len(counts))
+            counts += np.bincount(leaves(forest, lifted(data, longest)).ravel(), minlength=len(counts))
         held = np.nonzero(counts)[0]
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["leaf", "n"])
 
@@ -169,10 +171,10 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, searched: float =
     visits = max(LEAST_VISITS * len(forest.roots), round(searched * n_leaves))
     parts = count_parts(rows, forest, longest)
     slack = 1e-12 * longest * longest * sizes["size"]
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
+    shared = vectors.sparkSession.sparkContext.broadcast(vars(forest))
 
     def place_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = shared.value
+        forest = SimpleNamespace(**shared.value)
         for batch in batches:
             ids = batch["id"].to_numpy()
             data = batch["vector"].flatten().to_numpy().reshape(len(ids), -1)

@@ -48,11 +48,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``changed``: a validator differs or is unknown for the response; no body is given;
     - ``missing``: no earlier response, or no URL or time.
 
+    Rows that repeat a ``record_id`` count once; those without one are left out.
+
     Of responses at the same moment the one with the larger id counts.  The join looks within a
     day first and carries each day's last response over to later ones, so a URL that is captured
     all the time is spread over as many tasks as it has days."""
     headers = lower_names(F.coalesce("headers", F.create_map().cast("map<string,string>")))
-    rows = records.select("record_id", "captured_at", "kind", canonical_url(F.col("url")).alias("url_key"),
+    rows = records.where("record_id is not null").select("record_id", "captured_at", "kind", canonical_url(F.col("url")).alias("url_key"),
                           headers.alias("headers"), "body")
     tag = F.regexp_replace(F.col("headers")["etag"], "^W/", "")
     found = F.struct("captured_at", "record_id", tag.alias("tag"), F.col("headers")["last-modified"].alias("modified"))
@@ -72,10 +74,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
               .when(dates[0].isNotNull(), F.coalesce(dates[0] == dates[1], F.lit(False))).otherwise(True))
     matched = matched.select("record_id", F.col("original.record_id").alias("original_id"),
                              F.when(F.col("original").isNull(), "missing").when(agrees, "resolved")
-                             .otherwise("changed").alias("outcome"))
+                             .otherwise("changed").alias("outcome")).dropDuplicates(["record_id"])
     stored = rows.where("kind = 'response'").select(
-        F.col("record_id").alias("original_id"), F.col("headers").alias("stored"), F.col("body").alias("stored_body"))
-    revisits = rows.where("kind = 'revisit'").drop("kind", "body")
+        F.col("record_id").alias("original_id"), F.col("headers").alias("stored"), F.col("body").alias("stored_body")).dropDuplicates(["original_id"])
+    revisits = rows.where("kind = 'revisit'").drop("kind", "body").dropDuplicates(["record_id"])
     newer = F.map_filter("headers", lambda name, _: ~name.isin(FIXED_HEADERS))
     kept = F.map_filter("stored", lambda name, _: ~F.array_contains(F.map_keys(newer), name))
     resolved = F.col("outcome") == "resolved"

@@ -4,9 +4,11 @@ Words are assigned to classes by the exchange algorithm: each word in turn moves
 which the classes predict their neighbours best.  The probability of a word is that of its class
 after the previous word's class, times that of the word within its class.
 
-All words are counted.  The most frequent are clustered one by one; the rest, words never seen
-included, are clustered together with those of the same ending.  So the table of classes has a
-fixed size, whatever the vocabulary, and every word has a class.
+The most frequent words are clustered one by one, the others at first together with those of the same
+ending.  Then every word of the corpus moves to the class that the words before it predict best;
+this takes a few sums a word, so it is done for the whole vocabulary where Spark holds it.  As the
+word before, a word that is not among the frequent ones counts by its ending: what a worker needs in
+memory has a fixed size.  Words never seen have the class of their ending.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -36,18 +39,21 @@ HEAD_WORDS, HEAD_BYTES = 1 << 17, 64
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 500_000
 UNIT_BLOCK = 64
+#: Occurrences that a word's ending counts for when its class is chosen, against its own.
+ENDING_WEIGHT = 4.0
 
 
 @dataclass
 class ClassModel:
-    """Word counts and classes.  ``words`` is the whole table (word, n); ``head`` numbers its
-    frequent part, with ``counts`` and ``units`` by number.  ``inside`` is the log10 probability
-    of a unit's words, less that of their count; ``step`` that of one unit's class after
-    another's."""
+    """Word counts and classes.  ``words`` is the whole table (word, n, class); ``head`` numbers its
+    frequent part, with ``counts``, ``units`` and ``classes`` by number.  ``unit_class`` is the class that
+    a unit has as the word before.  ``inside`` is the log10 probability of a word in its class, less
+    that of its count; ``step`` that of a class after another."""
     words: DataFrame
     head: dict[bytes, int]
     counts: np.ndarray
     units: np.ndarray
+    classes: np.ndarray
     endings: dict[bytes, int]
     inside: np.ndarray
     unit_class: np.ndarray
@@ -108,28 +114,91 @@ def train(docs: DataFrame) -> ClassModel:
             own[0], own[1] = own[0] - n, own[1] - 1
     chosen = sorted(size, key=lambda e: (-size[e][0], e))[:ENDING_UNITS]
     endings = {e: WORD_UNITS + k for k, e in enumerate(chosen)}
-    total, kinds = np.zeros(UNITS), np.ones(UNITS)
-    total[:len(alone)] = [n for n, _ in alone]
-    for e, k in endings.items():
-        total[k], kinds[k] = size[e]
-    total[-1], kinds[-1] = tokens - total[:-1].sum(), distinct - len(alone) - sum(size[e][1] for e in chosen)
-    inside = -np.log10(total + 0.5 * (kinds + 1))
-    inside[:len(alone)] = -np.log10(total[:len(alone)] + 0.5)
     units = np.array([k if k < WORD_UNITS else endings.get(w[-ENDING_BYTES:], UNITS - 1)
                       for k, (_, w) in enumerate(head)], np.int64)
     model = ClassModel(words, {w: k for k, (_, w) in enumerate(head)}, np.array([n for n, _ in head], float),
-                       units, endings, inside, np.zeros(UNITS, np.int64), np.zeros((0, 0)), tokens, distinct)
+                       units, np.zeros(len(head), np.int64), endings, np.zeros(0), np.zeros(UNITS, np.int64),
+                       np.zeros((0, 0)), tokens, distinct)
     pairs = count_pairs(docs, model)
-    classes = exchange(pairs, CLASSES, SWEEPS)
-    member = np.eye(CLASSES)[classes]
-    between = member.T @ pairs @ member
-    model.unit_class = classes
+    model.unit_class = exchange(pairs, CLASSES, SWEEPS)
+    member = np.eye(CLASSES)[model.unit_class]
+    model.words = save(choose_classes(docs, model, member.T @ pairs), "classes")
+    return with_estimates(model)
+
+
+def with_estimates(model: ClassModel) -> ClassModel:
+    """Fill in the classes of the head and all probabilities from the table of words."""
+    sums = (model.words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v"), *(
+        F.sum(F.col("before")[p]).alias(f"p{p}") for p in range(CLASSES))).toArrow())
+    at = sums["class"].to_numpy()
+    held, kinds, between = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros((CLASSES, CLASSES))
+    held[at], kinds[at] = sums["n"].to_numpy(), sums["v"].to_numpy()
+    for p in range(CLASSES):
+        between[p, at] = sums[f"p{p}"].to_numpy()
     model.step = np.log10((between + 0.5) / (between.sum(1, keepdims=True) + 0.5 * CLASSES))
-    shares = (total + 0.5) / (member.T @ (total + 0.5))[classes]
-    model.inside = inside + np.log10(shares)
+    model.inside = -np.log10(held + 0.5 * (kinds + 1))
+    # The least count of the head leaves out most of the table before the words are compared.
+    least = float(model.counts.min()) if len(model.counts) else math.inf
+    head = model.words.where((F.col("n") >= least) & (F.length("word") <= HEAD_BYTES)).select("word", "class").toArrow()
+    for word, own in zip(head["word"].to_pylist(), head["class"].to_pylist()):
+        if word in model.head:
+            model.classes[model.head[word]] = own
     return model
 
 
+def choose_classes(docs: DataFrame, model: ClassModel, follows: np.ndarray) -> DataFrame:
+    """Every word with its count ``n``, the classes ``before`` it (how often each) and its ``class``.
+
+    ``follows[p, u]`` is how often unit u follows class p.  A word that was clustered alone keeps its
+    class.  Any other gets the one under which the classes before it are likeliest; those before
+    all words of its ending count for a few occurrences, which decides for rare words."""
+    shared = docs.sparkSession.sparkContext.broadcast(for_workers(model))
+    member = np.eye(CLASSES)[model.unit_class]
+    between = follows @ member
+    likely = np.log((between + 0.5) / (between.sum(1, keepdims=True) + 0.5 * CLASSES)) - np.log(between.sum(0) + 1)
+    usual = (follows / np.maximum(follows.sum(0), 1)).T * ENDING_WEIGHT
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SimpleNamespace(**shared.value)
+        words, table = list(model.head), np.zeros(len(model.head) * CLASSES, np.int64)
+        end = int(model.unit_class[model.units[model.head[END]]]) if END in model.head else 0
+        rare: Counter[tuple[bytes, int]] = Counter()
+        for batch in slices(batches):
+            docs, sizes = read_words(batch)
+            at, units, tail = number(docs, model)
+            previous = before(model.unit_class[units], sizes, end)
+            keys, found = np.unique(at[at >= 0] * CLASSES + previous[at >= 0], return_counts=True)
+            table[keys] += found
+            rare.update(zip(tail, previous[at < 0].tolist()))
+            if len(rare) > COUNTED:
+                yield rows([w for w, _ in rare], [p for _, p in rare], list(rare.values()))
+                rare.clear()
+        keys = np.nonzero(table)[0]
+        yield rows([words[k] for k in (keys // CLASSES).tolist()], keys % CLASSES, table[keys])
+        yield rows([w for w, _ in rare], [p for _, p in rare], list(rare.values()))
+
+    def rows(words: list[bytes], previous: list[int], found: list[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(previous, pa.int32()),
+                                           pa.array(found, pa.int64())], names=["word", "previous", "found"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SimpleNamespace(**shared.value)
+        for batch in batches:
+            _, units, _ = number([batch["word"].to_pylist()], model)
+            counts = np.stack([batch[f"p{p}"].to_numpy() for p in range(CLASSES)], axis=1)
+            own = ((counts + usual[units]) @ likely).argmax(1)
+            own = np.where(units < WORD_UNITS, model.unit_class[units], own)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * CLASSES, pa.int32()),
+                                             pa.array(counts.ravel()))
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(counts.sum(1)), lists, pa.array(own, pa.int32())],
+                                             names=["word", "n", "before", "class"])
+
+    counted = docs.select("text").mapInArrow(count, "word binary, previous int, found long")
+    wide = counted.groupBy("word").agg(*(F.sum(F.when(F.col("previous") == p, F.col("found")).otherwise(0)).alias(f"p{p}")
+                                         for p in range(CLASSES)))
+    return wide.mapInArrow(choose, "word binary, n long, before array<long>, class int")
+
+
 def number(docs: list[list[bytes]], model: ClassModel) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Number in the head (or -1) and unit of each word; the words outside the head."""
     words = list(chain.from_iterable(docs))
@@ -157,10 +226,10 @@ def before(values: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
 def count_pairs(docs: DataFrame, model: ClassModel) -> np.ndarray:
     """How often each unit follows each other one, over all texts.  What a task sends has the
     size of the table, a few MB once compressed, however much it has read."""
-    shared = docs.sparkSession.sparkContext.broadcast(without_table(model))
+    shared = docs.sparkSession.sparkContext.broadcast(for_workers(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, counts = shared.value, np.zeros(UNITS * UNITS, np.int64)
+        model, counts = SimpleNamespace(**shared.value), np.zeros(UNITS * UNITS, np.int64)
         end = int(model.units[model.head[END]]) if END in model.head else UNITS - 1
         for batch in slices(batches):
             docs, sizes = read_words(batch)
@@ -182,9 +251,9 @@ def count_pairs(docs: DataFrame, model: ClassModel) -> np.ndarray:
     return pairs.reshape(UNITS, UNITS)
 
 
-def without_table(model: ClassModel) -> ClassModel:
-    """What workers need of the model."""
-    return ClassModel(**{**vars(model), "words": None})
+def for_workers(model: ClassModel) -> dict:
+    """What workers need of the model, as plain values: they may lack this package."""
+    return {**vars(model), "words": None}
 
 
 def exchange(pairs: np.ndarray, classes: int, sweeps: int) -> np.ndarray:
@@ -236,19 +305,25 @@ def score(docs: DataFrame, model: ClassModel, keep: list[str]) -> DataFrame:
     of these names are replaced."""
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     keep = [c for c in keep if c not in new]
-    shared = docs.sparkSession.sparkContext.broadcast(without_table(model))
+    shared = docs.sparkSession.sparkContext.broadcast(for_workers(model))
     base = math.log10(model.tokens + 0.5 * (model.distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = SimpleNamespace(**shared.value)
         logs = np.log10(np.append(model.counts, 0) + 0.5)
         end = int(model.unit_class[model.units[model.head[END]]]) if END in model.head else 0
         for batch in slices(batches):
             docs, sizes = read_words(batch)
             at, units, tail = number(docs, model)
-            classes = model.unit_class[units]
+            previous = before(model.unit_class[units], sizes, end)
             known = np.where(at < 0, 0, logs[at])
-            steps = known + model.inside[units] + model.step[before(classes, sizes, end), classes]
+            classes = model.classes[at] if len(model.classes) else np.zeros(len(at), np.int64)
+            steps = np.where(at < 0, 0, known + model.inside[classes] + model.step[previous, classes])
+            # Classes of the words outside the head come with their counts; an unseen word has its ending's.
+            rest = at < 0
+            tail = pa.StructArray.from_arrays(
+                [pa.array(tail, pa.binary()), pa.array(previous[rest], pa.int32()),
+                 pa.array(model.unit_class[units[rest]], pa.int32())], ["word", "previous", "guess"])
             starts = np.cumsum(sizes) - sizes
             cuts = np.cumsum(np.add.reduceat(at < 0, starts, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -256,18 +331,22 @@ def score(docs: DataFrame, model: ClassModel, keep: list[str]) -> DataFrame:
                     pa.array(sizes), pa.array(np.add.reduceat(at >= 0, starts, dtype=np.int64)),
                     pa.array(np.add.reduceat(known, starts) - base * sizes),
                     pa.array(np.add.reduceat(steps, starts)),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), pa.array(tail, pa.binary()))],
+                    pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), tail)],
                 names=[*keep, "n_tokens", "n_known", "base_score", "score", "_tail"])
 
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    kind = f"{kept}, n_tokens long, n_known long, base_score double, score double, _tail array<binary>"
+    kind = f"{kept}, n_tokens long, n_known long, base_score double, score double, "
+    kind += "_tail array<struct<word: binary, previous: int, guess: int>>"
     parts = docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, kind)
     parts = save(parts.withColumn("_row", F.monotonically_increasing_id()), "scores")
-    rare = parts.select("_row", F.explode("_tail").alias("word")).join(model.words, "word", "left")
-    rare = rare.groupBy("_row").agg(F.count("n").alias("_known"),
-                                    F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_log"))
-    log = F.coalesce("_log", F.lit(0.0))
+    rare = parts.select("_row", F.explode("_tail").alias("own")).select("_row", "own.*")
+    rare = rare.join(model.words.select("word", "n", "class"), "word", "left")
+    own = F.coalesce("class", "guess")
+    chance = F.lit((model.step + model.inside).ravel().tolist())[F.col("previous") * CLASSES + own]
+    log = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
+    rare = rare.groupBy("_row").agg(F.count("n").alias("_known"), F.sum(log).alias("_log"), F.sum(log + chance).alias("_all"))
     return parts.join(rare, "_row", "left").select(
         *keep, "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + log).alias("base_score"), (F.col("score") + log).alias("score"))
+        (F.col("base_score") + F.coalesce("_log", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("_all", F.lit(0.0))).alias("score"))

@@ -18,7 +18,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
             (5, "a.test/x?a=1&b=2", at(50), "revisit", None, None),
             (6, "a.test/none", at(50), "revisit", {}, None), (7, None, None, "revisit", {}, None)]
     kind = "record_id long, url string, captured_at timestamp, kind string, headers map<string,string>, body string"
-    found = {r["record_id"]: r for r in revisits.resolve_revisits(spark.createDataFrame(rows, kind)).collect()}
+    rows.append((None, "a.test/x", at(50), "revisit", {}, None))
+    result = revisits.resolve_revisits(spark.createDataFrame(rows + rows, kind)).collect()
+    found = {r["record_id"]: r for r in result}
+    assert len(result) == len(found)
+    assert revisits.resolve_revisits(spark.createDataFrame([], kind)).count() == 0
     assert {i: (r["outcome"], r["original_id"], r["body"]) for i, r in found.items()} == {
         3: ("resolved", 1, "one"), 4: ("changed", 2, None), 5: ("resolved", 1, "one"),
         6: ("missing", None, None), 7: ("missing", None, None)}
