@@ -11,12 +11,13 @@ give nothing.  The time is converted to UTC with the line's own offset.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from olapkit.functions.logs import ACCESS_LINE, ACCESS_TIME, FIELD_SEP
+from olapkit.operators.spans import with_spans
 from olapkit.session import new_job_dir, use_utc
 from olapkit.sources import schemas
 from olapkit.sources.ordered_files import ordered_file_stream
@@ -146,6 +147,23 @@ def access_top_urls(logs: DataFrame, k: int = 10) -> DataFrame:
             .select("day", F.col("rank").cast("int").alias("rank"), "url", "hits"))
 
 
+def access_sessions(logs: DataFrame, timeout: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Visits of each client, told apart by address and browser: a pause of more than ``timeout``
+    starts a new one.  Requests are counted per URL first, so distinct URLs need no set per visit."""
+    visit = ["ip", "browser", "session_start"]
+    rows = with_spans(logs, ["ip", "browser"], "date", timeout).withColumnRenamed("span_start", "session_start")
+    per_url = rows.groupBy(*visit, "url").agg(
+        F.max("date").alias("last"), F.count("*").alias("hits"), F.count_if(F.col("statusCode") >= 400).alias("errors"))
+    return per_url.groupBy(*visit).agg(
+        F.max("last").alias("session_end"), F.sum("hits").alias("requests"), F.count("*").alias("urls"),
+        F.sum("errors").alias("errors"))
+
+
+def run_access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return access_sessions(parsed_access_logs(spark, data_dir))
+
+
 def parsed_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_access_lines(read_table(spark, data_dir, "access_lines"))
 
@@ -214,6 +232,15 @@ SELECT day, CAST(rank AS INTEGER) AS rank, url, hits FROM (
 WHERE rank <= 10
 """
 
+ACCESS_SESSIONS_SQL = f"""
+WITH r AS (SELECT * FROM {PARSED_ACCESS_SQL} WHERE date IS NOT NULL AND statusCode IS NOT NULL),
+g AS (SELECT *, date - LAG(date) OVER (PARTITION BY ip, browser ORDER BY date) > INTERVAL 30 MINUTE AS later FROM r),
+s AS (SELECT *, COUNT(*) FILTER (WHERE later) OVER (PARTITION BY ip, browser ORDER BY date) AS n FROM g)
+SELECT ip, browser, MIN(date) AS session_start, MAX(date) AS session_end, COUNT(*) AS requests,
+       COUNT(DISTINCT url) AS urls, COUNT(*) FILTER (WHERE statusCode >= 400) AS errors
+FROM s GROUP BY ip, browser, n
+"""
+
 LIVE_ROW_COUNT_SQL = f"""
 SELECT COUNT(*) AS row_count FROM {PARSED_ACCESS_SQL}
 WHERE date IS NOT NULL AND statusCode IS NOT NULL

@@ -80,6 +80,22 @@ def run_collapse_order_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_order_states(read_table(spark, data_dir, "order_changes"))
 
 
+def order_history(order_changes: DataFrame) -> DataFrame:
+    """Every state an order had, with the time from which and until which it held.
+
+    The newest state has no end; a deletion ends a state and begins none.  Redelivered changes
+    count once."""
+    changes = order_changes.dropDuplicates(["lsn"])
+    following = F.lead("commit_time").over(Window.partitionBy("order_id").orderBy("lsn"))
+    return (changes.withColumn("valid_to", following).where(F.col("op") != "d")
+            .select("order_id", "lsn", "order_total_usd", "item", "cancelled_ind",
+                    F.col("commit_time").alias("valid_from"), "valid_to"))
+
+
+def run_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_history(read_table(spark, data_dir, "order_changes"))
+
+
 def insert_with_defaults(spark: SparkSession, order_changes: DataFrame, path: str) -> DataFrame:
     """Appends the delete events naming only ``order_id`` to an orders table
     whose other columns take their type defaults; returns the table."""
@@ -108,3 +124,11 @@ SELECT order_id, CAST(0 AS DECIMAL(5,2)) AS order_total_usd, '' AS item, FALSE A
        TIMESTAMP '1970-01-01 00:00:00' AS update_ts
 FROM order_changes WHERE op = 'd'
 """
+
+ORDER_HISTORY_SQL = """
+SELECT order_id, lsn, order_total_usd, item, cancelled_ind, valid_from, valid_to
+FROM (SELECT *, commit_time AT TIME ZONE 'UTC' AS valid_from,
+             LEAD(commit_time AT TIME ZONE 'UTC') OVER (PARTITION BY order_id ORDER BY lsn) AS valid_to
+      FROM (SELECT * FROM order_changes QUALIFY ROW_NUMBER() OVER (PARTITION BY lsn) = 1))
+WHERE op <> 'd'
+"""

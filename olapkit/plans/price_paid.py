@@ -10,6 +10,7 @@ postcode and address within each shard.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,6 +123,45 @@ def run_price_stats_by_town_year(spark: SparkSession, data_dir: str) -> DataFram
     return price_stats_by_town_year(accepted_sales(read_table(spark, data_dir, "price_paid_raw")))
 
 
+def property_price_index(sales: DataFrame) -> DataFrame:
+    """Price level of each year, the first being 100, for an unchanging mix of properties.
+
+    The logarithm of the price is explained by year, type, new build, tenure and town with least
+    squares over all sales.  Town effects are taken out by subtracting each town's means, so what is
+    left to solve has one unknown per year and kind of property, however many towns there are."""
+    cells = (sales.where("price > 0")
+             .groupBy("town", F.year("date").alias("year"), "type", "is_new", "duration")
+             .agg(F.count("*").alias("n"), F.sum(F.log("price")).alias("total")))
+    effects = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("value"))
+                        for c in ("year", "type", "is_new", "duration")])
+    each = cells.select("town", F.explode(effects).alias("a"), effects.alias("others"), "n", "total")
+    together = each.select("a", F.explode("others").alias("b"), F.col("n").cast("double").alias("n"))
+    # Per town: its sales, their sum and one entry for each effect that occurs there.
+    own = each.groupBy("town", "a").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    towns = own.groupBy("town").agg(
+        (F.sum("n") / 4).alias("size"), (F.sum("total") / 4).alias("sum"), F.collect_list(F.struct("a", "n")).alias("held"))
+    shared = towns.select("size", "held", F.explode("held").alias("x")).select("size", "x", F.explode("held").alias("y"))
+    matrix = (together.union(shared.select("x.a", "y.a", -F.col("x.n") * F.col("y.n") / F.col("size")))
+              .groupBy("a", "b").agg(F.sum("n").alias("v")).collect())
+    right = (own.select("a", "total").union(towns.select("sum", "size", F.explode("held").alias("x"))
+                                            .select("x.a", -F.col("x.n") * F.col("sum") / F.col("size")))
+             .groupBy("a").agg(F.sum("total").alias("v")).collect())
+    place = {r["a"]: i for i, r in enumerate(right)}
+    left, values = np.zeros((len(place), len(place))), np.array([r["v"] for r in right])
+    for r in matrix:
+        left[place[r["a"]], place[r["b"]]] = r["v"]
+    found = np.linalg.lstsq(left, values, rcond=1e-10)[0] if place else values
+    years = sorted((int(a["value"]), float(found[i])) for a, i in place.items() if a["kind"] == "year")
+    index = [(year, float(100 * np.exp(effect - years[0][1]))) for year, effect in years]
+    return (cells.groupBy("year").agg(F.sum("n").alias("sales"))
+            .join(sales.sparkSession.createDataFrame(index, "year int, price_index double"), "year"))
+
+
+def run_property_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return property_price_index(accepted_sales(read_table(spark, data_dir, "price_paid_raw")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -19,7 +19,7 @@ from olapkit.functions.collections import map_value
 from olapkit.functions.formatting import readable_quantity, readable_size
 from olapkit.functions.text import collapse_whitespace, fold_case
 from olapkit.functions.time import time_bucket
-from olapkit.operators.aggregates import exact_quantiles, sparkbars, top_k_distinct
+from olapkit.operators.aggregates import BAR_GLYPHS, exact_quantiles, sparkbars, top_k_distinct
 from olapkit.plans.common import (END_TYPES, EVENT_KEY, as_utc, day, events, read_log, ts)
 from olapkit.plans.sqltext import (AS_OF, event_once, interpolated_sql, profile_event,
                                    readable_quantity_sql, readable_size_sql)
@@ -190,6 +190,36 @@ def run_report_latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_latency_trend(read_log(spark, data_dir))
 
 
+def latency_trend_by_table(query_log: DataFrame, as_of: datetime | None = None,
+                           excluded_users: Sequence[str] = ("monitoring-internal", "operator-internal"),
+                           days_back: int = 2) -> DataFrame:
+    """Per table and hour of the recent days: queries that name it and their p90 latency, with one bar
+    a table that shows the p90 of each hour from its first to its last."""
+    kept = query_log.where((F.col("event_date") >= day(as_utc(as_of).date() - timedelta(days=days_back)))
+                           & ~F.col("user").isin(list(excluded_users)))
+    named = events(kept, ["tables", "event_time", "query_duration_ms"]).select(
+        F.explode(F.array_distinct("tables")).alias("table"), F.date_trunc("hour", "event_time").alias("hour"),
+        "query_duration_ms").where(F.col("table").isNotNull())
+    hourly = exact_quantiles(named, ["table", "hour"], "query_duration_ms", [0.9], "nearest", ["p90_ms"], "query_count")
+    # One entry an hour of the report's few days.
+    bars = hourly.groupBy("table").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "p90_ms"))).alias("by_hour"),
+        F.min("hour").alias("lo"), F.max("hour").alias("hi"), F.max("p90_ms").alias("top"))
+
+    def glyph(hour: F.Column) -> F.Column:
+        p90 = F.try_element_at("by_hour", hour)
+        level = F.ceil(8 * p90 / F.col("top")).cast("int")
+        return F.when(p90 > 0, F.substring(F.lit(BAR_GLYPHS), level, 1)).otherwise(" ")
+
+    hours = F.sequence("lo", "hi", F.expr("interval 1 hour"))
+    bars = bars.select("table", F.array_join(F.transform(hours, glyph), "").alias("trend"))
+    return hourly.join(bars, "table").select("table", "hour", "query_count", "p90_ms", "trend")
+
+
+def run_latency_trend_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latency_trend_by_table(read_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Statement kinds per hour
 
@@ -1013,3 +1043,17 @@ SELECT top.h AS normalized_query_hash, CAST(cnt AS BIGINT) AS cnt, median_q,
        substr(regexp_replace(sample.q, '\\s+', ' ', 'g'), 1, 100) AS sample_query
 FROM top LEFT JOIN bq USING (h) LEFT JOIN bc USING (h) JOIN sample USING (h)
 """
+
+LATENCY_BY_TABLE_SQL = f"""
+WITH e AS {event_once("event_date >= DATE '2026-10-13' AND " + '"user"' +
+                      " NOT IN ('monitoring-internal', 'operator-internal')")},
+n AS (SELECT unnest(list_distinct(tables)) AS t, date_trunc('hour', event_time AT TIME ZONE 'UTC') AS hour,
+             query_duration_ms AS d FROM e),
+h AS (SELECT t, hour, COUNT(*) AS c, list_sort(list(d))[CAST((9 * COUNT(*) + 9) // 10 AS BIGINT)] AS p FROM n GROUP BY ALL),
+s AS (SELECT t, MAX(p) AS top, unnest(generate_series(MIN(hour), MAX(hour), INTERVAL 1 HOUR)) AS hour FROM h GROUP BY t),
+b AS (SELECT s.t, string_agg(CASE WHEN coalesce(p, 0) = 0 THEN ' '
+                                  ELSE substr('▁▂▃▄▅▆▇█', CAST((8 * p + top - 1) // top AS BIGINT), 1) END, ''
+                             ORDER BY s.hour) AS trend
+      FROM s LEFT JOIN h ON h.t = s.t AND h.hour = s.hour GROUP BY s.t)
+SELECT h.t AS "table", hour, c AS query_count, p AS p90_ms, trend FROM h JOIN b USING (t)
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from olapkit.operators.spans import active_spans
+from olapkit.plans.common import as_utc, ts
 from olapkit.session import new_job_dir, use_utc
 from olapkit.sources import schemas
 from olapkit.sources.tables import read_table
@@ -45,6 +49,23 @@ def dead_letter_summary(messages: DataFrame) -> DataFrame:
             .withColumn("bad_share", F.col("dead_letters") / F.col("messages")))
 
 
+def sensor_gaps(readings: DataFrame, threshold: timedelta = timedelta(hours=24),
+                as_of: datetime | None = None) -> DataFrame:
+    """Times of more than ``threshold`` without a reading, per sensor.  A sensor that is silent at
+    ``as_of`` has a last gap without an end, counted up to then."""
+    order = Window.partitionBy("readings_id").orderBy("span_start")
+    gaps = active_spans(readings, ["readings_id"], "time", threshold).select(
+        "readings_id", F.col("span_end").alias("gap_start"), F.lead("span_start").over(order).alias("gap_end"))
+    until = F.coalesce("gap_end", ts(as_utc(as_of)))
+    seconds = F.unix_seconds(until) - F.unix_seconds("gap_start")
+    return gaps.withColumn("gap_seconds", seconds).where(until - F.col("gap_start") > F.lit(threshold))
+
+
+def run_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return sensor_gaps(good_readings(read_table(spark, data_dir, "reading_messages")))
+
+
 def run_sensor_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return sensor_monthly_stats(good_readings(read_table(spark, data_dir, "reading_messages")))
@@ -175,3 +196,10 @@ SELECT readings_id, date_trunc('hour', time) AS hour, COUNT(*) AS readings, MIN(
 FROM {SENSOR_DECODED_SQL} WHERE {_GOOD}
   AND sent <= date_trunc('hour', time) + INTERVAL 3 HOUR GROUP BY ALL
 """
+
+SENSOR_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT readings_id, time FROM {SENSOR_DECODED_SQL} WHERE {_GOOD}),
+g AS (SELECT readings_id, time AS gap_start, LEAD(time) OVER (PARTITION BY readings_id ORDER BY time) AS gap_end FROM t),
+s AS (SELECT *, epoch(coalesce(gap_end, TIMESTAMP '2026-10-15 00:00:00')) - epoch(gap_start) AS gap_seconds FROM g)
+SELECT readings_id, gap_start, gap_end, CAST(gap_seconds AS BIGINT) AS gap_seconds FROM s WHERE gap_seconds > 86400
+"""
