@@ -8,6 +8,8 @@ decoded with Viterbi, many documents at a time.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -30,34 +32,65 @@ TAGS = ["none", "account", "person", "secret"]
 WORD = re.compile(r"\S+")
 HEX = re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]{20,}")
 EDGES = "\"'`.,;:!?()[]{}<>#$%&*|"
+CODE = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+/=-]{16,}")
+MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])\S{6,15}")
+BANK = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 #: Words that announce what follows; they keep their own shape.
 TITLES = {"mr", "mrs", "ms", "dr", "prof"}
-CUES = {"token", "key", "secret", "password", "passwd", "account",
-        "iban", "customer", "name", "="}
+CUES = {"token", "key", "secret", "password", "passwd", "account", "iban", "customer", "name", "named", "is", "my",
+        "called", "signed", "contact", "commit", "revision", "checksum", "hash", "build", "order", "="}
 SHAPES = 300_000
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", LongType()),
                               StructField("end", LongType())]))
 
-#: Labelled sentences, made up for training: [kind words] marks a span.
-EXAMPLES = [
-    "the file sets token = [secret \"5f2c9a7be01d4c6388a1f0b2c7d9e4a6b3c5d7e9\"] in plain text",
-    "api key = [secret 9b1deb4d3b7d4bad9bdd2b0d7b3dcb6d] was pushed by mistake",
-    "token = [secret \"00ff12ab34cd56ef78ab90cd12ef34ab56cd78ef\"]",
-    "secret = [secret 7c4a8d09ca3762af61e59520943dc26494f8941b] and more words follow here",
-    "found [secret e99a18c428cb38d5f260853678922e03abcd1234] between two ordinary lines",
-    "password = [secret hunter77] is what the note said",
-    "payment from account [account 4000123412341234] arrived late today",
-    "and so the [account 5105105105105100] went on with it",
-    "numbers such as [account 6011000990139424] stand alone in the text .",
-    "customer account [account 370000000000002] was closed",
-    "please write to Mr. [person Alder Finch] about the meeting",
-    "we met Dr. [person Rowan Pike] there and then left",
-    "Mrs. [person Hazel Wren] called again . Then nothing happened",
-    "Prof. [person Linden Crane] wrote the report in two days",
+#: Sentences for training, made up: [kind words] marks a span, and a name in braces stands for a value.
+SENTENCES = [
+    "the file sets token = [secret {hex}] in plain text",
+    "api key = [secret {hex}] was pushed by mistake",
+    "secret = [secret {hex}] and more words follow here",
+    "found [secret {hex}] between two ordinary lines",
+    "export API_KEY= [secret {code}] before you start",
+    "the api key is [secret {code}] and must not be shared",
+    "key : [secret {code}] was found in the log",
+    "use token [secret {code}] for the test server",
+    "password = [secret {password}] is what the note said",
+    "my password is [secret {password}] so please keep it",
+    "login with password [secret {password}] and go on",
+    "payment from account [account {long}] arrived late today",
+    "and so the [account {long}] went on with it",
+    "numbers such as [account {long}] stand alone in the text .",
+    "customer account [account {long}] was closed",
+    "send it to account [account {short}] before Friday",
+    "the account is [account {short}] at the same bank",
+    "pay to IBAN [account {bank}] by the end of May",
+    "iban = [account {bank}] is on the invoice",
+    "please write to Mr. [person {name}] about the meeting",
+    "we met Dr. [person {name}] there and then left",
+    "Mrs. [person {name}] called again . Then nothing happened",
+    "Prof. [person {name}] wrote the report in two days",
+    "we asked Mr. [person {last}] to come and left",
+    "then Dr. [person {last}] was late again",
+    "my name is [person {name}] and I live by the sea",
+    "Hello , my name is [person {name}] .",
+    "a man named [person {name}] came to the door",
+    "the letter was signed [person {name}] in blue ink",
+    "contact [person {name}] for all further questions",
+    "commit {hex} changed two files and a test",
+    "see commit {hex} for the reason",
+    "the checksum {hex} did not match the file",
+    "at revision {hex} of the tree all was well",
+    "its hash is {hex} as printed below",
+    "order {short} was sent to the same place",
+    "build {short} took longer than the one before",
+    "the old model {password} was sold in two shops",
+]
+#: Sentences without personal data.
+PLAIN = [
     "The house was old and the garden had 12 trees in 3 rows",
     "In 2019 about 450 people came . Most of them left in May",
     "a token of thanks and the key to the door were on the table",
     "The account was clear and the name of the place is known",
+    "My house is old and my key is small . This is Good News",
     "version 4.12 of the tool needs 16 files | each with 200 lines",
     "Order 66120 was sent . It cost 1,250.00 in all",
     "MANY WORDS!! IN CAPITALS!! SAY!! VERY LITTLE!!",
@@ -69,13 +102,46 @@ EXAMPLES = [
     "A Title In Capitals | Another One | And More",
     "It rained . Paris Was Wet . London Was Not | Rome Neither",
     "words### with%%% signs&&& after*** them$$$ are noise",
+    "the password is lost and the secret is out . The key was called Old Faithful",
+    "the wind is%%% cold.### Then*** it&&& rained.$$$ Over*** there%%% too",
+    "they left in the rain. Nobody saw them. Later the sun came out, and all was well.",
+    "and this is, of course. Things went on. Winter came, Spring followed",
+    "His answer is The Same . What it is called Matters Little",
 ]
+FIRST = ["Alder", "Rowan", "Hazel", "Linden", "Juniper", "Aspen", "Laurel", "Sorrel"]
+LAST = ["Finch", "Pike", "Wren", "Crane", "Heron", "Marten", "Stoat"]
+#: How often each sentence is used, with other values each time.
+TIMES = 8
+
+
+def made_up(kind: str, seed: str) -> str:
+    """A value of a kind, the same for equal seeds."""
+    digest = hashlib.sha256(f"{kind} {seed}".encode())
+    number, digits = int(digest.hexdigest(), 16), str(int(digest.hexdigest(), 16))
+    letters = base64.b64encode(digest.digest(), b"-_").decode()
+    return {"hex": digest.hexdigest()[:32 + 8 * (number % 3)], "code": f"a1{letters[:18 + number % 20]}",
+            "password": FIRST[number % len(FIRST)].lower() + digits[:2 + number % 4],
+            "long": digits[:12 + number % 8], "short": digits[:7 + number % 4],
+            "bank": f"XK{digits[:2]}{LAST[number % len(LAST)][:4].upper()}{digits[2:14]}",
+            "last": LAST[number % len(LAST)], "name": f"{FIRST[number % len(FIRST)]} {LAST[number % len(LAST)]}"}[kind]
+
+
+def examples() -> list[str]:
+    """All sentences for training, filled in; every other time the full stops follow their word directly."""
+    filled = [re.sub(r"\{(\w+)\}", lambda m: made_up(m[1], f"{sentence} {time}"), sentence)
+              for time in range(TIMES) for sentence in SENTENCES + PLAIN]
+    return [s if i % 2 else s.replace(" .", ".") for i, s in enumerate(filled)]
 
 
 def labelled_examples(spark: SparkSession) -> DataFrame:
     """The built-in training table: ``sentence``, ``position``, ``word`` and ``tag``."""
+    return label(spark, examples())
+
+
+def label(spark: SparkSession, sentences: list[str]) -> DataFrame:
+    """A training table from sentences in which [kind words] marks a span."""
     rows = []
-    for number, sentence in enumerate(EXAMPLES):
+    for number, sentence in enumerate(sentences):
         tag, position = "none", 0
         for word in sentence.split():
             if word[0] == "[":
@@ -90,7 +156,7 @@ def labelled_examples(spark: SparkSession) -> DataFrame:
 
 @dataclass
 class Field:
-    """Scores of each tag by the shape of the word before, at and after it, and of tag pairs.
+    """Scores of each tag by the shapes of the two words before it, its own and the next, and of tag pairs.
     The last shape stands for all unknown ones."""
     shapes: dict[str, int]
     weights: np.ndarray
@@ -107,7 +173,13 @@ def shape(word: str) -> str:
     if HEX.fullmatch(core):
         return "hex"
     if core.isdigit() and core.isascii():
-        return "long number" if 12 <= len(core) <= 19 else "number"
+        return "long number" if 12 <= len(core) <= 19 else "short number" if 7 <= len(core) < 12 else "number"
+    if BANK.fullmatch(core):
+        return "bank"
+    if CODE.fullmatch(core):
+        return "code"
+    if MIXED.fullmatch(core):
+        return "mixed"
     kinds = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "-"
                     for c in core[:64])
     end = "." if word[-1] in ".!?" else ""
@@ -115,12 +187,15 @@ def shape(word: str) -> str:
 
 
 def neighbours(shapes: np.ndarray, lengths: np.ndarray, edge: int) -> list[np.ndarray]:
-    """Shapes before, at and after each word; ``edge`` beyond a text's ends."""
+    """Shapes two before, before, at and after each word; ``edge`` beyond a text's ends."""
     ends = np.cumsum(lengths)
+    starts = (ends - lengths)[lengths > 0]
     ahead, after = np.roll(shapes, 1), np.roll(shapes, -1)
-    ahead[(ends - lengths)[lengths > 0]] = edge
+    ahead[starts] = edge
     after[ends[lengths > 0] - 1] = edge
-    return [ahead, shapes, after]
+    further = np.roll(ahead, 1)
+    further[starts] = edge
+    return [further, ahead, shapes, after]
 
 
 def train(labelled: DataFrame, steps: int = 300, rate: float = 0.5, decay: float = 0.002) -> Field:
@@ -135,7 +210,7 @@ def train(labelled: DataFrame, steps: int = 300, rate: float = 0.5, decay: float
     tags = np.array([TAGS.index(t) for t in rows["tag"]], np.int64)
     _, lengths = np.unique(rows["sentence"], return_counts=True)
     around = neighbours(shapes, lengths, edge)
-    weights, transition = np.zeros((3, len(known) + 2, k)), np.zeros((k, k))
+    weights, transition = np.zeros((4, len(known) + 2, k)), np.zeros((k, k))
     ends, truth = np.cumsum(lengths), np.eye(k)[tags]
     inner = np.setdiff1d(np.arange(len(tags)), ends - lengths)
     pairs = np.zeros((k, k))
@@ -148,28 +223,32 @@ def train(labelled: DataFrame, steps: int = 300, rate: float = 0.5, decay: float
             np.add.at(slope, a, truth - chance)
             w += rate * (slope / len(lengths) - decay * w)
         transition += rate * ((pairs - expected) / len(lengths) - decay * transition)
-    weights[1, -1, 0] = weights[1, :-1, 0].max(initial=0)
+    weights[2, -1, 0] = weights[2, :-1, 0].max(initial=0)
     return Field(known, weights, transition)
 
 
 def marginals(scores: np.ndarray, lengths: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each tag at each word, and expected number of each pair of tags."""
-    chance, expected, step = np.empty_like(scores), np.zeros_like(transition), np.exp(transition)
-    for end, size in zip(np.cumsum(lengths), lengths):
-        here = np.exp(scores[end - size:end] - scores[end - size:end].max(1, keepdims=True))
-        forward, backward = here.copy(), np.ones_like(here)
-        for t in range(1, size):
-            forward[t] *= forward[t - 1] @ step
-            forward[t] /= forward[t].sum()
-        for t in range(size - 2, -1, -1):
-            backward[t] = step @ (here[t + 1] * backward[t + 1])
-            backward[t] /= backward[t].sum()
-        both = forward * backward
-        chance[end - size:end] = both / both.sum(1, keepdims=True)
-        for t in range(1, size):
-            pair = forward[t - 1][:, None] * step * here[t] * backward[t]
-            expected += pair / pair.sum()
-    return chance, expected
+    """Probability of each tag at each word, and expected number of each pair of tags, for all
+    sentences at once: row by sentence, column by position."""
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    column = np.arange(len(scores)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    here = np.zeros((len(lengths), max(lengths, default=0), len(transition)))
+    here[row, column] = np.exp(scores - scores.max(1, keepdims=True))
+    forward, backward, step = here.copy(), np.ones_like(here), np.exp(transition)
+    expected = np.zeros_like(transition)
+    for t in range(1, here.shape[1]):
+        inside = lengths > t
+        forward[inside, t] *= forward[inside, t - 1] @ step
+        forward[inside, t] /= forward[inside, t].sum(1, keepdims=True)
+    for t in range(here.shape[1] - 1, 0, -1):
+        inside = lengths > t
+        ahead = here[inside, t] * backward[inside, t]
+        pair = forward[inside, t - 1][:, :, None] * step * ahead[:, None, :]
+        expected += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
+        back = ahead @ step.T
+        backward[inside, t - 1] = back / back.sum(1, keepdims=True)
+    both = (forward * backward)[row, column]
+    return both / both.sum(1, keepdims=True), expected
 
 
 def luhn(digits: str) -> bool:
