@@ -165,9 +165,10 @@ def scan_licences(files: DataFrame, known: DataFrame, least: float = 0.6,
     rows without a path are left out.  Equal statements are compared once, however many files have
     them."""
     files = files.select("path", "text").where("path is not null")
-    lines = F.split("text", r"\s*\R\s*")
-    pairs = F.transform(lines, lambda line, i: F.struct(line.alias("line"), F.get(lines, i + 1).alias("after")))
-    named = (files.where(F.col("text").rlike(MARKERS)).select("path", F.explode(pairs).alias("p"))
+    lines = F.split("text", r"\R\s*")
+    pairs = F.arrays_zip(F.col("lines").alias("line"), F.slice("lines", F.lit(2), F.size("lines")).alias("after"))
+    named = (files.where(F.col("text").rlike(MARKERS)).select("path", lines.alias("lines"))
+             .select("path", F.explode(pairs.cast("array<struct<line:string,after:string>>")).alias("p"))
              .where(F.col("p.line").rlike(MARKERS) | F.col("p.after").rlike(MARKERS))
              .select("path", F.explode(F.array("p.line", F.concat_ws(" ", "p.line", "p.after"))).alias("text"),
                      F.lit(least).alias("least")).where(F.col("text").rlike(MARKERS)))
