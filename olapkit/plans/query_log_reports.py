@@ -412,7 +412,7 @@ def report_pattern_by_tables(query_log: DataFrame, pattern: str = "%final%",
     kept = query_log.where((F.col("event_date") == day(on_day))
                            & (F.col("type") == "QueryFinish")
                            & (F.col("query_kind") == "Select")
-                           & fold_case("query").like(fold_case(F.lit(pattern))))
+                           & F.like(fold_case("query"), fold_case(F.lit(pattern))))
     base = events(kept, ["tables"])
     return (base.groupBy("tables").agg(F.count(F.lit(1)).alias("query_count"))
             .orderBy(F.desc("query_count"), _array_text("tables")).limit(k))

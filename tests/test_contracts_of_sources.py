@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, DoubleType, LongType, StringType, StructField, StructType
 
 from olapkit.functions.text import fold_case
-from olapkit.plans.query_log_reports import report_query_audit
+from olapkit.plans.query_log_reports import report_pattern_by_tables, report_query_audit
 from olapkit.plans.storage_reports import running_queries
 from olapkit.sources.files import read_documents
 from olapkit.sources.tables import scan_table
@@ -80,3 +80,12 @@ def test_files_without_rows_are_logged_once(spark):
         mirror.start(mirror.source(folder, "*.parquet", 1)).awaitTermination()
     assert sorted(r["rows_processed"] for r in mirror.ingest_log().collect()) == [0, 3]
     assert sorted(r["id"] for r in mirror.table().collect()) == [0, 1, 2]
+
+
+def test_pattern_ignores_case_and_keeps_its_wildcards(spark):
+    texts = ["SELECT a FROM t FINAL", "select a from t \ufb01nal", "select \u017fum(a)", "select a from t"]
+    start = dt.datetime(2026, 10, 14, 8)
+    log = log_rows(spark, [(str(i), "QueryFinish", start, text) for i, text in enumerate(texts)]).withColumns({
+        "event_date": F.to_date("event_time"), "query_kind": F.lit("Select"), "tables": F.array(F.concat(F.lit("t"), "query_id"))})
+    found = {p: [r["tables"] for r in report_pattern_by_tables(log, p).collect()] for p in ("%final", "%S_M(%", "FINAL")}
+    assert found == {"%final": [["t0"], ["t1"]], "%S_M(%": [["t2"]], "FINAL": []}
