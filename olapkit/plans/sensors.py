@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from olapkit.operators.spans import active_spans
 from olapkit.plans.common import as_utc, ts
+from olapkit.plans.streams import table_stream
 from olapkit.session import new_job_dir, use_utc
 from olapkit.sources import schemas
 from olapkit.sources.tables import read_table
 from olapkit.streaming.closing import ClosingHours
 from olapkit.streaming.publishing import ReadingPublisher, read_published
-from olapkit.streaming.topics import (MESSAGE_KEY, SensorIngest, decode_sensor_messages, stored_table_stream,
-                                      topic_file_stream)
+from olapkit.streaming.topics import MESSAGE_KEY, SensorIngest, decode_sensor_messages
 
 SENSOR_TOPICS = ["readings", "readings_lab"]
 
@@ -76,10 +76,9 @@ def run_dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letter_summary(read_table(spark, data_dir, "reading_messages"))
 
 
-def sensor_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1):
-    """The stored messages as a topic stream (files of ``reading_messages``)."""
-    return (stored_table_stream(spark, data_dir, "reading_messages", schemas.TOPIC_MESSAGES,
-                                max_files_per_trigger)
+def sensor_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored messages as a topic stream (files of ``reading_messages``) in batches bounded by bytes."""
+    return (table_stream(spark, data_dir, "reading_messages", max_files_per_trigger)
             .where(F.col("topic").isin(SENSOR_TOPICS)))
 
 
@@ -129,8 +128,7 @@ def route_topics(spark: SparkSession, data_dir: str, root: str,
     it; returns all routed rows tagged with their table."""
     from olapkit.streaming.topics import TopicRouter
     router = TopicRouter(spark, root, pattern)
-    stream = topic_file_stream(spark, data_dir, "reading_messages.parquet", 1)
-    router.start(stream).awaitTermination()
+    router.start(table_stream(spark, data_dir, "reading_messages")).awaitTermination()
     return router.read_all()
 
 

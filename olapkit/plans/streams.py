@@ -12,15 +12,16 @@ from olapkit.sources import schemas
 from olapkit.sources.schemas import DATE, INT, LONG, STRING, TIMESTAMP, _schema
 from olapkit.streaming.cdc import CdcMirror
 from olapkit.streaming.rollups import Level, RollupCascade, SeenKeys
-from olapkit.streaming.topics import stored_table_stream
+from olapkit.streaming.topics import BATCH_BYTES, stored_table_stream
 
 STATE = [f.name for f in schemas.ORDER_STATE.fields]
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """A stored table's files as a stream, one file per micro-batch."""
-    return stored_table_stream(spark, data_dir, name, schemas.TABLES[name], max_files_per_trigger)
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table's files as a stream.  A micro-batch takes files up to ``BATCH_BYTES``: each batch
+    costs some seconds whatever it holds, so their number has to follow the data, not the files."""
+    return stored_table_stream(spark, data_dir, name, schemas.TABLES[name], max_files_per_trigger, BATCH_BYTES)
 
 
 # ---------------------------------------------------------------------------

@@ -3,7 +3,7 @@
 A topic stream has the columns a Kafka source yields: ``topic, partition,
 offset, timestamp, key, value``.  The same code runs on ``format('kafka')``
 (with ``maxOffsetsPerTrigger`` bounding each batch) or on a folder of files
-with those columns (``maxFilesPerTrigger``).
+with those columns (``maxFilesPerTrigger`` or ``maxBytesPerTrigger``).
 
 Exactly once, without transactions:
 
@@ -39,28 +39,35 @@ from olapkit.storage import (VersionedTable, committed_before, ensure_folder,
 MESSAGE_KEY = ["topic", "partition", "offset"]
 # Offsets per block of the seen-message index.
 OFFSET_BLOCK = 1 << 20
+# Stored bytes that one micro-batch of a table's files may hold.
+BATCH_BYTES = 256 << 20
 SEEN_SCHEMA = _schema(("topic", STRING), ("partition", INT), ("offset", LONG),
                       ("block", LONG), ("batch_id", LONG))
 
 
 def topic_file_stream(spark: SparkSession, folder: str, file_glob: str = "*",
                       max_files_per_trigger: int | None = None,
-                      schema: StructType = schemas.TOPIC_MESSAGES) -> DataFrame:
-    """A topic-shaped stream over Parquet files landing in ``folder``."""
+                      schema: StructType = schemas.TOPIC_MESSAGES,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A topic-shaped stream over Parquet files landing in ``folder``.  Batches are bounded by their
+    number of files or, for files of any size, by their bytes."""
     reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
               .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
 def stored_table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stored table as a stream of its files, whether it is one Parquet file or a folder."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
     status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
     folder, glob = (table_path(data_dir, name), "*") if status.isDirectory() else (data_dir, path.getName())
-    return topic_file_stream(spark, folder, glob, max_files_per_trigger, schema)
+    return topic_file_stream(spark, folder, glob, max_files_per_trigger, schema, max_bytes_per_trigger)
 
 
 def kafka_stream(spark: SparkSession, servers: str, subscribe_pattern: str,

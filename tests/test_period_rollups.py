@@ -18,7 +18,7 @@ def with_periods(rows, time):
 
 def run_twice(job, spark, folder, name):
     """Drains the stream, stopping half-way, with compaction in between."""
-    stream = streams.table_stream(spark, folder, name)
+    stream = streams.table_stream(spark, folder, name, max_files_per_trigger=1)
     job.start(stream).awaitTermination()
     job.compact(job.levels[0].name, 1)
     job.start(stream).awaitTermination()
