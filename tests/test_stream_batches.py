@@ -7,7 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from olapkit.plans import sensors, streams
+from olapkit.plans import period_rollups, sensors, streams
 from olapkit.session import shared_dir
 from olapkit.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -37,6 +37,7 @@ def test_small_files_share_a_batch_bounded_by_bytes(spark, sf0001, monkeypatch,
 # Each job with the table it streams and its reference SQL, if it has one.
 JOBS = {
     "ingest_sensor_topic": (sensors.run_ingest_sensor_topic, "reading_messages", sensors.INGEST_SENSOR_TOPIC_SQL),
+    "latency_rollup_by_period": (period_rollups.run_latency_rollup_by_period, "query_log", None),
 }
 
 
