@@ -38,6 +38,7 @@ def test_small_files_share_a_batch_bounded_by_bytes(spark, sf0001, monkeypatch,
 JOBS = {
     "ingest_sensor_topic": (sensors.run_ingest_sensor_topic, "reading_messages", sensors.INGEST_SENSOR_TOPIC_SQL),
     "latency_rollup_by_period": (period_rollups.run_latency_rollup_by_period, "query_log", None),
+    "publish_readings_json": (sensors.run_publish_readings_json, "reading_messages", None),
 }
 
 
