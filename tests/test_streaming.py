@@ -9,8 +9,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from olapkit.plans import streams
-from olapkit.plans.sensors import good_readings
+from olapkit.plans.sensors import good_readings, replay_sensor_topic, sensor_stream
 from olapkit.sources import schemas
+from olapkit.sources.tables import read_table
 from olapkit.streaming.topics import SensorIngest, TopicRouter, topic_file_stream
 from olapkit.operators.merge import cdc_apply
 
@@ -78,6 +79,16 @@ def test_sensor_ingest_is_independent_of_batches_and_restarts(spark, sf0001):
     assert job.readings().count() + job.dead_letters().count() == distinct
 
 
+def test_replay_reads_small_files_in_one_batch(spark, sf0001):
+    messages, folder = read_table(spark, sf0001, "reading_messages"), fresh("replay")
+    land(messages, f"{folder}/reading_messages.parquet", 5, "offset")
+    job = SensorIngest(spark, fresh("replay-out"))
+    job.start(sensor_stream(spark, folder).where("offset < 20")).awaitTermination()
+    rebuilt = replay_sensor_topic(spark, job, sensor_stream(spark, folder))
+    assert [p["batchId"] for p in job.query.recentProgress if p["numInputRows"]] == [0]
+    assert sorted(rebuilt.drop("date").collect()) == sorted(good_readings(messages).collect())
+
+
 def test_router_keeps_topics_apart_and_drops_redeliveries(spark):
     rows = [(t, p, o, dt.datetime(2024, 1, 1, tzinfo=UTC), None, f"{t}-{o}".encode())
             for t in ("readings", "readings_lab", "other") for p in (0, 1) for o in range(30)]
