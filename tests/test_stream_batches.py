@@ -7,7 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from olapkit.plans import period_rollups, sensors, streams
+from olapkit.plans import orders, period_rollups, sensors, streams
 from olapkit.session import shared_dir
 from olapkit.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -39,6 +39,7 @@ JOBS = {
     "ingest_sensor_topic": (sensors.run_ingest_sensor_topic, "reading_messages", sensors.INGEST_SENSOR_TOPIC_SQL),
     "latency_rollup_by_period": (period_rollups.run_latency_rollup_by_period, "query_log", None),
     "publish_readings_json": (sensors.run_publish_readings_json, "reading_messages", None),
+    "replicate_orders_cdc": (streams.run_replicate_orders_cdc, "order_changes", orders.ORDERS_MIRROR_SQL),
 }
 
 
