@@ -40,6 +40,7 @@ JOBS = {
     "latency_rollup_by_period": (period_rollups.run_latency_rollup_by_period, "query_log", None),
     "publish_readings_json": (sensors.run_publish_readings_json, "reading_messages", None),
     "replicate_orders_cdc": (streams.run_replicate_orders_cdc, "order_changes", orders.ORDERS_MIRROR_SQL),
+    "stream_error_counts": (streams.run_stream_error_counts, "query_log", streams.STREAM_ERROR_COUNTS_SQL),
 }
 
 
