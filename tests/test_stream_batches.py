@@ -41,6 +41,7 @@ JOBS = {
     "publish_readings_json": (sensors.run_publish_readings_json, "reading_messages", None),
     "replicate_orders_cdc": (streams.run_replicate_orders_cdc, "order_changes", orders.ORDERS_MIRROR_SQL),
     "stream_error_counts": (streams.run_stream_error_counts, "query_log", streams.STREAM_ERROR_COUNTS_SQL),
+    "stream_query_load_rollup": (streams.run_stream_query_load_rollup, "query_log", streams.STREAM_QUERY_LOAD_ROLLUP_SQL),
 }
 
 
