@@ -104,10 +104,27 @@ def run_publish_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(publisher.outgoing(), PUBLISHED)
 
 
+def stored_disorder_hours(job: ClosingHours, messages: DataFrame) -> int:
+    """How many hours earlier than what the stream has read before an on-time reading may close.
+
+    A stream takes stored files by their modification time, those of one time in any order."""
+    stored = messages.select("*", F.col("_metadata.file_path").alias("file"),
+                             F.col("_metadata.file_modification_time").alias("landed"))
+    closes = job.closes()
+    files = (decode_sensor_messages(stored).where(F.col("error").isNull() & (F.col("timestamp") <= closes))
+             .groupBy("file", "landed").agg(F.min(closes).alias("first"), F.max(closes).alias("last")))
+    # One row per file: few enough for one ordered pass.
+    before = F.max("last").over(Window.orderBy("landed").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    seconds = files.select((F.unix_seconds(before) - F.unix_seconds("first")).alias("s")).agg(F.max("s")).first()[0]
+    return -(-(seconds or 0) // 3600)
+
+
 def run_close_sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures of every sensor's hour from the readings that came before it closed."""
     use_utc(spark)
     job = ClosingHours(spark, new_job_dir(spark, "close_sensor_hours"))
+    stored = read_table(spark, data_dir, "reading_messages").where(F.col("topic").isin(SENSOR_TOPICS))
+    job.disorder = max(job.disorder, stored_disorder_hours(job, stored))
     messages = sensor_stream(spark, data_dir)
     job.publish(messages)
     job.set_aside(messages)

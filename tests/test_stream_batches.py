@@ -34,6 +34,15 @@ def test_small_files_share_a_batch_bounded_by_bytes(spark, sf0001, monkeypatch,
     assert len(split) > 1 and sum(split) == sum(whole)
 
 
+def test_hours_are_whole_when_later_files_come_first(spark, sf001, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    messages, folder = read_table(spark, sf001, "reading_messages"), fresh("reversed")
+    for low, high in ((9, 32), (5, 9), (1, 5)):
+        (messages.where(F.dayofmonth("timestamp").between(low, high - 1)).coalesce(1)
+         .write.mode("append").parquet(f"{folder}/reading_messages.parquet"))
+    assert_same_rows(sensors.run_close_sensor_hours(spark, folder), sf001, sensors.CLOSED_HOURS_SQL)
+
+
 # Each job with the table it streams and its reference SQL, if it has one.
 JOBS = {
     "ingest_sensor_topic": (sensors.run_ingest_sensor_topic, "reading_messages", sensors.INGEST_SENSOR_TOPIC_SQL),
