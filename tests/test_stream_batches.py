@@ -7,7 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from olapkit.plans import orders, period_rollups, sensors, streams
+from olapkit.plans import orders, period_rollups, sensors, streams, views
 from olapkit.session import shared_dir
 from olapkit.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -51,6 +51,7 @@ JOBS = {
     "replicate_orders_cdc": (streams.run_replicate_orders_cdc, "order_changes", orders.ORDERS_MIRROR_SQL),
     "stream_error_counts": (streams.run_stream_error_counts, "query_log", streams.STREAM_ERROR_COUNTS_SQL),
     "stream_query_load_rollup": (streams.run_stream_query_load_rollup, "query_log", streams.STREAM_QUERY_LOAD_ROLLUP_SQL),
+    "rollup_views_cascade": (streams.run_rollup_views_cascade, "hourly_views", views.ROLLUP_VIEWS_CASCADE_SQL),
 }
 
 
