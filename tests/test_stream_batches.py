@@ -52,6 +52,7 @@ JOBS = {
     "stream_error_counts": (streams.run_stream_error_counts, "query_log", streams.STREAM_ERROR_COUNTS_SQL),
     "stream_query_load_rollup": (streams.run_stream_query_load_rollup, "query_log", streams.STREAM_QUERY_LOAD_ROLLUP_SQL),
     "rollup_views_cascade": (streams.run_rollup_views_cascade, "hourly_views", views.ROLLUP_VIEWS_CASCADE_SQL),
+    "visitor_rollup_by_period": (period_rollups.run_visitor_rollup_by_period, "access_lines", None),
 }
 
 
