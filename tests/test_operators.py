@@ -14,6 +14,7 @@ from olapkit.operators.graph import walk_to_root
 from olapkit.operators.lookup import RefreshingDictionary, dict_get, dict_join
 from olapkit.operators.merge import (aggregating_final, cdc_apply, collapsing_compact,
                                      collapsing_final, replacing_final, summing_final)
+from olapkit.plans.storage_reports import part_lineage
 
 
 def rows(df, *cols):
@@ -246,3 +247,19 @@ def test_quantiles_of_large_groups_order_only_what_they_need(spark):
         assert found[0] == found[1] and len(found[0]) == 3
     starts = [r["r"] for r in df.where("v is not null").select("v", value_range(F.col("v")).alias("r")).orderBy("v").collect()]
     assert starts == sorted(starts)
+
+
+def test_lineage_of_long_merge_chains_needs_no_more_joins(spark):
+    """Part n merges part n - 1 with a new one.  All events are made up for the test."""
+    joins = {}
+    for depth in (2, 40):
+        new = [("NewPart", f"n{i}", [], i) for i in range(depth + 1)]
+        merges = [("MergeParts", f"m{i}", [f"m{i - 1}" if i > 1 else "n0", f"n{i}"], 100 + i) for i in range(1, depth + 1)]
+        log = spark.createDataFrame(new + merges + merges[:1], "event_type string, part_name string, merged_from array<string>, at long")
+        log = log.select("*", F.timestamp_seconds("at").alias("event_time"), F.lit(0).alias("error"),
+                         *[F.lit(c).alias(c) for c in ("host", "database", "table")])
+        found = part_lineage(log)
+        rows = found.select("part_name", "leaf_parts", F.unix_seconds("first_insert"), F.unix_seconds("last_insert")).collect()
+        assert [tuple(r) for r in rows] == [(f"m{depth}", depth + 1, 0, depth)]
+        joins[depth] = found._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+    assert joins[2] == joins[40]
