@@ -82,6 +82,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
      .partitionBy(*parts).format(file_format).save(path))
 
 
+def gathered(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows in as few tasks as their size asks for, those with equal ``columns`` together.
+
+    A persisted batch keeps a part for every shuffle task, and each part would write a small file of its
+    own into every partition folder: thousands a batch, which later batches have to list and open."""
+    return df.hint("rebalance", *columns)
+
+
 def committed_before(batch_id: int) -> F.Column:
     """Rows of batches that finished before ``batch_id`` (a replayed batch
     must not see its own earlier, possibly partial, attempt)."""

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from olapkit.sources.schemas import LONG
-from olapkit.storage import VersionedTable, committed_before, ensure_folder, write_batch
+from olapkit.storage import VersionedTable, committed_before, ensure_folder, gathered, write_batch
 
 
 #: Size of quantile sketches: ranks are off by some 0.3% of the rows, at 20 KB a sketch.
@@ -147,7 +147,7 @@ class RollupCascade:
                 partial = level.aggregate(current).select(*[f.name for f in level.schema.fields])
                 partial = partial.persist()
                 cached.append(partial)
-                write_batch(partial, self._path(level), batch_id)
+                write_batch(gathered(partial), self._path(level), batch_id)
                 current = partial
             if self.seen is not None:
                 self.seen.record(rows, batch_id)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import glob
+import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +71,16 @@ def test_job_reads_small_files_in_one_batch(spark, sf0001, name):
         assert_same_rows(found, sf0001, sql)
     else:
         assert found.count() > 0
+
+
+@pytest.mark.parametrize("name", [
+    "rollup_views_cascade",
+])
+def test_small_batch_writes_one_file_a_folder(spark, sf0001, name):
+    run = JOBS[name][0]
+    jobs = f"{shared_dir(spark)}/olapkit/*/*"
+    before = set(glob.glob(jobs))
+    run(spark, sf0001)
+    (job,) = set(glob.glob(jobs)) - before
+    files = Counter(os.path.dirname(f) for f in glob.glob(f"{job}/**/batch_id=*/part-*", recursive=True))
+    assert files and set(files.values()) == {1}
