@@ -92,7 +92,7 @@ class SeenKeys:
         return rows.join(seen, list(self.keys) + ["_bucket"], "left_anti")
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows.select(*self.keys, F.col("_bucket").alias("bucket")), self.path,
+        write_batch(gathered(rows.select(*self.keys, F.col("_bucket").alias("bucket")), "bucket"), self.path,
                     batch_id, ["bucket"])
 
 
