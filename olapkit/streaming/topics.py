@@ -33,7 +33,7 @@ from olapkit.session import ANY_AGE, table_path
 from olapkit.sources import schemas
 from olapkit.sources.schemas import (BINARY, INT, LONG, STRING, TIMESTAMP, DecimalType,
                                      _schema)
-from olapkit.storage import (VersionedTable, committed_before, ensure_folder,
+from olapkit.storage import (VersionedTable, committed_before, ensure_folder, gathered,
                              write_batch)
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -140,10 +140,10 @@ DEAD_LETTER_STORED = _schema(("value", STRING), ("batch_id", LONG))
 def new_messages(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """The batch's messages not stored by an earlier batch, one per key.
     Only the index blocks of the batch's own offsets are read."""
-    msgs = (batch.dropDuplicates(MESSAGE_KEY)
-            .withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK).cast("long")))
+    block = F.floor(F.col("offset") / OFFSET_BLOCK).cast("long").alias("block")
+    msgs = batch.dropDuplicates(MESSAGE_KEY).select("*", block)
     # (topic, partition, block) triples of this batch: few per partition.
-    touched = msgs.select("topic", "partition", "block").distinct().collect()
+    touched = batch.select("topic", "partition", block).distinct().collect()
     spark = batch.sparkSession
     if not touched:
         return msgs
@@ -156,8 +156,8 @@ def new_messages(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
 
 
 def record_seen(msgs: DataFrame, seen_path: str, batch_id: int) -> None:
-    write_batch(msgs.select(*MESSAGE_KEY, "block"), seen_path, batch_id,
-                ["topic", "partition", "block"])
+    folders = ["topic", "partition", "block"]
+    write_batch(gathered(msgs.select(*MESSAGE_KEY, "block"), *folders), seen_path, batch_id, folders)
 
 
 @dataclass

@@ -76,6 +76,7 @@ def test_job_reads_small_files_in_one_batch(spark, sf0001, name):
 @pytest.mark.parametrize("name", [
     "rollup_views_cascade",
     "latency_rollup_by_period",
+    "publish_readings_json",
 ])
 def test_small_batch_writes_one_file_a_folder(spark, sf0001, name):
     run = JOBS[name][0]
