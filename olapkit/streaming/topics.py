@@ -197,11 +197,11 @@ class SensorIngest:
                 good = decoded.where(F.col("error").isNull()).select(
                     "readings_id", "time", "temperature", *MESSAGE_KEY,
                     ((F.year("time") * 100) + F.month("time")).alias("month"))
-                write_batch(good, f"{gen}/readings", batch_id, ["month"],
+                write_batch(gathered(good), f"{gen}/readings", batch_id, ["month"],
                             ["readings_id", "time"])
                 bad = decoded.where(F.col("error").isNotNull()).select(
                     F.to_json(F.struct(*MESSAGE_KEY, "raw", "error")).alias("value"))
-                write_batch(bad, f"{gen}/dead_letters", batch_id)
+                write_batch(gathered(bad), f"{gen}/dead_letters", batch_id)
                 record_seen(msgs, f"{gen}/_seen", batch_id)
             finally:
                 msgs.unpersist()
