@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from olapkit.operators.merge import cdc_apply, replacing_final
 from olapkit.sources.schemas import LONG
-from olapkit.storage import VersionedTable, ensure_folder, write_batch
+from olapkit.storage import VersionedTable, ensure_folder, gathered, write_batch
 from olapkit.streaming.rollups import SeenKeys
 
 
@@ -45,7 +45,7 @@ class CdcMirror:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.seen.new_rows(batch, batch_id).persist()
         try:
-            write_batch(fresh.drop("_bucket"), self.changes_path, batch_id,
+            write_batch(gathered(fresh.drop("_bucket")), self.changes_path, batch_id,
                         sort_cols=[self.key, self.position])
             self.seen.record(fresh, batch_id)
             if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
