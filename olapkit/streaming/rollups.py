@@ -136,8 +136,13 @@ class RollupCascade:
     def _path(self, level: Level) -> str:
         return f"{self.root}/{level.name}"
 
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        return rows if self.prepare is None else self.prepare(rows)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch if self.prepare is None else self.prepare(batch)
+        self._store(self._prepared(batch), batch_id)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         if self.seen is not None:
             rows = self.seen.new_rows(rows, batch_id).persist()
         cached = []
@@ -163,7 +168,8 @@ class RollupCascade:
 
     def start(self, source: DataFrame, checkpoint: str | None = None,
               processing_time: str | None = None) -> StreamingQuery:
-        writer = (source.writeStream.foreachBatch(self.apply_batch)
+        # Prepared ahead of the batches, so that the scan reads only the columns and rows it needs.
+        writer = (self._prepared(source).writeStream.foreachBatch(self._store)
                   .option("checkpointLocation", checkpoint or f"{self.root}/_checkpoint"))
         writer = (writer.trigger(processingTime=processing_time) if processing_time
                   else writer.trigger(availableNow=True))

@@ -79,6 +79,7 @@ def test_job_reads_small_files_in_one_batch(spark, sf0001, name):
     "publish_readings_json",
     "ingest_sensor_topic",
     "replicate_orders_cdc",
+    "stream_error_counts",
 ])
 def test_small_batch_writes_one_file_a_folder(spark, sf0001, name):
     run = JOBS[name][0]
@@ -88,3 +89,11 @@ def test_small_batch_writes_one_file_a_folder(spark, sf0001, name):
     (job,) = set(glob.glob(jobs)) - before
     files = Counter(os.path.dirname(f) for f in glob.glob(f"{job}/**/batch_id=*/part-*", recursive=True))
     assert files and set(files.values()) == {1}
+
+
+def test_stream_reads_only_the_columns_it_counts(spark, sf0001, capsys):
+    query = streams.error_counts(spark, fresh("columns")).start(streams.table_stream(spark, sf0001, "query_log"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "exception_code" in plan and "ProfileEvents" not in plan
