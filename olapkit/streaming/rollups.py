@@ -85,7 +85,7 @@ class SeenKeys:
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         rows = batch.dropDuplicates(list(self.keys)).withColumn("_bucket", self._bucket())
         # The partition values of this batch: few, so they prune the index.
-        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        touched = [r[0] for r in batch.select(self._bucket()).distinct().collect()]
         seen = (batch.sparkSession.read.schema(self._schema()).parquet(self.path)
                 .where(committed_before(batch_id) & F.col("bucket").isin(touched))
                 .select(*self.keys, F.col("bucket").alias("_bucket")))
