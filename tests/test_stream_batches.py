@@ -81,6 +81,7 @@ def test_job_reads_small_files_in_one_batch(spark, sf0001, name):
     "replicate_orders_cdc",
     "stream_error_counts",
     "stream_query_load_rollup",
+    "visitor_rollup_by_period",
 ])
 def test_small_batch_writes_one_file_a_folder(spark, sf0001, name):
     run = JOBS[name][0]
