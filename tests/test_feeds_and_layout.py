@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import re
 import tempfile
@@ -14,6 +15,7 @@ from olapkit.plans import access_logs, layout, price_paid, views
 from olapkit.plans.orders import insert_with_defaults
 from olapkit.sources import schemas
 from olapkit.sources.files import union_sources
+from olapkit.streaming.batching import InsertBatcher
 from olapkit.streaming.topics import topic_file_stream
 from olapkit.tables import TableSpec, checked_insert, create_table
 
@@ -413,6 +415,24 @@ def test_insert_batches_are_bounded_by_bytes(spark):
     assert len(batches) == 2
 
 
+def test_many_tiny_inserts_take_few_tasks(spark):
+    spool, root = fresh("tiny"), fresh("gathered")
+    for i in range(250):
+        with open(f"{spool}/{i}.json", "w") as file:
+            file.write(json.dumps({"domain_name": f"{i}\n\u00e9", "event_time": "2024-05-01T00:00:00.000001Z",
+                                   "count_views": i or None}))
+    batcher = InsertBatcher(spark, root, schemas.HOURLY_VIEWS)
+    query = batcher.start(batcher.spool_stream(spool, file_format="json"), drain=True)
+    query.awaitTermination()
+    rows = batcher.table().withColumn("event_time", F.col("event_time").cast("string")).collect()
+    assert sorted(tuple(r) for r in rows) == sorted(
+        (f"{i}\n\u00e9", "2024-05-01 00:00:00.000001", i or None) for i in range(250))
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup(str(query.runId))
+              for stage in status.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 200
+
+
 def test_sales_load_from_headerless_csv(spark):
     from olapkit.plans.price_paid import load_price_paid_csv
     # Made-up sales: a good one, one with an unknown tenure and a line cut short.
