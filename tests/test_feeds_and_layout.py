@@ -9,13 +9,14 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from olapkit.plans import access_logs, layout, price_paid, views
 from olapkit.plans.orders import insert_with_defaults
 from olapkit.sources import schemas
 from olapkit.sources.files import union_sources
-from olapkit.streaming.batching import InsertBatcher
+from olapkit.streaming.batching import InsertBatcher, session_for_tiny_files
 from olapkit.streaming.topics import topic_file_stream
 from olapkit.tables import TableSpec, checked_insert, create_table
 
@@ -433,6 +434,15 @@ def test_many_tiny_inserts_take_few_tasks(spark):
     assert 0 < max(stage.numTasks for stage in stages if stage) <= 200
 
 
+def test_session_for_tiny_files_when_settings_of_the_application_differ(spark):
+    # A session joined later holds settings that only the start of the application can change.
+    joined = SparkSession.builder.config("spark.ui.retainedJobs", "901").getOrCreate()
+    session = session_for_tiny_files(joined)
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "64k"
+    for name in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        assert session.conf.get(name) == joined.conf.get(name)
+
+
 def test_sales_load_from_headerless_csv(spark):
     from olapkit.plans.price_paid import load_price_paid_csv
     # Made-up sales: a good one, one with an unknown tenure and a line cut short.
